@@ -1,24 +1,10 @@
 """Running a query in Spark and its SQL twin in DuckDB, and comparing the two results."""
 
-import importlib
 import math
-import pkgutil
-from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-
-from tillhouse import queries
-
-
-def find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
-    """The ready-made query of that name, whichever module it is in."""
-    for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        if query := getattr(importlib.import_module(module.name), name, None):
-            return query
-    raise LookupError(name)
 
 
 def run_sql(statement: str, folder: Path | str) -> pa.Table:

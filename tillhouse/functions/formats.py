@@ -13,6 +13,7 @@ from tillhouse.functions.sql import literal
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _CSV_LINE = literal(rf"^{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z")
 _CSV_FIELD_AND_COMMA = literal(f"({_CSV_FIELD}),")
+_CSV_OPEN_FIELD = literal(r'(?:^|,)"(?:[^"]++|"")*+\z')
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -39,6 +40,14 @@ def csv_fields(line: str) -> Column:
         END""")
 
 
+def ends_inside_quotes(line: str) -> Column:
+    """True for every CSV line whose last field is quoted and goes on in the next line.
+
+    It is also true for the rare complete line that can be mistaken for one when read from the end.
+    """
+    return F.expr(f"""contains({line}, '"') AND {line} RLIKE {_CSV_OPEN_FIELD}""")
+
+
 def json_object(text: str, fields: str) -> Column:
     """A struct of the declared ``fields``; null unless the text is exactly one JSON object.
 

@@ -55,6 +55,11 @@ def read_flag(text: str) -> Column:
         END""")
 
 
+def read_exact_flag(text: str) -> Column:
+    """Exactly ``True`` or ``False``."""
+    return F.expr(f"CASE {text} WHEN 'True' THEN true WHEN 'False' THEN false END")
+
+
 def shortest_text(amount: str) -> Column:
     """An amount without trailing zeros: ``3``, ``120``, ``-0.5``."""
     return F.expr(_without_trailing_zeros(f"cast({amount} AS {AMOUNT})"))
@@ -63,18 +68,26 @@ def shortest_text(amount: str) -> Column:
 def standard_spelling(text: str) -> Column:
     """One spelling for all texts that name the same time or, to six places, the same decimal.
 
-    Other text stays as it is. Numbers and dates begin with a sign or a digit, and those all sort
-    before the colon, so most ids and words are settled by the first comparison.
+    Other text stays as it is.
     """
+    return F.expr(_standard_spelling_sql(text))
+
+
+def standard_spellings(texts: str) -> Column:
+    """:func:`standard_spelling` of each item of an array."""
+    return F.expr(f"transform({texts}, _text -> {_standard_spelling_sql('_text')})")
+
+
+def _standard_spelling_sql(text: str) -> str:
     decimal = _without_trailing_zeros(f"try_cast({text} AS decimal(38,6))")
-    return F.expr(f"""
-        CASE
-            WHEN {text} >= ':' THEN {text}
-            WHEN {text} RLIKE {_PLAIN_DECIMAL}
-                THEN coalesce({decimal}, regexp_replace({text}, {_DECIMAL_PADDING}, ''))
-            WHEN {time_sql(text)} IS NOT NULL THEN rpad(replace({text}, 'T', ' '), 19, ' 00:00:00')
-            ELSE {text}
-        END""")
+    # Signs and digits sort before the colon, so the first test settles most ids and words.
+    return f"""CASE
+        WHEN {text} >= ':' THEN {text}
+        WHEN {text} RLIKE {_PLAIN_DECIMAL}
+            THEN coalesce({decimal}, regexp_replace({text}, {_DECIMAL_PADDING}, ''))
+        WHEN {time_sql(text)} IS NOT NULL THEN rpad(replace({text}, 'T', ' '), 19, ' 00:00:00')
+        ELSE {text}
+    END"""
 
 
 def _without_trailing_zeros(decimal: str) -> str:

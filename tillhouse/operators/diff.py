@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.parsing import standard_spelling
+from tillhouse.functions.parsing import standard_spelling, standard_spellings
 from tillhouse.functions.sql import literal
 from tillhouse.operators.numbering import running_totals
 from tillhouse.operators.skew import HotKeys
 
+_SIDES = ("before", "after")
+
 
 def diff(
     before: DataFrame,
@@ -41,9 +43,9 @@ def diff(
     new = after.select(*key_values, F.struct(*carried).alias("after"))
     pairs = _pair_off(old, new, keys, order, hot) if order else old.join(new, list(keys), "full")
 
-    changed = F.lit(False)
-    for name in compared:
-        changed |= _differs(name, name in respelled)
+    loose = [name for name in compared if name in respelled]
+    exact = [name for name in compared if name not in respelled]
+    changed = _differ(exact) | _differ_beyond_spelling(loose) if loose else _differ(exact)
     operation = (
         F.when(F.isnull("before"), "insert")
         .when(F.isnull("after"), "delete")
@@ -60,7 +62,7 @@ def latest(columns: Sequence[str]) -> list[str]:
 
 def both_sides(column: str, name: str | None = None) -> list[str]:
     """Select expressions for a diff: a column as ``<name>_before`` and ``<name>_after``."""
-    return [f"{side}.{column} AS {name or column}_{side}" for side in ("before", "after")]
+    return [f"{side}.{column} AS {name or column}_{side}" for side in _SIDES]
 
 
 def changed_columns(compared: Sequence[str]) -> str:
@@ -84,17 +86,21 @@ def _pair_off(
         "*", "int(before IS NULL) AS _is_new", f"coalesce(before.{order}, after.{order}) AS _order"
     )
     turns = {"_old_turn": "1 - _is_new", "_new_turn": "_is_new"}
-    return (
-        running_totals(both, keys, ["_is_new", "_order"], turns, hot)
-        .groupBy(*keys, F.expr("if(_is_new = 1, _new_turn, _old_turn) AS _turn"))
-        .agg(F.expr("first(before, true) AS before"), F.expr("first(after, true) AS after"))
-        .drop("_turn")
-    )
+
+    def fold(rows: DataFrame) -> DataFrame:
+        turn = F.expr("if(_is_new = 1, _new_turn, _old_turn) AS _turn")
+        sides = (F.expr(f"first({side}, true) AS {side}") for side in _SIDES)
+        return rows.groupBy(*keys, turn).agg(*sides).drop("_turn")
+
+    return running_totals(both, keys, ["_is_new", "_order"], turns, hot, then=fold)
+
+
+def _differ(columns: Sequence[str]) -> Column:
+    equal = " AND ".join(f"before.{name} <=> after.{name}" for name in columns)
+    return F.expr(f"NOT ({equal or 'true'})")
 
 
-def _differs(column: str, ignore_spelling: bool) -> Column:
-    old, new = f"before.{column}", f"after.{column}"
-    differs = F.expr(f"NOT ({old} <=> {new})")
-    if ignore_spelling:
-        return differs & ~standard_spelling(old).eqNullSafe(standard_spelling(new))
-    return differs
+def _differ_beyond_spelling(columns: Sequence[str]) -> Column:
+    """Only the few pairs whose texts differ at all are respelled."""
+    old, new = (f"array({', '.join(f'{side}.{name}' for name in columns)})" for side in _SIDES)
+    return _differ(columns) & (standard_spellings(old) != standard_spellings(new))

@@ -1,7 +1,8 @@
 """Joins of large, skewed tables with their lookups, and of small batches with large tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -52,13 +53,16 @@ class Batch:
 
     rows: DataFrame
     count: int
+    tallies: Mapping[str, Any]
 
     @classmethod
-    def hold(cls, rows: DataFrame, spark: SparkSession | None = None) -> "Batch":
-        """Materialise ``rows``, counting them as they are written."""
-        written = Observation()
-        held = materialize(rows.observe(written, F.expr("count(*) AS count")), spark)
-        return cls(held, written.get["count"])
+    def hold(cls, rows: DataFrame, spark: SparkSession | None = None, **tallies: str) -> "Batch":
+        """Materialise ``rows``. Their count and the SQL aggregates ``tallies`` come with the write."""
+        observation = Observation()
+        measures = (F.expr(f"{sql} AS {name}") for name, sql in {"count": "count(*)", **tallies}.items())
+        held = materialize(rows.observe(observation, *measures), spark)
+        measured = observation.get
+        return cls(held, measured.pop("count"), measured)
 
     def near(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows of ``table`` that may share their keys with the batch: all that do, and more.

@@ -1,6 +1,6 @@
 """Exact row numbers and running totals that never send a large group through one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
@@ -25,10 +25,12 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0
         .sortWithinPartitions(*order)
         .selectExpr("*", "spark_partition_id() AS _range", f"{INDEX_IN_TASK} AS _index")
     )
-    sizes = dict(ranges.groupBy("_range").count().collect())
-    earlier_sizes = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    starts = ", ".join(f"{start}L" for start in accumulate(earlier_sizes, initial=after + 1))
-    numbered = ranges.withColumn(name, F.expr(f"array({starts})[_range] + _index"))
+    rows_before = "0"
+    if len(ranges.inputFiles()) > 1:
+        sizes = dict(ranges.groupBy("_range").count().collect())
+        earlier = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
+        rows_before = f"array({', '.join(f'{n}L' for n in accumulate(earlier, initial=0))})[_range]"
+    numbered = ranges.withColumn(name, F.expr(f"{after + 1}L + {rows_before} + _index"))
     return numbered.drop("_range", "_index")
 
 
@@ -49,6 +51,7 @@ def running_totals(
     order: Sequence[str],
     totals: Mapping[str, str],
     hot: HotKeys | None = None,
+    then: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Add, per group of equal ``keys`` (nulls alike), sums up to and including each row.
 
@@ -58,14 +61,18 @@ def running_totals(
     Ordinary groups take one shuffle and a plain window. Rows with a hot value in the first key
     column are cut into ranges of ``order`` instead, and each range starts from the sum of the
     ranges before it. Without ``hot``, the first key column of ``rows`` is sampled here.
+
+    ``then`` is a further step per group. It is applied before the two kinds of rows are united,
+    while the ordinary ones are still partitioned by their keys.
     """
     lead = keys[0]
-    hot = hot or find_hot_keys(rows, [lead])
+    if hot is None:
+        hot = find_hot_keys(rows, [lead])
     if lead not in hot:
-        return _totals_in_one_task(rows, keys, order, totals)
+        return then(_totals_in_one_task(rows, keys, order, totals))
     ordinary = _totals_in_one_task(rows.where(~hot.test(lead)), keys, order, totals)
     crowded = _totals_across_tasks(rows.where(hot.test(lead)), keys, order, totals)
-    return ordinary.unionByName(crowded)
+    return then(ordinary).unionByName(then(crowded))
 
 
 def _totals_in_one_task(

@@ -14,16 +14,17 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more), frames)
 
 
-def keep(rows: DataFrame, condition: str) -> DataFrame:
-    """Filter on parsed columns without parsing them again.
+def keep(rows: DataFrame, condition: str, parsed: Sequence[str]) -> DataFrame:
+    """Filter on the ``parsed`` columns without having them parsed again.
 
-    Spark pushes an ordinary filter below the projections it depends on by copying their
-    expressions into it, once per mention. For tidied and parsed text that gains nothing at the
-    scan and takes four times as long. A generator that emits each row once or not at all stays
-    where it is.
+    Spark pushes a filter below the projections it depends on by copying their expressions into
+    it, once per mention. For tidied and parsed text that gains nothing at the scan and takes four
+    times as long. So the columns pass through a generator that emits them once or not at all,
+    which also holds back later filters on them.
     """
-    once_or_never = F.expr(f"explode(CASE WHEN {condition} THEN array(true) END)")
-    return rows.withColumn("_kept", once_or_never).drop("_kept")
+    once_or_never = f"inline(CASE WHEN {condition} THEN array(struct({', '.join(parsed)})) END)"
+    others = [name for name in rows.columns if name not in parsed]
+    return rows.selectExpr(*others, once_or_never).selectExpr(*rows.columns)
 
 
 def top_per_group(

@@ -4,7 +4,7 @@ Operators use the answer only to decide how rows are spread over tasks. Their re
 whichever keys are taken for hot, so a sample is good enough.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,8 +38,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
-    """Sample ``columns`` in one pass and return their hot values.
+def find_hot_keys(
+    rows: DataFrame, columns: Sequence[str], normalise: Callable[[str], Column] = F.col
+) -> HotKeys:
+    """Sample ``columns`` in one pass and return their hot values, after ``normalise``.
 
     A value is hot if it has at least ``spark.tillhouse.hotKeyRows`` rows and would fill half of
     an average shuffle partition by itself. At most ``MAX_HOT_KEYS`` hashes leave the cluster.
@@ -52,6 +54,7 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     entries = f"stack({len(columns) + 1}, '', 0L, {hashed}) AS (name, hash)"
     heaviest = (
         rows.sample(fraction=fraction, seed=0)
+        .select(*(normalise(name).alias(name) for name in columns))
         .selectExpr(entries)
         .groupBy("name", "hash")
         .count()

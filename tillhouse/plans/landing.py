@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.parsing import read_number, read_time, shortest_text
+from tillhouse.functions.parsing import read_exact_flag, read_number, read_time, shortest_text
 from tillhouse.functions.text import tidy
 from tillhouse.model import CUSTOMER_CELLS, ID_SHAPES, ORDER_CELLS, PRODUCT_CELLS
 from tillhouse.operators.numbering import number_within
@@ -55,6 +55,17 @@ def with_order_values(lines: DataFrame) -> DataFrame:
     )
 
 
+def read_typed_customers(snapshot: DataFrame) -> DataFrame:
+    """Every customer record with its creation time typed, or null where unreadable."""
+    return land_customers(snapshot).withColumn("created_at", read_time("created_at"))
+
+
+def read_typed_products(snapshot: DataFrame) -> DataFrame:
+    """Every product record with its signed cost and its flag typed, or null where unreadable."""
+    values = {"cost": read_number("cost"), "active": read_exact_flag("active")}
+    return land_products(snapshot).withColumns(values)
+
+
 def read_typed_orders(snapshot: DataFrame) -> DataFrame:
     """Every order line with typed values. Ids and channel are tidied but keep their case."""
     return with_order_values(snapshot.withColumns({cell: tidy(cell) for cell in ORDER_CELLS}))
@@ -63,7 +74,7 @@ def read_typed_orders(snapshot: DataFrame) -> DataFrame:
 def hot_order_keys(*order_tables: DataFrame) -> HotKeys:
     """The dominant orders, customers and products, from one pass over the three id columns."""
     ids = union_all(table.select(*ID_SHAPES) for table in order_tables)
-    return find_hot_keys(ids.withColumns({c: F.upper(tidy(c)) for c in ID_SHAPES}), list(ID_SHAPES))
+    return find_hot_keys(ids, list(ID_SHAPES), lambda name: F.upper(tidy(name)))
 
 
 def _number_copies(lines: DataFrame, position: str, hot: HotKeys | None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.parsing import read_flag, read_number, read_time
 from tillhouse.functions.text import as_delivered, tidy
 from tillhouse.model import UNKNOWN
-from tillhouse.operators.selection import first_per_group
+from tillhouse.operators.selection import first_per_group, keep
 from tillhouse.warehouse.tables import CLEAN_CUSTOMERS, CLEAN_PRODUCTS
 
 # A winning record is staged only if it satisfies this. It is tested after the choice, so a
@@ -51,13 +51,13 @@ def product_records(landed: DataFrame) -> DataFrame:
 def stage_customers(landed: DataFrame) -> DataFrame:
     """Per customer the most complete record, then the newest, then the first delivered."""
     best = first_per_group(customer_records(landed), ["customer_id"], [F.desc("merit")])
-    return best.where(USABLE_CUSTOMER).select(CLEAN_CUSTOMERS.supplied)
+    return keep(best, USABLE_CUSTOMER, ["customer_id"]).select(CLEAN_CUSTOMERS.supplied)
 
 
 def stage_products(landed: DataFrame) -> DataFrame:
     """Per product the most complete record, then the costliest, then the first delivered."""
     best = first_per_group(product_records(landed), ["sku"], [F.desc("merit")])
-    return best.where(USABLE_PRODUCT).select(CLEAN_PRODUCTS.supplied)
+    return keep(best, USABLE_PRODUCT, ["sku"]).select(CLEAN_PRODUCTS.supplied)
 
 
 def cleaning_counts(customers: DataFrame, products: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ def first_copies(lines: DataFrame) -> DataFrame:
 
 def valid_lines(lines: DataFrame) -> DataFrame:
     """The lines without a fault, typed and with returns flagged. Duplicates stay."""
-    valid = keep(with_order_values(lines), f"{_first_reason(FAULTS)} IS NULL")
+    valid = keep(with_order_values(lines), f"{_first_reason(FAULTS)} IS NULL", ORDER_CELLS)
     return valid.withColumn("is_return", F.expr("quantity < 0")).select(CLEAN_ORDERS.supplied)
 
 
@@ -75,7 +75,8 @@ def judged_lines(landed: DataFrame) -> DataFrame:
 
 def rejected_lines(landed: DataFrame) -> DataFrame:
     """Exactly the landed lines that :func:`stage_orders` leaves out, each with its reason."""
-    return keep(judged_lines(landed).drop("is_return"), "reject_reason IS NOT NULL")
+    judged = judged_lines(landed).drop("is_return")
+    return keep(judged, "reject_reason IS NOT NULL", ["reject_reason"])
 
 
 def cleaning_counts(judged: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ class Offer:
 def offered_channels(order_snapshot: DataFrame) -> DataFrame:
     """Every channel that the order file mentions, even one that staging would refuse."""
     channels = order_snapshot.select(F.lower(tidy("channel")).alias("channel")).distinct()
-    return keep(channels, "channel IS NOT NULL")
+    return keep(channels, "channel IS NOT NULL", ["channel"])
 
 
 def channel_options(order_snapshot: DataFrame) -> DataFrame:

@@ -3,3 +3,25 @@
 A query that needs stored tables builds them in a warehouse of its own in the shared checkpoint
 folder, so it can be run on any delivery without touching a real warehouse.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = (
+    *("raw", "staging", "mart", "changes", "quality"),
+    *("profiles", "sales", "intake", "learning", "warehouse"),
+)
+
+
+def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by its name."""
+    modules = (importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -17,11 +17,25 @@ from tillhouse.warehouse.upgrade import import_table, upgrade_tables
 def read_order_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the dropped order files. Malformed lines are flagged and set aside."""
     records = parse_order_files(read_order_file_lines(spark, folder))
-    with trial_warehouse(spark).publication() as draft:
-        draft.append(tables.MALFORMED_LINES, keep(records, "malformed"))
+    _set_malformed_aside(records)
     return records.drop("line_text")
 
 
+def malformed_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the dropped order files that are no records, to be sent back for repair."""
+    return _set_malformed_aside(parse_order_files(read_order_file_lines(spark, folder)))
+
+
+def read_typed_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer record with its creation time read, or null where unreadable."""
+    return landing.read_typed_customers(sources.read_customers(spark, folder))
+
+
+def read_typed_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product record with its cost and flag read, unrepaired, or null where unreadable."""
+    return landing.read_typed_products(sources.read_products(spark, folder))
+
+
 def read_typed_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the order file with numbers and times read, or null where unreadable."""
     return landing.read_typed_orders(sources.read_orders(spark, folder))
@@ -66,3 +80,7 @@ def migrate_legacy_web_orders(
     return draft.read(tables.RAW_WEB_ORDERS).selectExpr(
         "app_order_key AS row_no", *ORDER_CELLS, "source_occurrence", "ingested_at"
     )
+
+
+def _set_malformed_aside(records: DataFrame) -> DataFrame:
+    return published(tables.MALFORMED_LINES, keep(records, "malformed", ["malformed"]))

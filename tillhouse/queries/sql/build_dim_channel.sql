@@ -1,4 +1 @@
-SELECT row_number() OVER (ORDER BY channel) AS channel_key, channel AS channel_code,
-    if(channel = 'ecommerce', 'E-commerce', upper(channel[1]) || channel[2:]) AS channel_name
-FROM stage_orders
-GROUP BY channel
+SELECT * EXCLUDE (snapshot) FROM used_channels WHERE snapshot = 'current'

@@ -1,4 +1 @@
-SELECT strftime(d, '%Y%m%d')::INT AS date_key, d AS full_date, year(d)::INT AS year,
-    quarter(d)::INT AS quarter, month(d)::INT AS month, monthname(d) AS month_text,
-    day(d)::INT AS day, dayname(d) AS day_text, isodow(d) > 5 AS is_weekend
-FROM (SELECT DISTINCT order_date::DATE AS d FROM stage_orders)
+SELECT * EXCLUDE (snapshot) FROM used_days WHERE snapshot = 'current'

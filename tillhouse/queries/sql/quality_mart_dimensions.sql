@@ -1 +1,2 @@
-SELECT * FROM cleaned_rule_results WHERE table_name LIKE 'mart.dim%'
+SELECT * EXCLUDE (snapshot) FROM cleaned_rule_results
+WHERE snapshot = 'current' AND table_name LIKE 'mart.dim%'

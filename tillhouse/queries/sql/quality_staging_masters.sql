@@ -1,2 +1,2 @@
-SELECT * FROM cleaned_rule_results
-WHERE table_name IN ('staging.customers_clean', 'staging.products_clean')
+SELECT * EXCLUDE (snapshot) FROM cleaned_rule_results
+WHERE snapshot = 'current' AND table_name IN ('staging.customers_clean', 'staging.products_clean')

@@ -1,6 +1,6 @@
 -- Each staging and mart row under each of its rules. Surrogate keys are sound by definition.
-SELECT 'staging.customers_clean' AS table_name, v.*
-FROM (SELECT *, count(*) OVER (PARTITION BY customer_id) AS alike FROM stage_customers),
+SELECT snapshot, 'staging.customers_clean' AS table_name, v.*
+FROM (SELECT *, count(*) OVER (PARTITION BY snapshot, customer_id) AS alike FROM staged_customers),
 LATERAL (VALUES
     ('customer_id is unique', alike = 1),
     ('customer_id matches C####', customer_id SIMILAR TO 'C\d{4,}'),
@@ -11,20 +11,21 @@ LATERAL (VALUES
         segment IN ('Wholesale', 'Corporate', 'Distributor', 'E-commerce', 'Retail', 'Unknown'))
 ) v(rule, passed)
 UNION ALL
-SELECT 'staging.products_clean', v.*
-FROM (SELECT *, count(*) OVER (PARTITION BY sku) AS alike FROM stage_products), LATERAL (VALUES
+SELECT snapshot, 'staging.products_clean', v.*
+FROM (SELECT *, count(*) OVER (PARTITION BY snapshot, sku) AS alike FROM staged_products),
+LATERAL (VALUES
     ('sku is unique', alike = 1),
     ('sku matches SKU####', sku SIMILAR TO 'SKU\d{4,}'),
     ('category is not null', category IS NOT NULL),
     ('unit_cost is non-negative', unit_cost >= 0)
 ) v(rule, passed)
 UNION ALL
-SELECT 'staging.orders_clean', v.*
+SELECT snapshot, 'staging.orders_clean', v.*
 FROM (
     SELECT *, count(*) OVER (
-        PARTITION BY order_id, customer_id, sku, order_date, channel, source_system_code
+        PARTITION BY snapshot, order_id, customer_id, sku, order_date, channel, source_system_code
     ) AS alike
-    FROM stage_orders
+    FROM staged_lines
 ), LATERAL (VALUES
     ('order_id matches O######', order_id SIMILAR TO 'O\d{6,}'),
     ('customer_id matches C####', customer_id SIMILAR TO 'C\d{4,}'),
@@ -37,8 +38,8 @@ FROM (
     ('business key is unique', alike = 1)
 ) v(rule, passed)
 UNION ALL
-SELECT 'mart.dim_customer', v.*
-FROM (SELECT *, count(*) OVER (PARTITION BY customer_id) AS alike FROM build_dim_customer),
+SELECT snapshot, 'mart.dim_customer', v.*
+FROM (SELECT *, count(*) OVER (PARTITION BY snapshot, customer_id) AS alike FROM staged_customers),
 LATERAL (VALUES
     ('customer_key is unique', true),
     ('customer_id is unique', alike = 1),
@@ -46,15 +47,16 @@ LATERAL (VALUES
     ('customer_id matches C####', customer_id SIMILAR TO 'C\d{4,}')
 ) v(rule, passed)
 UNION ALL
-SELECT 'mart.dim_product', v.*
-FROM (SELECT *, count(*) OVER (PARTITION BY sku) AS alike FROM build_dim_product), LATERAL (VALUES
+SELECT snapshot, 'mart.dim_product', v.*
+FROM (SELECT *, count(*) OVER (PARTITION BY snapshot, sku) AS alike FROM staged_products),
+LATERAL (VALUES
     ('product_key is unique', true),
     ('sku is unique', alike = 1),
     ('sku matches SKU####', sku SIMILAR TO 'SKU\d{4,}')
 ) v(rule, passed)
 UNION ALL
-SELECT 'mart.dim_channel', v.*
-FROM (SELECT *, count(*) OVER (PARTITION BY channel_code) AS alike FROM build_dim_channel),
+SELECT snapshot, 'mart.dim_channel', v.*
+FROM (SELECT *, count(*) OVER (PARTITION BY snapshot, channel_code) AS alike FROM used_channels),
 LATERAL (VALUES
     ('channel_key is unique', true),
     ('channel_code is unique', alike = 1),
@@ -62,8 +64,8 @@ LATERAL (VALUES
     ('channel_name is not null', channel_name IS NOT NULL)
 ) v(rule, passed)
 UNION ALL
-SELECT 'mart.dim_date', v.*
-FROM (SELECT *, count(*) OVER (PARTITION BY full_date) AS alike FROM build_dim_date),
+SELECT snapshot, 'mart.dim_date', v.*
+FROM (SELECT *, count(*) OVER (PARTITION BY snapshot, full_date) AS alike FROM used_days),
 LATERAL (VALUES
     ('date_key is unique', alike = 1),
     ('full_date is unique', alike = 1),
@@ -73,11 +75,12 @@ LATERAL (VALUES
     ('day is between 1 and 31', day BETWEEN 1 AND 31)
 ) v(rule, passed)
 UNION ALL
-SELECT 'mart.fact_order_line', v.*
+SELECT snapshot, 'mart.fact_order_line', v.*
 FROM (
-    SELECT *,
-        count(*) OVER (PARTITION BY order_id, customer_id, sku, order_date_key, channel) AS alike
-    FROM current_fact
+    SELECT *, count(*) OVER (
+        PARTITION BY snapshot, order_id, customer_id, sku, order_date_key, channel
+    ) AS alike
+    FROM traced_lines WHERE outcome = 'loaded'
 ), LATERAL (VALUES
     ('order_line_key is unique', true),
     ('order_id matches O######', order_id SIMILAR TO 'O\d{6,}'),

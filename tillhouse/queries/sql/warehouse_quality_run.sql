@@ -1,3 +1 @@
-SELECT * EXCLUDE (snapshot) FROM raw_rule_results WHERE snapshot = 'current'
-UNION ALL
-SELECT * FROM cleaned_rule_results
+SELECT * EXCLUDE (snapshot) FROM rule_results WHERE snapshot = 'current'

@@ -10,6 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.formats import ends_inside_quotes
 from tillhouse.functions.sql import identifier
 from tillhouse.model import CUSTOMER_CELLS, ORDER_CELLS, PRODUCT_CELLS
 from tillhouse.operators.numbering import number_rows
@@ -26,9 +27,7 @@ WEB_ORDER_SCHEMA = (
 )
 REQUEST_SCHEMA = "request_id bigint, received_at timestamp_ntz, body string"
 
-# Spark cannot split a CSV file whose cells may hold line breaks. Where they never do, setting
-# this to false lets many tasks share one large file.
-CSV_LINE_BREAKS_SETTING = "spark.tillhouse.csvCellsMayHoldLineBreaks"
+_CSV_DIALECT = {"header": "true", "enforceSchema": "false", "escape": '"'}
 
 
 @dataclass(frozen=True)
@@ -76,12 +75,12 @@ def read_orders(spark: SparkSession, folder: str, snapshot: str = CURRENT) -> Da
 
 def read_web_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The web order store as Parquet, JSON lines or CSV. An absent store is an empty one."""
-    reader = spark.read.schema(WEB_ORDER_SCHEMA)
     path = _first_present(spark, (f"{folder}/web_orders.{k}" for k in ("parquet", "json", "csv")))
     if path is None:
         return no_web_orders(spark)
     kind = path.rpartition(".")[2]
-    return reader.load(path, kind, **(_csv_options(spark) if kind == "csv" else {}))
+    options = _csv_options(spark, path) if kind == "csv" else {}
+    return spark.read.load(path, kind, WEB_ORDER_SCHEMA, **options)
 
 
 def no_web_orders(spark: SparkSession) -> DataFrame:
@@ -115,7 +114,7 @@ def read_csv_snapshot(spark: SparkSession, path: str, cells: Sequence[str]) -> D
     Columns are found by header name. Without a ``line_no`` column, records are numbered in the
     order of the file names and of their place in the file.
     """
-    options = _csv_options(spark)
+    options = _csv_options(spark, path)
     header = spark.read.options(**options).csv(path).columns
     if absent := [cell for cell in cells if cell not in header]:
         raise ValueError(f"{path} has no column {', '.join(absent)}")
@@ -149,10 +148,11 @@ def _first_present(spark: SparkSession, paths: Iterable[str]) -> str | None:
     return next((path for path in paths if files.exists(spark, path)), None)
 
 
-def _csv_options(spark: SparkSession) -> dict[str, str]:
-    return {
-        "header": "true",
-        "enforceSchema": "false",
-        "escape": '"',
-        "multiLine": spark.conf.get(CSV_LINE_BREAKS_SETTING, "true"),
-    }
+def _csv_options(spark: SparkSession, path: str) -> dict[str, str]:
+    """Allow records to span lines only if some do, since Spark then cannot split a file."""
+    if spark.read.text(path).where(ends_inside_quotes("value")).isEmpty():
+        return _CSV_DIALECT
+    # Unless it is told the line end, the parser rewrites the line breaks inside cells.
+    header = spark.read.text(path, lineSep="\n").first().value
+    line_end = "\r\n" if header.endswith("\r") else "\r" if "\r" in header else "\n"
+    return {**_CSV_DIALECT, "multiLine": "true", "lineSep": line_end}

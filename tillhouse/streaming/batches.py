@@ -1,13 +1,13 @@
 """What the streaming jobs share: exactly-once publication and deduplication across batches."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.runtime import scratch
+from tillhouse.session import overridden
 from tillhouse.warehouse.store import Draft, Warehouse
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -44,7 +44,9 @@ def publish_batches(
         .option("checkpointLocation", f"{warehouse.location}/_streams/{name}")
         .foreachBatch(handle)
     )
-    with _state_on_disk(stream.sparkSession):
+    # State that never expires belongs on disk. A query copies the settings as it starts.
+    store_chosen = stream.sparkSession.conf.get(_STATE_STORE_SETTING, None)
+    with overridden(stream.sparkSession, {} if store_chosen else _STATE_ON_DISK):
         return writer.start()
 
 
@@ -60,17 +62,3 @@ def distinct_arrivals(stream: DataFrame, keys: Sequence[str], *values: Column) -
         .groupBy(*keys)
         .agg(F.expr("min(_batch_time) = max(_batch_time) AS is_new"), *values)
     )
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have a starting query keep its state off the heap, unless the session chose a store."""
-    chosen = spark.conf.get(_STATE_STORE_SETTING, None) is not None
-    unset = [] if chosen else [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

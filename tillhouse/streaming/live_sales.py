@@ -47,9 +47,11 @@ def _update(draft: Draft, valid_lines: DataFrame) -> None:
     customers = arrived.near(draft.read(CLEAN_CUSTOMERS).select("customer_id"), ["customer_id"])
     products = arrived.near(draft.read(CLEAN_PRODUCTS).select("sku", "unit_cost"), ["sku"])
     resolved = star.resolve(arrived.rows, customers, products, landing.hot_order_keys(arrived.rows))
-    new = Batch.hold(resolved.select(SALES_CANDIDATES.supplied))
+    months = SALES_CANDIDATES.partition
+    new = Batch.hold(resolved.select(SALES_CANDIDATES.supplied), months=months.values_present)
 
-    rivals = new.near(draft.read(SALES_CANDIDATES).select(new.rows.columns), BUSINESS_EVENT)
+    same_months = months.only(draft.read(SALES_CANDIDATES), new.tallies["months"])
+    rivals = new.near(same_months.select(new.rows.columns), BUSINESS_EVENT)
     taken_back = star.one_per_event(rivals).withColumn("sign", F.lit(-1))
     counted = star.one_per_event(rivals.unionByName(new.rows)).withColumn("sign", F.lit(1))
     deltas = sales.by_month_and_channel(counted.unionByName(taken_back), "sign")

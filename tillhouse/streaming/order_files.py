@@ -18,6 +18,8 @@ from tillhouse.streaming.batches import publish_batches
 from tillhouse.warehouse import tables
 from tillhouse.warehouse.store import Draft, Warehouse
 
+_MONTHS = tables.DROPPED_ORDERS.partition
+
 
 def land_order_files(file_lines: DataFrame, warehouse: Warehouse) -> StreamingQuery:
     """Append each file's records to a raw table, and its malformed lines to an audit table.
@@ -37,8 +39,8 @@ def _records(draft: Draft, batch: DataFrame) -> DataFrame:
 
 
 def _land(draft: Draft, batch: DataFrame) -> None:
-    text_if_malformed = F.expr("if(malformed, line_text, NULL)")
-    records = Batch.hold(_records(draft, batch).withColumn("line_text", text_if_malformed))
+    parsed = _records(draft, batch).withColumn("line_text", F.expr("if(malformed, line_text, NULL)"))
+    records = Batch.hold(parsed, months=_MONTHS.values_present)
     run_together(
         draft.spark,
         [
@@ -51,7 +53,8 @@ def _land(draft: Draft, batch: DataFrame) -> None:
 def _continue_numbering(draft: Draft, records: Batch) -> DataFrame:
     # As join keys, structs are equal also where they hold nulls.
     cells = F.struct(*ORDER_CELLS).alias("cells")
-    stored = records.near(draft.read(tables.DROPPED_ORDERS), ORDER_CELLS)
+    same_months = _MONTHS.only(draft.read(tables.DROPPED_ORDERS), records.tallies["months"])
+    stored = records.near(same_months, ORDER_CELLS)
     earlier = stored.groupBy(cells).agg(F.expr("count(*) AS landed_before"))
     sound = records.rows.where("NOT malformed").select("*", cells)
     hot = find_hot_keys(sound, ["cells"])
@@ -62,6 +65,6 @@ def _continue_numbering(draft: Draft, records: Batch) -> DataFrame:
 
 
 def _check(draft: Draft, batch: DataFrame) -> None:
-    sound = keep(_records(draft, batch), "NOT malformed")
+    sound = keep(_records(draft, batch), "NOT malformed", ["malformed"])
     results = evaluate(sound, ORDER_CELL_RULES, by=["file_path", "file_name"])
     draft.append(tables.FILE_QUALITY, results)

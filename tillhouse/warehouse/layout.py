@@ -1,8 +1,10 @@
 """How a warehouse table is declared."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
 from tillhouse.operators.rules import ForeignKey, Rule, not_null
 
 _REQUIRED = " not null"
@@ -10,11 +12,20 @@ _REQUIRED = " not null"
 
 @dataclass(frozen=True)
 class Partition:
-    """A column that names the table's folders, and the SQL expression that fills it."""
+    """The table's last column, which names its folders, and the SQL expression that fills it."""
 
     column: str
     expression: str
 
+    @property
+    def values_present(self) -> str:
+        """A SQL aggregate: the partitions in which some rows would be stored."""
+        return f"collect_set({self.expression})"
+
+    def only(self, rows: DataFrame, values: Sequence) -> DataFrame:
+        """The stored ``rows`` of some partitions; the other folders are not read."""
+        return rows.where(rows[self.column].isin(list(values)))
+
 
 @dataclass(frozen=True)
 class Table:

@@ -4,11 +4,12 @@ A job writes new folders and never touches existing ones. It ends by creating on
 file, the publication, which lists the folders of every table. Readers go by the last publication,
 so a job that dies at any point has changed nothing and can simply be run again.
 
-    <location>/mart/fact_order_line/version=v7-3f2a.../order_month=202501/part-...
+    <location>/mart/fact_order_line/table_version=v7-3f2a.../order_month=202501/part-...
     <location>/_publications/0000000007.json
 """
 
 import json
+import threading
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.sql import identifier
 from tillhouse.operators import rules
+from tillhouse.operators.key_checks import KeyCheck, broken_keys
 from tillhouse.operators.numbering import INDEX_IN_TASK
 from tillhouse.runtime import files
 from tillhouse.runtime.parallel import run_together
@@ -30,6 +32,9 @@ from tillhouse.warehouse.layout import Table, plain_types
 MAX_FOLDERS_PER_TABLE = 24
 # New rows take every so-many-th key, starting from their task's number; more than any stage has.
 _KEY_STRIDE = 2**22
+_VERSION = "table_version"
+
+_writer_turns: dict[str, threading.RLock] = {}
 
 
 class ConstraintViolation(Exception):
@@ -64,6 +69,13 @@ class StoredTable:
         foreign = [[link.columns[0], link.parent, link.parent_column] for link in links]
         return cls(dict(table.columns), table.format, folders, unique, foreign)
 
+    def key_checks(self, name: str) -> list[KeyCheck]:
+        """The checks that prove the keys of the table ``name``."""
+        return [
+            *(KeyCheck(name, tuple(key)) for key in self.unique_keys),
+            *(KeyCheck(name, (link,), parent, (key,)) for link, parent, key in self.foreign_keys),
+        ]
+
 
 @dataclass
 class State:
@@ -78,6 +90,7 @@ class State:
     number: int = 0
     tables: dict[str, StoredTable] = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
+    _scans: dict[tuple, DataFrame] = field(default_factory=dict, compare=False, repr=False)
 
     def table_names(self, layers: Sequence[str]) -> list[str]:
         """The stored tables, layer by layer and by name within a layer."""
@@ -95,9 +108,15 @@ class State:
 
     def read(self, table: Table | str) -> DataFrame:
         """The rows of a table. A declared table that was never written is empty."""
-        if isinstance(table, Table) and table.name not in self.tables:
-            return self._scan(table.name, StoredTable.of(table, {}))
-        return self._scan(_name(table), self.tables[_name(table)])
+        name = _name(table)
+        if isinstance(table, Table) and name not in self.tables:
+            return self._scan(name, StoredTable.of(table, {}))
+        stored = self.tables[name]
+        # Folders never change, so their files need to be listed only once.
+        version = (name, *stored.columns, *stored.folders)
+        if version not in self._scans:
+            self._scans[version] = self._scan(name, stored)
+        return self._scans[version]
 
     def _scan(self, name: str, stored: StoredTable) -> DataFrame:
         types = {identifier(column): kind for column, kind in plain_types(stored.columns).items()}
@@ -108,7 +127,7 @@ class State:
             self.spark.read.schema(", ".join(map(" ".join, types.items())))
             .option("basePath", f"{self.location}/{name.replace('.', '/')}")
             .load([f"{self.location}/{folder}" for folder in stored.folders], stored.format)
-            .selectExpr(*types)
+            .drop(_VERSION)
         )
 
 
@@ -159,25 +178,15 @@ class Draft(State):
 
     def check_keys(self) -> None:
         """Check the unique and foreign keys that a replaced table could have broken."""
-        checks = []
-        for name, stored in self.tables.items():
-            due = [
-                rules.foreign_key(column, parent, parent_column)
-                for column, parent, parent_column in stored.foreign_keys
-                if {name, parent} & self.replaced
-            ]
-            if name in self.replaced:
-                for key in stored.unique_keys:
-                    due.append(rules.unique_together(f"{', '.join(key)} is unique", key))
-            if due and stored.folders:
-                checks.append(partial(self._check, name, due))
-        run_together(self.spark, checks)
-
-    def _check(self, name: str, due: list[rules.Rule]) -> None:
-        parents = {r.parent: self.read(r.parent) for r in due if isinstance(r, rules.ForeignKey)}
-        results = rules.evaluate(self.read(name), due, parents=parents).collect()
-        if broken := {row.rule: row.unexpected_count for row in results if not row.success}:
-            raise ConstraintViolation(name, broken)
+        due = [
+            check
+            for name, stored in self.tables.items()
+            for check in stored.key_checks(name)
+            if stored.folders and {check.table, check.parent} & self.replaced
+        ]
+        if broken := broken_keys(due, self.read):
+            name = next(iter(broken)).table
+            raise ConstraintViolation(name, {str(c): n for c, n in broken.items() if c.table == name})
 
     def _write(
         self, table: Table, rows: DataFrame, tallies: Mapping[str, str]
@@ -191,13 +200,14 @@ class Draft(State):
             rows = rows.withColumn(table.partition.column, F.expr(table.partition.expression))
             rows = rows.hint("rebalance", table.partition.column)
         checks = rules.row_rules(table.constraints)
+        failures = ", ".join(f"count(if({check.fails}, 1, NULL))" for check in checks)
         measures = {
             "rows": "count(*)",
             "highest_key": f"max({table.surrogate or 'bigint(NULL)'})",
-            **{check.name: f"count(if({check.fails}, 1, NULL))" for check in checks},
+            "failures": f"array({failures or 0})",
             **tallies,
         }
-        folder = f"{table.name.replace('.', '/')}/version=v{self.number}-{uuid.uuid4().hex}"
+        folder = f"{table.name.replace('.', '/')}/{_VERSION}=v{self.number}-{uuid.uuid4().hex}"
         observation = Observation()
         (
             self._complete(table, rows)
@@ -208,12 +218,11 @@ class Draft(State):
             .save(f"{self.location}/{folder}", table.format)
         )
         measured = observation.get
-        if broken := {check.name: measured[check.name] for check in checks if measured[check.name]}:
+        if broken := {check.name: n for check, n in zip(checks, measured.pop("failures")) if n}:
             raise ConstraintViolation(table.name, broken)
-        if (key := measured["highest_key"]) is not None:
+        if (key := measured.pop("highest_key")) is not None:
             self.marks[_key_mark(table)] = max(key, self.marks.get(_key_mark(table), key))
-        folders = {folder: measured["rows"]} if measured["rows"] else {}
-        return folders, {name: measured[name] for name in ("rows", *tallies)}
+        return ({folder: measured["rows"]} if measured["rows"] else {}), measured
 
     def _complete(self, table: Table, rows: DataFrame) -> DataFrame:
         """Cast to the declared types, and fill in missing surrogate keys and load times."""
@@ -232,7 +241,7 @@ class Draft(State):
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A warehouse at a location that the whole cluster can reach. It has one writer at a time."""
+    """A warehouse at a location that the whole cluster can reach."""
 
     spark: SparkSession
     location: str
@@ -248,17 +257,17 @@ class Warehouse:
 
     @contextmanager
     def publication(self) -> Iterator[Draft]:
-        """Yield a draft, and publish it if the block ends normally and all constraints hold."""
-        base = self.state()
-        draft = Draft(self.spark, self.location, base.number + 1, base.tables, base.marks)
-        yield draft
-        draft.check_keys()
-        tables = {name: asdict(stored) for name, stored in sorted(draft.tables.items())}
-        document = json.dumps({"tables": tables, "marks": draft.marks}, indent=1)
-        try:
-            files.create_text(self.spark, f"{self._log}/{draft.number:010}.json", document)
-        except FileExistsError as error:
-            raise ConcurrentPublication(f"{error} was published meanwhile; run again") from error
+        """Yield a draft, and publish it if the block ends normally and all constraints hold.
+
+        The jobs and streams of one application take turns. If another application publishes in
+        the meantime, :class:`ConcurrentPublication` is raised.
+        """
+        with _writer_turns.setdefault(self.location, threading.RLock()):
+            base = self.state()
+            draft = Draft(self.spark, self.location, base.number + 1, base.tables, base.marks)
+            yield draft
+            draft.check_keys()
+            self._publish(draft)
 
     def unused_folders(self, kept_publications: int = 2) -> list[str]:
         """The folders that none of the last few publications needs.
@@ -271,13 +280,21 @@ class Warehouse:
             for stored in state.tables.values()
             for folder in stored.folders
         }
-        present = files.matching(self.spark, f"{self.location}/*/*/version=*")
+        present = files.matching(self.spark, f"{self.location}/*/*/{_VERSION}=*")
         return [path for path in present if path.rpartition("/")[2] not in used]
 
     @property
     def _log(self) -> str:
         return f"{self.location}/_publications"
 
+    def _publish(self, draft: Draft) -> None:
+        tables = {name: asdict(stored) for name, stored in sorted(draft.tables.items())}
+        document = json.dumps({"tables": tables, "marks": draft.marks}, indent=1)
+        try:
+            files.create_text(self.spark, f"{self._log}/{draft.number:010}.json", document)
+        except FileExistsError as error:
+            raise ConcurrentPublication(f"{error} was published meanwhile; run again") from error
+
     def _recent_states(self, count: int) -> list[State]:
         states = []
         for path in files.matching(self.spark, f"{self._log}/*.json", last=count):

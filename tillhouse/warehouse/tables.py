@@ -6,6 +6,7 @@ and reports hold what the jobs record about it.
 
 from dataclasses import replace
 
+from tillhouse.functions.parsing import time_sql
 from tillhouse.model import BUSINESS_EVENT, CUSTOMER_CELLS, ORDER_CELLS, PRODUCT_CELLS
 from tillhouse.operators.rules import foreign_key, non_negative, unique, unique_together, value_rule
 from tillhouse.warehouse.layout import Partition, Table
@@ -17,6 +18,11 @@ def _typed(kind: str, *names: str) -> dict[str, str]:
     return dict.fromkeys(names, kind)
 
 
+def _by_month(time: str) -> Partition:
+    """Folders by the number ``yyyyMM`` of a time; 0 where there is none."""
+    return Partition("order_month", f"coalesce(year({time}) * 100 + month({time}), 0)")
+
+
 def _raw(name: str, position: str, columns: dict[str, str], key: tuple[str, ...]) -> Table:
     layout = {position: "bigint not null", **columns, "ingested_at": "timestamp_ntz not null"}
     return Table(f"raw.{name}", layout, key=key, position=position, load_time="ingested_at")
@@ -151,7 +157,7 @@ FACT = Table(
     key=BUSINESS_EVENT,
     surrogate="order_line_key",
     rules=(*_FACT_RULES, unique_together("business event is unique", BUSINESS_EVENT)),
-    partition=Partition("order_month", "int(order_date_key div 100)"),
+    partition=_by_month("order_date"),
 )
 # The full refresh cleans less: it loads lines without an order id, and several lines per event.
 REFRESHED_FACT = replace(FACT, columns={**FACT.columns, "order_id": "string"}, rules=_FACT_RULES)
@@ -236,9 +242,11 @@ DROPPED_ORDERS = Table(
         "line_no": "bigint not null",
         **_NUMBERED_ORDER_TEXT,
         "ingested_at": "timestamp_ntz not null",
+        "order_month": "int not null",
     },
     position="line_no",
     load_time="ingested_at",
+    partition=_by_month(time_sql("order_date")),
 )
 STREAMED_LINES = Table(
     "live.orders_clean",
@@ -253,7 +261,9 @@ SALES_CANDIDATES = Table(
         **{name: _TYPED_LINE[name] for name in BUSINESS_EVENT},
         **_SOURCE_PLACE,
         **_typed("decimal(14,2)", "total_price", "total_cost"),
+        "order_month": "int not null",
     },
+    partition=_by_month("order_date"),
 )
 
 MONTHLY_SALES = Table(
