@@ -112,13 +112,17 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         tables[f"{entity}_prior"] = _positioned(dice, earlier + _records(dice, cells, tenth))
     tables["customers_prior"].append((0, "C0500", "Gone", None, None, None))
     tables["products_prior"].append((0, "SKU0500", "Pots", "1", "True"))
-    tables["orders_prior"].append((0, "O000009", "C0500", "SKU0500", "2", "3", "2022-01-01", "retail"))
+    retired = ("O000009", "C0500", "SKU0500", "2", "3", "2022-01-01", "retail")
+    tables["orders_prior"].append((0, *retired))
 
-    times = [None, None, datetime(2023, 1, 1), datetime(2023, 1, 1, 0, 0, 0, 1), datetime(2026, 1, 1)]
+    times = [None, None, datetime(2023, 1, 1), datetime(2023, 1, 1, 0, 0, 0, 1)]
+    times.append(datetime(2026, 1, 1))
     legacy = [(*line, dice.choice(times), dice.choice(times)) for line in dice.sample(lines, 200)]
     keyed_ids = [(customer,) for customer in ("C0001", "C0005", "c0002", " C0003", "C0777")]
     return tables | {
-        "web_orders": _positioned(dice, [_web_order(dice, line) for line in dice.sample(lines, 150)]),
+        "web_orders": _positioned(
+            dice, [_web_order(dice, line) for line in dice.sample(lines, 150)]
+        ),
         "web_orders_legacy": _positioned(dice, legacy),
         "order_requests": _requests(dice, 300),
         "order_csv_lines": _csv_lines(dice, lines),

@@ -37,7 +37,7 @@ def python_number(cell):
 
 
 @few_batches
-@given(batches_of([*text.WHITE_SPACE, "N/A", "null", "a", "~", "é", "à", "😀", "​"]))
+@given(batches_of([*text.WHITE_SPACE, "N/A", "null", *"a~éà😀\N{ZERO WIDTH SPACE}"]))
 def test_tidy_strips_unicode_white_space_and_drops_missing_value_words(spark, cells):
     expected = [None if c in text.MISSING_VALUE_WORDS else c.strip() or None for c in cells]
     assert apply(spark, text.tidy, cells) == expected

@@ -23,7 +23,8 @@ def body(**changes) -> str:
 
 
 def log_of(spark, *bodies: str, first_id: int = 1):
-    return frame(spark, [(n, NOON, text) for n, text in enumerate(bodies, first_id)], REQUEST_SCHEMA)
+    rows = [(request_id, NOON, text) for request_id, text in enumerate(bodies, first_id)]
+    return frame(spark, rows, REQUEST_SCHEMA)
 
 
 def test_each_request_gets_the_first_outcome_that_applies(spark):
@@ -74,7 +75,8 @@ def test_registration_equals_a_full_load_and_happens_once(spark, warehouse):
     }
     totals = mapping(intake.registered_order_totals(state), "request_id", "total_cost")
     assert totals == {1: Decimal(8), 3: None, 4: Decimal(8)}
-    assert mapping(intake.rejected_requests(state), "rejected_body", "outcome") == {"oops": "malformed"}
+    rejected = mapping(intake.rejected_requests(state), "rejected_body", "outcome")
+    assert rejected == {"oops": "malformed"}
     assert register_orders(log, warehouse) == intake.Registration(0, 0)
     assert load(sources, warehouse).load_type == "none"
     assert contents(warehouse.state()) == contents(state)

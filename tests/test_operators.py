@@ -6,7 +6,6 @@ from datetime import date
 from itertools import zip_longest
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.shop import bag, frame, mapping
 from tillhouse.operators import joins, profiling, rules
@@ -52,7 +51,8 @@ def test_running_totals(spark, many_tasks):
         for index, row in enumerate(group)
     )
     totals = {"turn": "1", "so_far": "weight"}
-    assert bag(running_totals(frame(spark, rows, SCHEMA), ["a", "b"], ["place"], totals)) == expected
+    counted = running_totals(frame(spark, rows, SCHEMA), ["a", "b"], ["place"], totals)
+    assert bag(counted) == expected
 
 
 @pytest.mark.parametrize("count", [0, 3, 400])
@@ -118,7 +118,8 @@ def test_broken_keys_counts_the_offending_rows(spark):
         "child": frame(spark, [(1, "a", 7), (2, "a", 7), (3, "b", 8)], "id int, t string, up int"),
         "parent": frame(spark, [(8, "a"), (9, "b")], "id bigint, t string"),
     }
-    repeated, orphaned = KeyCheck("child", ("t", "up")), KeyCheck("child", ("up",), "parent", ("id",))
+    repeated = KeyCheck("child", ("t", "up"))
+    orphaned = KeyCheck("child", ("up",), "parent", ("id",))
     sound = [KeyCheck("child", ("id",)), KeyCheck("child", ("t",), "parent", ("t",))]
     assert broken_keys([*sound, repeated, orphaned], tables.get) == {repeated: 2, orphaned: 2}
 

@@ -11,6 +11,7 @@ from tillhouse import Warehouse, load, run_profiles, run_quality
 from tillhouse.operators.rules import foreign_key, value_rule
 from tillhouse.plans.suites import declared_suites
 from tillhouse.warehouse import tables
+from tillhouse.warehouse.catalog import register_views
 from tillhouse.warehouse.layout import Table
 
 # Unreadable prices, made up for the test.
@@ -33,7 +34,9 @@ def loaded(spark, tmp_path_factory) -> Warehouse:
 def documents(warehouse: Warehouse, table: Table) -> dict[str, list[dict]]:
     [folder] = warehouse.state().tables[table.name].folders
     return {
-        path.parent.name.removeprefix("document="): list(map(json.loads, path.read_text().splitlines()))
+        path.parent.name.removeprefix("document="): [
+            json.loads(line) for line in path.read_text().splitlines()
+        ]
         for path in Path(warehouse.location, folder).glob("*/*.json")
     }
 
@@ -87,5 +90,27 @@ def test_profiles_describe_every_table_with_rows(loaded):
     assert {name: column["data_type"] for name, column in columns.items()} == tables.FACT.types
     assert (columns["total_price"]["mean"], columns["total_price"]["max_value"]) == (21, "40.00")
     assert columns["order_date"]["min_value"] == "2024-01-05 10:00:00"
-    assert columns["channel"]["top_values"][0] == {"value_rank": 1, "value": "retail", "frequency": 2}
+    commonest = columns["channel"]["top_values"][0]
+    assert commonest == {"value_rank": 1, "value": "retail", "frequency": 2}
     assert columns["order_line_key"]["alerts"] == [{"alert": "unique", "metric": 3}]
+
+
+def test_detailed_profiles_add_lengths_quantiles_and_histograms(spark, warehouse):
+    rows = spark.range(1, 101).selectExpr("id", "id / 4 AS quarter", "repeat('x', id) AS note")
+    with warehouse.publication() as draft:
+        draft.replace(Table("raw.notes", dict(rows.dtypes)), rows)
+    run_profiles(warehouse, detailed=True)
+    [profile] = documents(warehouse, tables.PROFILES)["raw_notes"]
+    columns = {column["column_name"]: column for column in profile["columns"]}
+    assert (columns["note"]["median_length"], columns["note"]["mean_length"]) == (50, 50.5)
+    assert [point["value"] for point in columns["id"]["quantiles"]] == [5, 25, 50, 75, 95]
+    assert [entry["frequency"] for entry in columns["quarter"]["histogram"]] == [2] * 50
+
+
+def test_registered_views_show_the_published_tables(spark, loaded):
+    state = loaded.state()
+    names = register_views(state)
+    assert set(tables.CORE_TABLES) < set(names)
+    for name in names:
+        assert spark.table(name).dtypes == state.read(name).dtypes
+        assert bag(spark.table(name)) == bag(state.read(name))

@@ -102,7 +102,8 @@ def test_a_question_about_one_column_reads_one_column(spark, data_dir, explain):
 def test_a_date_filter_skips_month_folders(spark, warehouse, explain):
     merge_mart(shop.delivery(spark), warehouse)
     lines = dashboard.filtered_lines(read_star(warehouse.state()), Filters(date(2024, 2, 1)))
-    assert re.search(r"PartitionFilters: \[.*order_month#\d+ >= 202402", explain(lines, "formatted"))
+    plan = explain(lines, "formatted")
+    assert re.search(r"PartitionFilters: \[.*order_month#\d+ >= 202402", plan)
     assert lines.count() == 1
 
 

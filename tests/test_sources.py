@@ -11,7 +11,10 @@ from tillhouse.plans.landing import land_web_orders
 from tillhouse.session import overridden
 from tillhouse.sources import delivery as sources
 
-NAMES = ["Lee, Ann", 'The "Best"', "two\nlines", "a\rb", "c\r\nd", "back\\", ' "', "#1", "é😀", " x "]
+NAMES = [
+    *("Lee, Ann", 'The "Best"', "two\nlines", "a\rb", "c\r\nd"),
+    *("back\\", ' "', "#1", "é😀", " x "),
+]
 
 
 def write_csv(path, header, rows, encoding="utf-8", **dialect) -> None:
@@ -25,13 +28,15 @@ def write_csv(path, header, rows, encoding="utf-8", **dialect) -> None:
 def test_csv_cells_come_back_exactly(spark, tmp_path, line_end, encoding, quoting):
     rows = [(7 * n, f"C{n}", name, None, "N/A", name) for n, name in enumerate(NAMES)]
     dialect = {"lineterminator": line_end, "quoting": quoting}
-    write_csv(tmp_path / "customers_file.csv", ("line_no", *CUSTOMER_CELLS), rows, encoding, **dialect)
+    header = ("line_no", *CUSTOMER_CELLS)
+    write_csv(tmp_path / "customers_file.csv", header, rows, encoding, **dialect)
     assert sorted(map(tuple, sources.read_customers(spark, str(tmp_path)).collect())) == rows
 
 
 def test_a_plain_csv_file_is_split_and_numbered_in_file_order(spark, tmp_path):
     rows = [(f"O{n}", "C1", "SKU1", 'a "b", c', "1", "2024-01-01", "retail") for n in range(500)]
-    write_csv(tmp_path / "orders.csv", ("extra", *ORDER_CELLS[::-1]), [("x", *r[::-1]) for r in rows])
+    reordered = [("x", *reversed(row)) for row in rows]
+    write_csv(tmp_path / "orders.csv", ("extra", *reversed(ORDER_CELLS)), reordered)
     numbered = [(n, *row) for n, row in enumerate(rows, 1)]
     write_csv(tmp_path / "orders_prior.csv", ("line_no", *ORDER_CELLS), numbered)
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
@@ -60,6 +65,7 @@ def test_the_web_store_may_be_absent_json_or_csv(spark, tmp_path):
 
 def test_pending_orders_land_after_the_stored_ones(spark):
     pending = frame(spark, ORDERS[:1], ORDER_SCHEMA).drop("line_no")
-    store = delivery(spark, web=[web_order(8, "O000001", "2")]).with_pending_orders(pending).web_orders
+    stored = delivery(spark, web=[web_order(8, "O000001", "2")])
+    store = stored.with_pending_orders(pending).web_orders
     landed = bag(land_web_orders(store), "app_order_key", "unit_price", "source_occurrence")
     assert set(landed) == {(8, "10", 1), (9, "10", 2)}

@@ -6,6 +6,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import TaskContext
 
 from tests import shop
 from tests.shop import bag, frame, mapping
@@ -64,6 +65,20 @@ def test_an_upsert_keeps_what_the_snapshot_lacks_and_can_be_repeated(warehouse):
     assert mapping(warehouse.read(ITEMS), "code", "size") == {"a": 1, "b": 2, "c": 3}
 
 
+def test_tasks_that_die_half_way_neither_repeat_keys_nor_count_twice(spark, warehouse):
+    def die_on_first_attempt(batches):
+        for index, batch in enumerate(batches):
+            if index == 2 and TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError
+            yield batch
+
+    items = spark.range(90_000, numPartitions=3).selectExpr("string(id) AS code", "1 AS size")
+    with warehouse.publication() as draft:
+        changes = sync(draft, ITEMS, items.mapInArrow(die_on_first_attempt, items.schema))
+    assert changes == Changes(inserted=90_000)
+    assert bag(warehouse.read(ITEMS), "count(*)", "count(DISTINCT item_key)") == {(90_000,) * 2: 1}
+
+
 def test_a_key_map_is_extended_once(spark, warehouse):
     table, ids = tables.CUSTOMER_KEY_MAP, frame(spark, [("C1",), ("C2",)], "customer_id string")
     with warehouse.publication() as draft:
@@ -150,7 +165,8 @@ def test_upgrading_twice_changes_nothing(spark, data_dir, warehouse):
         assert upgrade_tables(draft) == [tables.RAW_WEB_ORDERS.name]
         assert upgrade_tables(draft) == []
     upgraded = warehouse.read(tables.RAW_WEB_ORDERS)
-    assert bag(upgraded_rows(upgraded, tables.RAW_WEB_ORDERS, datetime(2030, 1, 1))) == bag(upgraded)
+    again = upgraded_rows(upgraded, tables.RAW_WEB_ORDERS, datetime(2030, 1, 1))
+    assert bag(again) == bag(upgraded)
 
 
 def test_a_load_upgrades_older_tables_before_it_merges(spark, tmp_path, warehouse):
@@ -168,4 +184,5 @@ def test_a_load_upgrades_older_tables_before_it_merges(spark, tmp_path, warehous
     assert [report.changes[name] for name in older_layouts] == [Changes(), Changes()]
     assert shop.contents(warehouse.state()) == shop.contents(modern.state())
     kept = ("staging_order_line_id", "source_system_code", "source_position")
-    assert bag(warehouse.read(tables.CLEAN_ORDERS), *kept) == bag(modern.read(tables.CLEAN_ORDERS), *kept)
+    upgraded, original = (bag(w.read(tables.CLEAN_ORDERS), *kept) for w in (warehouse, modern))
+    assert upgraded == original

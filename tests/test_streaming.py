@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import shop
-from tests.shop import ORDERS, bag, contents, delivery, frame, mapping, web_order
+from tests.shop import ORDERS, bag, contents, delivery, frame, web_order
 from tests.test_intake import NOON, body
 from tillhouse import Warehouse, load
 from tillhouse.jobs import intake
@@ -82,7 +82,8 @@ def test_the_best_customer_record_wins_whenever_it_arrives(warehouse, arrive):
         return (line_no, customer_id, name, None, None, created)
 
     assert members_after(record(5, "C1", "Ann"), record(6, "C2", "Bo")) == {(1, "Ann"), (2, "Bo")}
-    assert members_after(record(1, "c1", "Anna"), record(7, "C2", None, "2020-01-01")) == {(1, "Anna")}
+    nameless_winner = record(7, "C2", None, "2020-01-01")
+    assert members_after(record(1, "c1", "Anna"), nameless_winner) == {(1, "Anna")}
     assert members_after(record(9, "C1", "Late"), record(2, "C2", "Undated")) == {(1, "Anna")}
     assert members_after(record(8, "C2", "Back", "2019-01-01")) == {(1, "Anna"), (3, "Back")}
 
@@ -93,7 +94,7 @@ def test_a_removed_customer_takes_its_fact_lines_along(spark, warehouse, arrive)
     assert bag(warehouse.read(tables.FACT), "customer_id") == {("C0002",): 1}
 
 
-def test_web_orders_take_back_the_lines_they_replace(spark, warehouse, arrive, crash_after_publishing):
+def test_web_orders_take_back_replaced_lines(spark, warehouse, arrive, crash_after_publishing):
     def retail_sales():
         summary = warehouse.read(tables.LIVE_SALES).where("channel = 'retail'")
         return set(bag(summary, "month", "line_count", "total_sales"))

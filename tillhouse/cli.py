@@ -21,6 +21,7 @@ from tillhouse.sources.delivery import CURRENT, REQUEST_SCHEMA, read_delivery
 from tillhouse.sources.order_files import watch_order_files
 from tillhouse.streaming.order_files import check_order_files, land_order_files
 from tillhouse.streaming.requests import sync_orders
+from tillhouse.warehouse.catalog import register_views
 from tillhouse.warehouse.store import Warehouse
 from tillhouse.warehouse.tables import LAYERS, WEB_STORE
 
@@ -72,7 +73,7 @@ def _quality(spark: SparkSession, arguments: Arguments) -> None:
 
 def _profile(spark: SparkSession, arguments: Arguments) -> None:
     """Profile the stored tables."""
-    _show(run_profiles(_existing(spark, arguments), arguments.layers))
+    _show(run_profiles(_existing(spark, arguments), arguments.layers, detailed=arguments.detailed))
 
 
 def _dashboard(spark: SparkSession, arguments: Arguments) -> None:
@@ -104,14 +105,15 @@ def _watch_files(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _tables(spark: SparkSession, arguments: Arguments) -> None:
-    """List the published tables, or show one of them."""
+    """List the published tables."""
     state = _existing(spark, arguments).state()
-    if arguments.name is None:
-        print("\n".join(f"{name}: {state.row_count(name)} rows" for name in state.tables))
-    elif arguments.name in state.tables:
-        _show(state.read(arguments.name))
-    else:
-        raise SystemExit(f"There is no table {arguments.name}.")
+    print("\n".join(f"{name}: {state.row_count(name)} rows" for name in state.tables))
+
+
+def _sql(spark: SparkSession, arguments: Arguments) -> None:
+    """Register the published tables as views in the catalog and run a SQL statement."""
+    register_views(_existing(spark, arguments).state())
+    _show(spark.sql(arguments.statement))
 
 
 def _query(spark: SparkSession, arguments: Arguments) -> None:
@@ -155,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     cycle = command("cycle", _cycle, "sources", "warehouse")
     quality = command("quality", _quality, "warehouse")
     profile = command("profile", _profile, "warehouse")
+    profile.add_argument("--detailed", action="store_true", help="add quantiles and histograms")
     for job in (loading, refreshing, cycle):
         job.add_argument("--snapshot", default=CURRENT, help="the suffix of the snapshot files")
     for job in (loading, refreshing):
@@ -176,7 +179,8 @@ def _parser() -> argparse.ArgumentParser:
     recent = command("recent", _recent, "warehouse")
     recent.add_argument("--limit", type=int, default=DEFAULT_RECENT_ORDERS)
     command("watch-files", _watch_files, "landing", "warehouse")
-    command("tables", _tables, "warehouse").add_argument("name", nargs="?")
+    command("tables", _tables, "warehouse")
+    command("sql", _sql, "warehouse", "statement")
 
     query = command("query", _query, "sources")
     query.add_argument("name", choices=queries.catalogue(), metavar="name", help="%(choices)s")

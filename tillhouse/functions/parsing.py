@@ -17,7 +17,7 @@ FALSE_WORDS = ("false", "f", "0", "no", "n")
 
 _DIGITS = r"(?:\d++\.?\d*+|\.\d++)"
 _NUMBER = literal(rf"^[+-]?{_DIGITS}(?:[eE][+-]?0*\d{{1,4}})?\z")
-# Zero with any exponent, or an exponent so negative that a cast would take minutes to round it.
+# Zero with any exponent, or an exponent so negative that a cast would take minutes.
 _VANISHING = literal(rf"^[+-]?(?:(?:0++\.?0*+|\.0++)[eE][+-]?\d+|{_DIGITS}[eE]-0*+\d{{5,}})\z")
 _PLAIN_DECIMAL = literal(r"^[+-]?\d++(?:\.\d++)?\z")
 _DECIMAL_PADDING = literal(r"^\+?0*|(?<=^-)0+|\.0+\z")

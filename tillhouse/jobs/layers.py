@@ -71,7 +71,8 @@ def sync_mart_from_staging(draft: Draft, hot: HotKeys) -> dict[str, Changes]:
 
 def landed_lines(state: State) -> DataFrame:
     """The stored raw order lines of both sources."""
-    return order_lines.both_sources(state.read(tables.RAW_ORDERS), state.read(tables.RAW_WEB_ORDERS))
+    file_rows, web_rows = state.read(tables.RAW_ORDERS), state.read(tables.RAW_WEB_ORDERS)
+    return order_lines.both_sources(file_rows, web_rows)
 
 
 def keyed_lines(

@@ -57,9 +57,10 @@ class Batch:
 
     @classmethod
     def hold(cls, rows: DataFrame, spark: SparkSession | None = None, **tallies: str) -> "Batch":
-        """Materialise ``rows``. Their count and the SQL aggregates ``tallies`` come with the write."""
+        """Materialise ``rows``, computing their count and the SQL aggregates ``tallies``."""
         observation = Observation()
-        measures = (F.expr(f"{sql} AS {name}") for name, sql in {"count": "count(*)", **tallies}.items())
+        aggregates = {"count": "count(*)", **tallies}
+        measures = (F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())
         held = materialize(rows.observe(observation, *measures), spark)
         measured = observation.get
         return cls(held, measured.pop("count"), measured)

@@ -24,7 +24,9 @@ class KeyCheck:
         return f"{', '.join(self.columns)} {claim}"
 
 
-def broken_keys(checks: Sequence[KeyCheck], read: Callable[[str], DataFrame]) -> dict[KeyCheck, int]:
+def broken_keys(
+    checks: Sequence[KeyCheck], read: Callable[[str], DataFrame]
+) -> dict[KeyCheck, int]:
     """The checks that fail, each with its number of offending rows.
 
     Every table is read once, however many checks concern it, and equal keys are counted before

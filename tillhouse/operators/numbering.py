@@ -71,7 +71,8 @@ def running_totals(
     if lead not in hot:
         return then(_totals_in_one_task(rows, keys, order, totals))
     ordinary = _totals_in_one_task(rows.where(~hot.test(lead)), keys, order, totals)
-    crowded = _totals_across_tasks(rows.where(hot.test(lead)), keys, order, totals)
+    # Set aside first, so that finding their ranges does not go through all the other rows again.
+    crowded = _totals_across_tasks(materialize(rows.where(hot.test(lead))), keys, order, totals)
     return then(ordinary).unionByName(then(crowded))
 
 

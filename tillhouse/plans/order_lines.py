@@ -11,7 +11,7 @@ from tillhouse.functions.sql import literals
 from tillhouse.model import CHANNELS, FILE, ORDER_CELLS, WEB
 from tillhouse.operators.selection import keep
 from tillhouse.plans.landing import with_order_values
-from tillhouse.warehouse.tables import CLEAN_ORDERS
+from tillhouse.warehouse.tables import CLEAN_ORDERS, QUARANTINE
 
 DUPLICATE = "exact_duplicate"
 # Why a typed line is dropped. The first reason that applies is the one reported.
@@ -39,15 +39,13 @@ def both_sources(file_rows: DataFrame, web_rows: DataFrame) -> DataFrame:
     return file_lines(file_rows).unionByName(web_lines(web_rows))
 
 
-def first_copies(lines: DataFrame) -> DataFrame:
-    """Of the lines of one source that are equal as text, the first.
-
-    Landed lines are numbered already and need no shuffle.
-    """
-    if "source_occurrence" in lines.columns:
-        return lines.where("source_occurrence = 1")
-    first = F.expr("min(source_position) AS source_position")
-    return lines.groupBy(*ORDER_CELLS, "source_system_code").agg(first)
+def fold_copies(lines: DataFrame) -> DataFrame:
+    """Land only the first of the identical lines of a source, with its number of ``copies``."""
+    return lines.groupBy(*ORDER_CELLS, "source_system_code").agg(
+        F.expr("min(source_position) AS source_position"),
+        F.expr("1 AS source_occurrence"),
+        F.expr("count(*) AS copies"),
+    )
 
 
 def valid_lines(lines: DataFrame) -> DataFrame:
@@ -56,43 +54,43 @@ def valid_lines(lines: DataFrame) -> DataFrame:
     return valid.withColumn("is_return", F.expr("quantity < 0")).select(CLEAN_ORDERS.supplied)
 
 
-def stage_orders(lines: DataFrame) -> DataFrame:
+def stage_orders(landed: DataFrame) -> DataFrame:
     """The valid lines without exact duplicates. A line that both sources deliver stays twice."""
-    return valid_lines(first_copies(lines))
+    return valid_lines(landed.where("source_occurrence = 1"))
 
 
 def judged_lines(landed: DataFrame) -> DataFrame:
     """Every landed line as text, with ``is_return`` and its ``reject_reason`` if it has one."""
     reason = _first_reason({DUPLICATE: "source_occurrence > 1", **FAULTS})
+    others = [name for name in landed.columns if name not in ORDER_CELLS]
     return with_order_values(landed.withColumn("_text", F.struct(*ORDER_CELLS))).selectExpr(
-        "source_system_code",
-        "source_position",
-        f"{reason} AS reject_reason",
-        "_text.*",
-        "quantity < 0 AS is_return",
+        *others, "_text.*", "quantity < 0 AS is_return", f"{reason} AS reject_reason"
     )
 
 
 def rejected_lines(landed: DataFrame) -> DataFrame:
     """Exactly the landed lines that :func:`stage_orders` leaves out, each with its reason."""
-    judged = judged_lines(landed).drop("is_return")
+    judged = judged_lines(landed).select(QUARANTINE.supplied)
     return keep(judged, "reject_reason IS NOT NULL", ["reject_reason"])
 
 
 def cleaning_counts(judged: DataFrame) -> DataFrame:
-    """One row for each of the two sources, even an empty one: lines in, dropped and kept."""
+    """One row for each of the two sources, even an empty one: lines in, dropped and kept.
+
+    Each judged line stands for its number of ``copies``, all but one of which are duplicates.
+    """
     counters = {
-        "rows_in": "true",
-        "exact_duplicates_removed": f"reject_reason = '{DUPLICATE}'",
-        **{f"dropped_{fault}": f"reject_reason = '{fault}'" for fault in FAULTS},
-        "rows_out": "reject_reason IS NULL",
-        "return_rows": "reject_reason IS NULL AND is_return",
+        "rows_in": "copies",
+        "exact_duplicates_removed": f"copies - 1 + int(reject_reason <=> '{DUPLICATE}')",
+        **{f"dropped_{fault}": f"int(reject_reason = '{fault}')" for fault in FAULTS},
+        "rows_out": "int(reject_reason IS NULL)",
+        "return_rows": "int(reject_reason IS NULL AND is_return)",
     }
 
     def record(source: str) -> str:
         counts = ", ".join(
-            f"count_if(source_system_code = '{source}' AND {condition}) AS {name}"
-            for name, condition in counters.items()
+            f"coalesce(sum(if(source_system_code = '{source}', {term}, 0)), 0) AS {name}"
+            for name, term in counters.items()
         )
         return f"struct('{source}' AS source_system_code, {counts})"
 

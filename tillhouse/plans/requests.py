@@ -25,7 +25,9 @@ DEFAULT_RECENT_ORDERS = 20
 MAX_RECENT_ORDERS = 100
 
 # A variant keeps a number's exact digits and tells the text "1" from the number 1.
-_BODY_SCHEMA = "customer_id string, sku string, quantity variant, unit_price variant, channel variant"
+_BODY_SCHEMA = (
+    "customer_id string, sku string, quantity variant, unit_price variant, channel variant"
+)
 _NUMBERED_ORDER_ID = literal(r"^O[0-9]{1,18}\z")
 
 

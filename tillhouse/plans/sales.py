@@ -148,7 +148,8 @@ def daily_calendar(lines: DataFrame) -> DataFrame:
         )
     )
     all_days = (
-        busy_days.selectExpr("min(unix_date(full_date)) AS low", "max(unix_date(full_date)) AS high")
+        busy_days.selectExpr("unix_date(full_date) AS day")
+        .selectExpr("min(day) AS low", "max(day) AS high")
         .selectExpr("explode(sequence(low, high)) AS day")
         .selectExpr("date_from_unix_date(day) AS full_date")
     )

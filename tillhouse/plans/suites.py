@@ -134,7 +134,9 @@ def drift(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def constraint_violations(customers: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
+def constraint_violations(
+    customers: DataFrame, products: DataFrame, orders: DataFrame
+) -> DataFrame:
     """What would happen if landed rows went into the warehouse uncleaned, per constraint."""
     customers = customers.withColumn("customer_id", F.upper("customer_id"))
     products = products.withColumn("sku", F.upper("sku"))

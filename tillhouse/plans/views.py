@@ -57,7 +57,7 @@ class OrderViews:
     @cached_property
     def staged(self) -> DataFrame:
         """The staged lines."""
-        return order_lines.stage_orders(self.lines)
+        return order_lines.stage_orders(order_lines.fold_copies(self.lines))
 
 
 @dataclass(frozen=True)

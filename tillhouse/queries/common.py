@@ -4,10 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans import landing
+from tillhouse.plans import landing, masters
 from tillhouse.plans.views import OrderViews, Views
 from tillhouse.runtime import scratch
 from tillhouse.sources import delivery as sources
+from tillhouse.sources.delivery import CURRENT, PRIOR
 from tillhouse.warehouse import tables
 from tillhouse.warehouse.layout import Table
 from tillhouse.warehouse.merge import sync
@@ -29,6 +30,18 @@ def published(table: Table, rows: DataFrame) -> DataFrame:
     return draft.read(table).select([name for name in table.columns if name != table.load_time])
 
 
+def staged_customers(spark: SparkSession, folder: str, snapshot: str = CURRENT) -> DataFrame:
+    """The cleaned customers of one snapshot."""
+    delivered = sources.read_customers(spark, folder, snapshot)
+    return masters.stage_customers(landing.land_customers(delivered))
+
+
+def staged_products(spark: SparkSession, folder: str, snapshot: str = CURRENT) -> DataFrame:
+    """The cleaned products of one snapshot."""
+    delivered = sources.read_products(spark, folder, snapshot)
+    return masters.stage_products(landing.land_products(delivered))
+
+
 def current_views(spark: SparkSession, folder: str) -> Views:
     """Views of the current snapshots and the web orders."""
     return Views(sources.read_delivery(spark, folder))
@@ -41,16 +54,16 @@ def current_orders(spark: SparkSession, folder: str) -> OrderViews:
 
 def prior_orders(spark: SparkSession, folder: str) -> OrderViews:
     """Views of the prior order snapshot, from before there were web orders."""
-    return OrderViews(sources.read_orders(spark, folder, sources.PRIOR), sources.no_web_orders(spark))
+    return OrderViews(sources.read_orders(spark, folder, PRIOR), sources.no_web_orders(spark))
 
 
 def prior_delivery(spark: SparkSession, folder: str) -> sources.Delivery:
     """The prior snapshots, from before there were web orders."""
-    return sources.read_delivery(spark, folder, sources.PRIOR).without_web_orders()
+    return sources.read_delivery(spark, folder, PRIOR).without_web_orders()
 
 
 def snapshot_cells(
-    spark: SparkSession, folder: str, snapshot: str = sources.CURRENT
+    spark: SparkSession, folder: str, snapshot: str = CURRENT
 ) -> dict[str, DataFrame]:
     """The three snapshots as landed text, without occurrence numbers, by raw table name."""
     place = (spark, folder, snapshot)

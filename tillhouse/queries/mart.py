@@ -3,8 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.mart import merge_mart
-from tillhouse.plans import landing, masters, reconciliation, star
-from tillhouse.queries.common import current_orders, current_views, published, trial_warehouse
+from tillhouse.plans import reconciliation, star
+from tillhouse.queries.common import (
+    current_orders,
+    current_views,
+    published,
+    staged_customers,
+    staged_products,
+    trial_warehouse,
+)
 from tillhouse.runtime.scratch import materialize
 from tillhouse.sources import delivery as sources
 from tillhouse.warehouse import tables
@@ -13,14 +20,12 @@ from tillhouse.warehouse.merge import add_members
 
 def build_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
     """The customer dimension with its surrogate keys."""
-    landed = landing.land_customers(sources.read_customers(spark, folder))
-    return published(tables.DIM_CUSTOMER, masters.stage_customers(landed))
+    return published(tables.DIM_CUSTOMER, staged_customers(spark, folder))
 
 
 def build_dim_product(spark: SparkSession, folder: str) -> DataFrame:
     """The product dimension with its surrogate keys."""
-    landed = landing.land_products(sources.read_products(spark, folder))
-    return published(tables.DIM_PRODUCT, masters.stage_products(landed))
+    return published(tables.DIM_PRODUCT, staged_products(spark, folder))
 
 
 def build_dim_channel(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,8 +48,7 @@ def build_fact_order_line(spark: SparkSession, folder: str) -> DataFrame:
 def assign_customer_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Each staged customer's key: the one issued earlier, or a new one above all issued keys."""
     issued = sources.read_customer_keys(spark, folder)
-    staged = masters.stage_customers(landing.land_customers(sources.read_customers(spark, folder)))
-    customers = materialize(staged.select("customer_id"))
+    customers = materialize(staged_customers(spark, folder).select("customer_id"))
     with trial_warehouse(spark).publication() as draft:
         draft.replace(tables.CUSTOMER_KEY_MAP, issued)
         highest_issued = draft.highest_key(tables.CUSTOMER_KEY_MAP)

@@ -8,8 +8,8 @@ from tillhouse.functions.money import LINE_TOTAL
 from tillhouse.functions.sql import literal
 from tillhouse.operators import profiling
 from tillhouse.operators.selection import union_all
-from tillhouse.plans import landing, masters
-from tillhouse.queries.common import current_orders, current_views, snapshot_cells
+from tillhouse.plans import landing
+from tillhouse.queries.common import current_orders, current_views, snapshot_cells, staged_customers
 from tillhouse.sources import delivery as sources
 from tillhouse.warehouse import tables
 
@@ -42,8 +42,7 @@ def profile_distinct_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_time_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """The span and day coverage of the staged customer and order times."""
-    landed = landing.land_customers(sources.read_customers(spark, folder))
-    created = profiling.time_range(masters.stage_customers(landed), "customer_created_at")
+    created = profiling.time_range(staged_customers(spark, folder), "customer_created_at")
     ordered = profiling.time_range(current_orders(spark, folder).staged, "order_date")
     return union_all(
         [_of(tables.CLEAN_CUSTOMERS.name, created), _of(tables.CLEAN_ORDERS.name, ordered)]
@@ -67,7 +66,9 @@ def profile_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_histograms(spark: SparkSession, folder: str, bins: int = 50) -> DataFrame:
     """An equal-width histogram of each fact measure."""
-    return profiling.histograms(current_views(spark, folder).fact_lines, MEASURES, bins)
+    binned = profiling.histograms(current_views(spark, folder).fact_lines, MEASURES, bins)
+    edges = ("lower_edge", "upper_edge")
+    return binned.withColumns({edge: binned[edge].cast("decimal(16,4)") for edge in edges})
 
 
 def profile_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,12 +9,14 @@ from tillhouse.jobs.layers import sync_dimensions
 from tillhouse.jobs.mart import merge_mart
 from tillhouse.operators.rules import failure_samples, row_rules
 from tillhouse.operators.selection import union_all
-from tillhouse.plans import landing, masters, suites
+from tillhouse.plans import landing, suites
 from tillhouse.queries.common import (
     RUN_DATE,
     current_orders,
     current_views,
     snapshot_cells,
+    staged_customers,
+    staged_products,
     trial_warehouse,
 )
 from tillhouse.runtime.scratch import materialize
@@ -43,14 +45,8 @@ def quality_raw_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_staging_masters(spark: SparkSession, folder: str) -> DataFrame:
     """Staged customers and products checked for unique, well-formed keys and valid attributes."""
-    customers = landing.land_customers(sources.read_customers(spark, folder))
-    products = landing.land_products(sources.read_products(spark, folder))
-    return _check(
-        {
-            tables.CLEAN_CUSTOMERS.name: masters.stage_customers(customers),
-            tables.CLEAN_PRODUCTS.name: masters.stage_products(products),
-        }
-    )
+    customers, products = staged_customers(spark, folder), staged_products(spark, folder)
+    return _check({tables.CLEAN_CUSTOMERS.name: customers, tables.CLEAN_PRODUCTS.name: products})
 
 
 def quality_staging_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +64,7 @@ def quality_mart_dimensions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_mart_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored fact checked for complete keys, consistent totals and one line per event and day."""
+    """The stored fact checked for complete keys, consistent totals and repeats within a day."""
     warehouse = trial_warehouse(spark)
     merge_mart(sources.read_delivery(spark, folder), warehouse)
     return _check({tables.FACT.name: warehouse.read(tables.FACT)})

@@ -1,5 +1,6 @@
 WITH customers AS (
-    SELECT count(customer_id) OVER (PARTITION BY upper(customer_id)) AS alike, upper(customer_id) AS id
+    SELECT count(customer_id) OVER (PARTITION BY upper(customer_id)) AS alike,
+        upper(customer_id) AS id
     FROM land_raw_customers
 ), products AS (
     SELECT count(sku) OVER (PARTITION BY upper(sku)) AS alike, upper(sku) AS id

@@ -1,6 +1,7 @@
 WITH calendar AS (
-    SELECT unnest(generate_series(min(order_date::DATE), max(order_date::DATE), INTERVAL 1 DAY))::DATE
-        AS full_date
+    SELECT unnest(
+        generate_series(min(order_date::DATE), max(order_date::DATE), INTERVAL 1 DAY)
+    )::DATE AS full_date
     FROM current_fact
 )
 SELECT full_date, count(order_id) AS line_count, $total(total_price) AS total_sales,

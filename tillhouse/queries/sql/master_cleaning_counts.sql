@@ -23,6 +23,7 @@ FROM (
     SELECT entity,
         unnest(['rows_in', 'exact_duplicates_removed', 'duplicate_ids_removed',
             'dropped_missing_required', 'rows_out'] || flags) AS metric,
-        unnest([records, records - variants, variants - ids, ids - kept, kept] || flagged) AS row_count
+        unnest([records, records - variants, variants - ids, ids - kept, kept] || flagged)
+            AS row_count
     FROM staged LEFT JOIN sizes USING (entity)
 )

@@ -1,6 +1,7 @@
 WITH binned AS (
     SELECT column_name, min(value) OVER measure AS low, max(value) OVER measure - low AS span,
-        if(span = 0, 0, least(((value - low) * 100)::BIGINT * 50 // (span * 100)::BIGINT, 49)) AS bin
+        if(span = 0, 0, least(((value - low) * 100)::BIGINT * 50 // (span * 100)::BIGINT, 49))
+            AS bin
     FROM fact_measures
     WHERE value IS NOT NULL
     WINDOW measure AS (PARTITION BY column_name)

@@ -12,7 +12,7 @@ WITH documents AS (
     SELECT request_id, received_at, document,
         upper($tidy(customer_text)) AS customer_id, upper($tidy(sku_text)) AS sku,
         $number(tidy_quantity) AS quantity, $number(tidy_price) AS unit_price,
-        CASE WHEN json_type(document, 'channel') = 'VARCHAR' THEN document ->> 'channel' END AS channel
+        if(json_type(document, 'channel') = 'VARCHAR', document ->> 'channel', NULL) AS channel
     FROM fields
 )
 SELECT *, quantity::DECIMAL(24, 2) * unit_price AS exact_price, CASE

@@ -2,22 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans import landing, masters, order_lines, reconciliation
-from tillhouse.queries.common import current_orders, published
+from tillhouse.plans import masters, order_lines, reconciliation
+from tillhouse.queries.common import current_orders, published, staged_customers, staged_products
 from tillhouse.sources import delivery as sources
 from tillhouse.warehouse import tables
 
 
 def stage_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The staged customers: one best record per id, with flagged defaults."""
-    landed = landing.land_customers(sources.read_customers(spark, folder))
-    return published(tables.CLEAN_CUSTOMERS, masters.stage_customers(landed))
+    return published(tables.CLEAN_CUSTOMERS, staged_customers(spark, folder))
 
 
 def stage_products(spark: SparkSession, folder: str) -> DataFrame:
     """The staged products: one best record per sku, with flagged repairs."""
-    landed = landing.land_products(sources.read_products(spark, folder))
-    return published(tables.CLEAN_PRODUCTS, masters.stage_products(landed))
+    return published(tables.CLEAN_PRODUCTS, staged_products(spark, folder))
 
 
 def stage_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,14 +32,14 @@ def quarantine_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_cleaning_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per order source: lines in, duplicates, drops by reason, lines kept and returns."""
-    landed = current_orders(spark, folder).landed
-    return order_lines.cleaning_counts(order_lines.judged_lines(landed))
+    distinct = order_lines.fold_copies(current_orders(spark, folder).lines)
+    return order_lines.cleaning_counts(order_lines.judged_lines(distinct))
 
 
 def master_cleaning_counts(spark: SparkSession, folder: str) -> DataFrame:
     """What cleaning removed from and repaired in the customers and products."""
-    customers, products = sources.read_customers(spark, folder), sources.read_products(spark, folder)
-    return masters.cleaning_counts(customers, products)
+    customers = sources.read_customers(spark, folder)
+    return masters.cleaning_counts(customers, sources.read_products(spark, folder))
 
 
 def conflicting_order_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,5 +50,6 @@ def conflicting_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_web_and_file(spark: SparkSession, folder: str) -> DataFrame:
     """For each web order, whether the file repeats it, contradicts it or only reuses its id."""
     orders = current_orders(spark, folder)
-    web, file = order_lines.stage_orders(orders.web_lines), order_lines.valid_lines(orders.file_lines)
+    web = order_lines.stage_orders(order_lines.fold_copies(orders.web_lines))
+    file = order_lines.valid_lines(orders.file_lines)
     return reconciliation.web_against_file(web, file, orders.hot)

@@ -39,7 +39,8 @@ def _records(draft: Draft, batch: DataFrame) -> DataFrame:
 
 
 def _land(draft: Draft, batch: DataFrame) -> None:
-    parsed = _records(draft, batch).withColumn("line_text", F.expr("if(malformed, line_text, NULL)"))
+    text_if_malformed = F.expr("if(malformed, line_text, NULL)")
+    parsed = _records(draft, batch).withColumn("line_text", text_if_malformed)
     records = Batch.hold(parsed, months=_MONTHS.values_present)
     run_together(
         draft.spark,

@@ -15,7 +15,6 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
-from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +24,6 @@ from tillhouse.operators import rules
 from tillhouse.operators.key_checks import KeyCheck, broken_keys
 from tillhouse.operators.numbering import INDEX_IN_TASK
 from tillhouse.runtime import files
-from tillhouse.runtime.parallel import run_together
 from tillhouse.warehouse.layout import Table, plain_types
 
 # Each append adds a folder. Beyond this many, the smaller half is rewritten as one.
@@ -186,7 +184,8 @@ class Draft(State):
         ]
         if broken := broken_keys(due, self.read):
             name = next(iter(broken)).table
-            raise ConstraintViolation(name, {str(c): n for c, n in broken.items() if c.table == name})
+            violations = {str(check): n for check, n in broken.items() if check.table == name}
+            raise ConstraintViolation(name, violations)
 
     def _write(
         self, table: Table, rows: DataFrame, tallies: Mapping[str, str]
@@ -226,9 +225,9 @@ class Draft(State):
 
     def _complete(self, table: Table, rows: DataFrame) -> DataFrame:
         """Cast to the declared types, and fill in missing surrogate keys and load times."""
-        first_key = self.highest_key(table) + 1
+        first_key = f"{self.highest_key(table) + 1}L + spark_partition_id()"
         defaults = {
-            table.surrogate: f"{first_key}L + spark_partition_id() + {INDEX_IN_TASK} * {_KEY_STRIDE}",
+            table.surrogate: f"{first_key} + {INDEX_IN_TASK} * {_KEY_STRIDE}",
             table.load_time: f"timestamp_ntz'{self.time.isoformat()}'",
         }
         values = {name: identifier(name) for name in rows.columns}

@@ -32,7 +32,9 @@ _ORDER_TEXT = _typed("string", *ORDER_CELLS)
 _NUMBERED_ORDER_TEXT = {**_ORDER_TEXT, "source_occurrence": "int not null"}
 _RAW_ORDER_KEY = (*BUSINESS_EVENT, "source_occurrence")
 
-RAW_CUSTOMERS = _raw("customers_raw", "line_no", _typed("string", *CUSTOMER_CELLS), ("customer_id",))
+RAW_CUSTOMERS = _raw(
+    "customers_raw", "line_no", _typed("string", *CUSTOMER_CELLS), ("customer_id",)
+)
 RAW_PRODUCTS = _raw("products_raw", "line_no", _typed("string", *PRODUCT_CELLS), ("sku",))
 RAW_ORDERS = _raw("orders_raw", "line_no", _NUMBERED_ORDER_TEXT, _RAW_ORDER_KEY)
 RAW_WEB_ORDERS = _raw("orders_app_raw", "app_order_key", _NUMBERED_ORDER_TEXT, _RAW_ORDER_KEY)
@@ -323,6 +325,10 @@ COLUMN_PROFILE = {
     **_typed("double", "mean", "std_dev", "skewness", "kurtosis"),
     "top_values": "array<struct<value_rank:int,value:string,frequency:bigint>>",
     "alerts": "array<struct<alert:string,metric:double>>",
+    **_typed("int", "min_length", "median_length", "max_length"),
+    "mean_length": "double",
+    "quantiles": "array<struct<percentile:int,value:double>>",
+    "histogram": "array<struct<lower_edge:double,upper_edge:double,frequency:bigint>>",
 }
 PROFILES = Table(
     "reports.profiles",

@@ -30,7 +30,11 @@ _OLD_LOAD_TIME = "created_at"
 
 
 def import_table(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
-    """Store ``rows`` under the name of ``table`` just as they are, whatever their layout."""
+    """Store ``rows`` under the name of ``table`` just as they are, whatever their layout.
+
+    Import dimensions to keep their surrogate keys. The fact need not be imported, since the next
+    load derives it.
+    """
     surrogate = table.surrogate if table.surrogate in rows.columns else None
     with warehouse.publication() as draft:
         draft.replace(Table(table.name, dict(rows.dtypes), surrogate=surrogate), rows)
