@@ -124,6 +124,13 @@ def test_broken_keys_counts_the_offending_rows(spark):
     assert broken_keys([*sound, repeated, orphaned], tables.get) == {repeated: 2, orphaned: 2}
 
 
+def test_null_keys_pass_alone_and_are_alike_in_combination(spark):
+    rows = frame(spark, [("x", None), (None, "x"), *[(None, None)] * 2], "a string, b string")
+    together = KeyCheck("t", ("a", "b"))
+    checks = [KeyCheck("t", ("a",)), KeyCheck("t", ("a",), "t", ("b",)), together]
+    assert broken_keys(checks, lambda _: rows) == {together: 2}
+
+
 def test_rules_treat_nulls_as_declared(spark):
     rows = frame(spark, enumerate([None, None, -1, 5, 5, 7]), "place bigint, v int")
     parents = {"known": frame(spark, [(5,), (5,), (None,)], "id int")}

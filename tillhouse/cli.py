@@ -11,10 +11,11 @@ from tillhouse import queries
 from tillhouse.jobs import full_refresh, intake
 from tillhouse.jobs.cycle import run_cycle
 from tillhouse.jobs.dashboard import refresh_dashboard
-from tillhouse.jobs.load import load
+from tillhouse.jobs.load import TooManyDeletions, load
 from tillhouse.jobs.profile import run_profiles
 from tillhouse.jobs.quality import run_quality
 from tillhouse.plans.dashboard import Filters
+from tillhouse.plans.reconciliation import UnresolvedReferences
 from tillhouse.plans.requests import DEFAULT_RECENT_ORDERS, recent_orders
 from tillhouse.session import build_session
 from tillhouse.sources.delivery import CURRENT, REQUEST_SCHEMA, read_delivery
@@ -22,11 +23,19 @@ from tillhouse.sources.order_files import watch_order_files
 from tillhouse.streaming.order_files import check_order_files, land_order_files
 from tillhouse.streaming.requests import sync_orders
 from tillhouse.warehouse.catalog import register_views
-from tillhouse.warehouse.store import Warehouse
-from tillhouse.warehouse.tables import LAYERS, WEB_STORE
+from tillhouse.warehouse.store import ConcurrentPublication, ConstraintViolation, Warehouse
+from tillhouse.warehouse.tables import LAYERS, PROFILES, QUALITY_RESULTS, WEB_STORE
 
 Arguments = argparse.Namespace
-SHOWN_ROWS = 100
+SHOWN_ROWS = 200
+SHOWN_FAILURES = 5
+REFUSALS = (
+    ConcurrentPublication,
+    ConstraintViolation,
+    FileNotFoundError,
+    TooManyDeletions,
+    UnresolvedReferences,
+)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -34,7 +43,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO if arguments.verbose else logging.WARNING)
-    arguments.run(build_session(), arguments)
+    try:
+        arguments.run(build_session(), arguments)
+    except REFUSALS as refusal:
+        raise SystemExit(f"Refused: {refusal}") from refusal
 
 
 def _load(spark: SparkSession, arguments: Arguments) -> None:
@@ -68,12 +80,31 @@ def _cycle(spark: SparkSession, arguments: Arguments) -> None:
 
 def _quality(spark: SparkSession, arguments: Arguments) -> None:
     """Check the stored tables against the quality rules."""
-    _show(run_quality(_existing(spark, arguments), arguments.layers, arguments.run_date))
+    warehouse = _existing(spark, arguments)
+    run_quality(warehouse, arguments.layers, arguments.run_date)
+    results = warehouse.read(QUALITY_RESULTS).where("NOT advisory").selectExpr(
+        "table_name",
+        "rule",
+        "if(success, 'pass', 'FAIL') AS result",
+        "unexpected_count",
+        "round(unexpected_percent, 2) AS percent",
+        f"slice(failing_values.value, 1, {SHOWN_FAILURES}) AS first_failures",
+    )
+    _show(results.orderBy("table_name", "rule"))
 
 
 def _profile(spark: SparkSession, arguments: Arguments) -> None:
     """Profile the stored tables."""
-    _show(run_profiles(_existing(spark, arguments), arguments.layers, detailed=arguments.detailed))
+    warehouse = _existing(spark, arguments)
+    overview = run_profiles(warehouse, arguments.layers, detailed=arguments.detailed)
+    _show(overview.orderBy("table_name"))
+    columns = warehouse.read(PROFILES).selectExpr("table_name", "inline(columns)").selectExpr(
+        *("table_name", "column_name", "data_type", "missing_count", "min_value", "max_value"),
+        "round(mean, 2) AS mean",
+        "top_values.value AS top_values",
+        "alerts.alert AS alerts",
+    )
+    _show(columns.orderBy("table_name", "column_name"))
 
 
 def _dashboard(spark: SparkSession, arguments: Arguments) -> None:

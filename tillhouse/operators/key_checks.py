@@ -12,7 +12,10 @@ from tillhouse.operators.selection import union_all
 
 @dataclass(frozen=True)
 class KeyCheck:
-    """The non-null ``columns`` of a table are unique or, given a ``parent``, occur in that one."""
+    """The ``columns`` of a table are unique or, given a ``parent``, occur in that one.
+
+    A key of one column passes where it is null. In a key of several, nulls are alike.
+    """
 
     table: str
     columns: tuple[str, ...]
@@ -56,11 +59,18 @@ def _key_entries(rows: DataFrame, roles: Sequence[tuple[int, Sequence[str], int]
     """One entry per row and check; ``checked`` is 0 where the row only serves as a parent."""
     types = dict(rows.dtypes)
 
-    def halves(columns: Sequence[str]) -> str:
-        key = ", ".join(columns)
+    def entry(check_no: int, columns: Sequence[str], checked: int) -> str:
+        if len(columns) == 1:
+            key = columns[0]
+            number = f"if({key} IS NULL, NULL, {check_no})"
+        else:
+            # Hashing passes over nulls, so it is told where they are.
+            key = ", ".join(f"{column}, {column} IS NULL" for column in columns)
+            number = str(check_no)
         if types.get(key) in ("int", "bigint"):
-            return f"0L, bigint({key})"
-        return f"xxhash64(1, {key}), xxhash64(2, {key})"
+            return f"{number}, 0L, bigint({key}), {checked}"
+        return f"{number}, xxhash64(1, {key}), xxhash64(2, {key}), {checked}"
 
-    entries = ", ".join(f"{index}, {halves(key)}, {checked}" for index, key, checked in roles)
-    return rows.selectExpr(f"stack({len(roles)}, {entries}) AS (check_no, high, low, checked)")
+    entries = ", ".join(entry(*role) for role in roles)
+    stacked = rows.selectExpr(f"stack({len(roles)}, {entries}) AS (check_no, high, low, checked)")
+    return stacked.where("check_no IS NOT NULL")

@@ -1,6 +1,6 @@
 """What a load did to history: the months it restated and the members it retired."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_label
@@ -10,7 +10,7 @@ from tillhouse.functions.money import GRAND_TOTAL, total
 def monthly_deltas(fact_diff: DataFrame) -> DataFrame:
     """Per month and channel with a changed line: the changes, and what they add to its totals."""
 
-    def delta(name: str, amount: str):
+    def delta(name: str, amount: str) -> Column:
         return (total(amount.format("after")) - total(amount.format("before"))).alias(name)
 
     return (
