@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
         "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
             # Small tables spend their time on compiling code and creating files; do less of both.
             "spark.sql.artifact.isolation.enabled": "false",

@@ -18,6 +18,7 @@ from tillhouse.plans import dashboard, sales
 from tillhouse.plans.views import Views
 from tillhouse.queries import catalogue
 from tillhouse.session import overridden
+from tillhouse.warehouse.layout import Partition, Table
 
 # Methods of more bytes than this are never compiled to machine code.
 JIT_METHOD_LIMIT = 8000
@@ -71,6 +72,19 @@ def test_lookup_spreads_a_hot_key(spark, third_on_one_key):
     assert largest_task_share(lookup(third_on_one_key, table, ["key"], hot, ["id"])) < 0.2
 
 
+def test_a_dominant_month_is_written_by_several_tasks(spark, warehouse):
+    columns = {"id": "bigint", "month": "int"}
+    table = Table("mart.lines", columns, partition=Partition("month", "if(id % 3 = 0, 0, id % 20)"))
+    large_for_a_task = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128k",
+    }
+    with overridden(spark, large_for_a_task), warehouse.publication() as draft:
+        draft.replace(table, spark.range(300_000, numPartitions=8))
+    rows_per_file = shop.bag(draft.read(table).groupBy(F.input_file_name()).count(), "count")
+    assert max(rows_per_file)[0] < 0.2 * 300_000
+
+
 def test_a_diff_with_repeated_keys_shuffles_once(spark, explain):
     before, after = (spark.range(n).selectExpr("id div 2 AS key", "id") for n in (10, 12))
     assert explain(diff(before, after, ["key"], [], order="id")).count("Exchange") == 1
@@ -90,8 +104,9 @@ def test_cells_are_tidied_once_per_source(views, explain):
 
 
 def test_the_cube_expands_orders_without_shuffling_them(views, explain):
-    above_expansion = explain(sales.cube(views.fact_lines)).split("Generate explode")[0]
-    assert re.findall(r"Exchange hashpartitioning\((\w+)", above_expansion) == ["month"]
+    shuffle_keys = re.findall(r"hashpartitioning\((.*?)\)", explain(sales.cube(views.fact_lines)))
+    [by_order] = (keys for keys in shuffle_keys if "order_id" in keys)
+    assert re.fullmatch(r"order_id#\d+, \d+", by_order)
 
 
 def test_a_question_about_one_column_reads_one_column(spark, data_dir, explain):

@@ -11,9 +11,9 @@ from tillhouse.operators.joins import Batch
 from tillhouse.operators.skew import HotKeys
 from tillhouse.plans import landing, masters, order_lines, star
 from tillhouse.runtime.parallel import run_together
+from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.delivery import Delivery
 from tillhouse.warehouse import tables
-from tillhouse.warehouse.layout import Table
 from tillhouse.warehouse.merge import Changes, sync
 from tillhouse.warehouse.store import Draft, State
 
@@ -58,7 +58,7 @@ def sync_mart(
 ) -> dict[str, Changes]:
     """Merge the dimensions and then the fact, which resolves only against members that stay."""
     changes = sync_dimensions(draft, customers, products, lines)
-    # Choosing per event comes last, so that the merge finds the lines partitioned by its key.
+    # Choosing per event comes last, where it shares a shuffle with the joins or with the merge.
     wanted = star.one_per_event(keyed_lines(draft, lines, products, hot))
     return changes | {tables.FACT.name: sync(draft, tables.FACT, wanted, hot=hot)}
 
@@ -84,13 +84,13 @@ def keyed_lines(
     dimensions are first cut down to the members that it can name.
     """
 
-    def members(table: Table | DataFrame, key: str, value: str) -> DataFrame:
-        rows = (state.read(table) if isinstance(table, Table) else table).select(key, value)
-        return batch.near(rows, [key]) if batch else rows
+    def members(rows: DataFrame, key: str, value: str) -> DataFrame:
+        return batch.near(rows.select(key, value), [key]) if batch else rows.select(key, value)
 
-    customers = members(tables.DIM_CUSTOMER, "customer_id", "customer_key")
-    costs = members(products, "sku", "unit_cost")
-    priced_products = members(tables.DIM_PRODUCT, "sku", "product_key").join(costs, "sku")
+    customers = members(state.read(tables.DIM_CUSTOMER), "customer_id", "customer_key")
+    product_keys = members(state.read(tables.DIM_PRODUCT), "sku", "product_key")
+    # Written first, because Spark takes any join for large and would shuffle the lines for it.
+    priced_products = materialize(product_keys.join(members(products, "sku", "unit_cost"), "sku"))
     channels = (
         state.read(tables.DIM_CHANNEL)
         .where(f"channel_code IN ({literals(CHANNELS)})")

@@ -33,15 +33,16 @@ def diff(
         order: Without it, keys must be unique and not null. With it, they may repeat or be null,
             and rows with equal keys pair off by this column: first with first, second with second.
         ignore_spelling: For raw text. Keys and values are equal if they name the same number or
-            time. The key columns then hold the standard spelling, and the structs every column.
+            time. The result shows a key as its newer side spells it.
         hot: Hot values of the first key, where known; see ``running_totals``.
     """
     respelled = {name for name, kind in after.dtypes if ignore_spelling and kind == "string"}
-    carried = [name for name in after.columns if ignore_spelling or name not in keys]
-    key_values = [standard_spelling(key).alias(key) if key in respelled else key for key in keys]
-    old = before.select(*key_values, F.struct(*carried).alias("before"))
-    new = after.select(*key_values, F.struct(*carried).alias("after"))
+    loose_keys = [key for key in keys if key in respelled]
+    old, new = _side(before, "before", keys, loose_keys), _side(after, "after", keys, loose_keys)
     pairs = _pair_off(old, new, keys, order, hot) if order else old.join(new, list(keys), "full")
+    if loose_keys:
+        spelled = {key: f"coalesce({_newest(f'_spelled_{key}')}, {key})" for key in loose_keys}
+        pairs = pairs.withColumns({key: F.expr(sql) for key, sql in spelled.items()})
 
     loose = [name for name in compared if name in respelled]
     exact = [name for name in compared if name not in respelled]
@@ -57,7 +58,7 @@ def diff(
 
 def latest(columns: Sequence[str]) -> list[str]:
     """Select expressions for a diff: each column's new value, or for a delete its last one."""
-    return [f"if(after IS NULL, before.{name}, after.{name}) AS {name}" for name in columns]
+    return [f"{_newest(name)} AS {name}" for name in columns]
 
 
 def both_sides(column: str, name: str | None = None) -> list[str]:
@@ -74,6 +75,24 @@ def changed_columns(compared: Sequence[str]) -> str:
     return f"array_compact(array({names})) AS changed_columns"
 
 
+def _newest(column: str) -> str:
+    return f"if(after IS NULL, before.{column}, after.{column})"
+
+
+def _side(rows: DataFrame, name: str, keys: Sequence[str], loose_keys: Sequence[str]) -> DataFrame:
+    """The keys in standard spelling, and a struct of the rest.
+
+    A key's own spelling is carried through the shuffle only where it is not the standard one.
+    """
+    if loose_keys:
+        originals = {f"_spelled_{key}": F.col(key) for key in loose_keys}
+        standard = {key: standard_spelling(key) for key in loose_keys}
+        unusual = {f"_spelled_{key}": F.nullif(f"_spelled_{key}", key) for key in loose_keys}
+        rows = rows.withColumns(originals | standard).withColumns(unusual)
+    rest = [column for column in rows.columns if column not in keys]
+    return rows.selectExpr(*keys, f"struct({', '.join(rest)}) AS {name}")
+
+
 def _pair_off(
     old: DataFrame, new: DataFrame, keys: Sequence[str], order: str, hot: HotKeys | None
 ) -> DataFrame:

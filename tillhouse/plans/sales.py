@@ -96,34 +96,31 @@ def cube(lines: DataFrame) -> DataFrame:
 
     ``lines`` need their ``category`` and ``country``. A null attribute means all values.
 
-    ``CUBE`` with a distinct count would shuffle every order sixteen times. Here an order is first
-    reduced to one row per cell that it touches, and these few rows are brought together, so that
-    the sixteenfold expansion and its deduplication stay inside one task.
+    ``CUBE`` with a distinct count would shuffle every order sixteen times. Here the lines are
+    reduced to one row per order and cell. The sums roll up from the finest cells. To count orders,
+    the few rows of each are brought together, so that their sixteenfold expansion and its
+    deduplication stay inside one task.
     """
-    sums = [F.sum(name).alias(name) for name in ("line_count", "total_sales", "total_margin")]
-    order_cells = (
+    sums = [
+        F.expr("sum(line_count) AS line_count"),
+        *(total(name).alias(name) for name in ("total_sales", "total_margin")),
+    ]
+    order_cells = materialize(
         lines.withColumn("month", month_label("order_date"))
         .groupBy("order_id", *CUBE_ATTRIBUTES)
         .agg(F.expr("count(*) AS line_count"), total_sales(), total_margin())
     )
-    subsets = F.expr(f"explode(sequence(0, {2 ** len(CUBE_ATTRIBUTES) - 1}))")
-    masked = {
-        name: F.expr(f"if(getbit(subset, {bit}) = 1, {name}, NULL)")
-        for bit, name in enumerate(CUBE_ATTRIBUTES)
-    }
+    amounts = _in_every_subset(order_cells.groupBy(*CUBE_ATTRIBUTES).agg(*sums))
+    orders = (
+        _in_every_subset(order_cells.select("order_id", *CUBE_ATTRIBUTES).repartition("order_id"))
+        .distinct()
+        .groupBy(*CUBE_ATTRIBUTES)
+        .agg(F.expr("count(order_id) AS order_count"))
+    )
     return (
-        order_cells.repartition("order_id")
-        .withColumn("subset", subsets)
-        .withColumns(masked)
-        .groupBy("order_id", *CUBE_ATTRIBUTES)
-        .agg(*sums)
+        amounts.unionByName(orders, allowMissingColumns=True)
         .groupBy(*CUBE_ATTRIBUTES)
-        .agg(
-            F.expr("sum(line_count) AS line_count"),
-            total("total_sales").alias("total_sales"),
-            total("total_margin").alias("total_margin"),
-            F.expr("count(order_id) AS order_count"),
-        )
+        .agg(*sums, F.expr("sum(order_count) AS order_count"))
     )
 
 
@@ -187,6 +184,16 @@ def sliding_ranges(lines: DataFrame, days: int = 30) -> DataFrame:
     )
 
 
+def _in_every_subset(cells: DataFrame) -> DataFrame:
+    """Each row once per subset of the cube attributes, with those outside the subset null."""
+    subsets = F.expr(f"explode(sequence(0, {2 ** len(CUBE_ATTRIBUTES) - 1}))")
+    masked = {
+        name: F.expr(f"if(getbit(subset, {bit}) = 1, {name}, NULL)")
+        for bit, name in enumerate(CUBE_ATTRIBUTES)
+    }
+    return cells.withColumn("subset", subsets).withColumns(masked).drop("subset")
+
+
 def _order_count() -> Column:
     return F.expr("count(DISTINCT order_id) AS order_count")
 

@@ -19,6 +19,7 @@ def upsert_customers(customer_rows: DataFrame, warehouse: Warehouse) -> Streamin
 
     The stream's state remembers the best record of every id, also a nameless one. Such a winner
     removes the member, together with its fact lines, and keeps weaker records from restoring it.
+    Only streamed records compete: the first one of a customer replaces a member loaded earlier.
     """
     records = customer_records(land_customers(customer_rows)).where("customer_id IS NOT NULL")
     best = F.max_by(F.struct(*DIM_CUSTOMER.compared), "merit").alias("best")

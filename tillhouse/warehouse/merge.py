@@ -133,9 +133,7 @@ def _merged(
     pairs = compare(table, stored.select(wanted.columns), wanted, hot, _tie_break(draft, table))
     if delete_missing:
         pairs = pairs.where("after IS NOT NULL")
-    carried = pairs.schema["after"].dataType.names
-    values = [name for name in table.key if name not in carried]
-    values += latest([name for name in carried if name not in table.issued])
+    values = [*table.key, *latest([name for name in table.supplied if name not in table.key])]
     if table.surrogate:
         values.append(f"before.{table.surrogate}")
     if time := table.load_time:

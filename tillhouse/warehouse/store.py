@@ -28,7 +28,7 @@ from tillhouse.warehouse.layout import Table, plain_types
 
 # Each append adds a folder. Beyond this many, the smaller half is rewritten as one.
 MAX_FOLDERS_PER_TABLE = 24
-# New rows take every so-many-th key, starting from their task's number; more than any stage has.
+# Task t numbers its new rows t, t + stride, t + 2 * stride, ... No stage has this many tasks.
 _KEY_STRIDE = 2**22
 _VERSION = "table_version"
 
@@ -197,6 +197,7 @@ class Draft(State):
         """
         if table.partition:
             rows = rows.withColumn(table.partition.column, F.expr(table.partition.expression))
+            # Gathers each folder's rows into few files, and splits a folder too large for a task.
             rows = rows.hint("rebalance", table.partition.column)
         checks = rules.row_rules(table.constraints)
         failures = ", ".join(f"count(if({check.fails}, 1, NULL))" for check in checks)
