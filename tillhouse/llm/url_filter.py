@@ -70,7 +70,8 @@ def judge_urls(
 
     keys, passed, best = (spare_name(pages, stem) for stem in ("keys", "passed", "best"))
     url = or_empty("url")
-    probed = pages.withColumn(keys, _keys_of(url, entries)).withColumn(
+    # A generator of one row makes the keys a column that Spark computes once and does not inline.
+    probed = pages.withColumn(keys, F.explode(F.array(_keys_of(url, entries)))).withColumn(
         passed, known.may_hold(F.transform(keys, lambda key: F.xxhash64(key)))
     )
     possible = F.filter(keys, lambda _, index: F.col(passed)[index])
@@ -84,7 +85,7 @@ def judge_urls(
     )
 
     suspected = F.array_contains(passed, True)
-    whole_row = F.struct(*map(identifier, pages.columns)).cast("string")
+    whole_row = F.array(*(F.col(identifier(name)).cast("string") for name in pages.columns))
     judged = attach(probed.where(suspected).drop(keys, passed), url, winners, best, whole_row)
     cleared = probed.where(~suspected).drop(keys, passed)
     return (
