@@ -8,6 +8,7 @@
    go with it, including words that no voter knows.
 """
 
+import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -30,10 +31,10 @@ from tillhouse.runtime.scratch import materialize
 # There are at most 2 ** MAX_VOTERS combinations of votes, however large the corpus is.
 MAX_VOTERS = 20
 MAX_TERMS = 500
-STEM_LENGTHS = (4, 5)
+STEM_LENGTHS = range(4, 9)
 
-_MIN_LEXICON_PRECISION = 0.95
-_MIN_FEATURE_PRECISION = 0.8
+_MIN_TERM_PRECISION = 0.7
+_MIN_TERM_DOCS = 3
 # One document that repeats a word is little evidence; this many of its hits count.
 _COUNTED_HITS_PER_DOC = 3
 # A term joins the lexicon if chance would put its hits in toxic documents less often than this.
@@ -108,7 +109,7 @@ def train_toxicity_model(
     believed = materialize(ballots.select("doc_id", belief))
     sided = believed.withColumn("label", (F.col("belief") >= 0.5).cast("int"))
     examples = _examples(texts, sided, docs_per_label)
-    terms = _telling_terms(examples, _MIN_FEATURE_PRECISION)
+    terms = _telling_terms(examples)
     features = (*voters, *(Voter(term, (term,)) for term in terms))
     return ToxicityModel(features, *_fit_classifier(examples, features, len(voters)), label_model)
 
@@ -140,37 +141,50 @@ def _examples(texts: DataFrame, labelled: DataFrame, per_label: int) -> DataFram
     )
 
 
-def _telling_terms(examples: DataFrame, min_precision: float) -> list[str]:
-    """Words and stems that are mostly in toxic examples, the most widespread first."""
+def _telling_terms(examples: DataFrame) -> list[str]:
+    """Words and stems that stand mostly in toxic documents, those that tell most first."""
     counts = (
-        examples.select("text", "label")
-        .mapInArrow(_term_counts, "term string, toxic long, clean long")
+        examples.select("text", "label", "weight")
+        .mapInArrow(_term_counts, "term string, label int, weight double, n_docs long")
         .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where(f"toxic >= 2 AND toxic >= {min_precision} * (toxic + clean)")
+        .agg(
+            F.expr("sum(label * n_docs) AS n_toxic"),
+            F.expr("sum(label * n_docs) * max(label * weight) AS toxic"),
+            F.expr("sum((1 - label) * n_docs) * max((1 - label) * weight) AS clean"),
+        )
+        .where(f"n_toxic >= {_MIN_TERM_DOCS} AND toxic >= {_MIN_TERM_PRECISION} * (toxic + clean)")
     )
-    # Of terms that do equally well, a whole word comes before a stem and a long one before a short.
-    order = F.desc("toxic"), "clean", F.col("term").endswith("*"), -F.length("term"), "term"
-    return [row.term for row in counts.orderBy(*order).take(MAX_TERMS)]
+    best = counts.orderBy(F.expr("clean - toxic"), -F.length("term"), "term")
+    return [row.term for row in best.take(MAX_TERMS)]
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean texts each word and stem stands."""
-    schema = pa.schema({"term": pa.string(), "toxic": pa.int64(), "clean": pa.int64()})
+    """In how many texts of each label every word and every stem stands."""
     for batch in batches:
         for part in chunks(pc.binary_length(batch["text"]), 4 * CHUNK_BYTES):
-            clean, toxic = Counter(), Counter()
-            for row in batch[part].to_pylist():
-                words = set(plain_text(row["text"]).decode().split())
-                stems = {f"{word[:n]}*" for n in STEM_LENGTHS for word in words if len(word) >= n}
-                (toxic if row["label"] else clean).update(words | stems)
-            terms = list(toxic.keys() | clean.keys())
-            yield pa.record_batch([terms, *([n[t] for t in terms] for n in (toxic, clean))], schema)
+            rows = batch[part]
+            distinct = [list(set(plain_text(text).split())) for text in rows["text"].to_pylist()]
+            lists = pa.array(distinct, pa.list_(pa.string()))
+            words = pa.table({"term": lists.flatten(), "row": pc.list_parent_indices(lists)})
+            terms = pa.concat_tables([words, *(_stems(words, length) for length in STEM_LENGTHS)])
+            holders = pa.table(rows.drop_columns("text")).take(terms["row"])
+            grouped = holders.add_column(0, "term", terms["term"]).group_by(
+                ["term", "label", "weight"], use_threads=False
+            )
+            counts = grouped.aggregate([([], "count_all")])
+            yield from counts.rename_columns({"count_all": "n_docs"}).to_batches()
+
+
+def _stems(words: pa.Table, length: int) -> pa.Table:
+    longer = words.filter(pc.greater(pc.utf8_length(words["term"]), length))
+    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(longer["term"], 0, length), "+", "")
+    stemmed = longer.set_column(0, "term", stems)
+    return stemmed.group_by(["term", "row"], use_threads=False).aggregate([])
 
 
 def _mine_lexicon(examples: DataFrame) -> tuple[str, ...]:
     """The telling terms that each explain toxic examples which no earlier one does."""
-    candidates = _telling_terms(examples, _MIN_LEXICON_PRECISION)
+    candidates = _telling_terms(examples)
 
     def hits(texts: pa.Array) -> pa.Array:
         counted = [list(counts.items()) for counts in count_terms(candidates, texts)]
@@ -181,22 +195,25 @@ def _mine_lexicon(examples: DataFrame) -> tuple[str, ...]:
     clean_size = sum(row.size for row in rows if not row.label)
     unexplained = {index: row.size for index, row in enumerate(rows) if row.label}
     holders = defaultdict(dict)
-    for index in unexplained:
-        for term, count in rows[index].hits.items():
+    for index, row in enumerate(rows):
+        for term, count in row.hits.items():
             holders[term][index] = min(count, _COUNTED_HITS_PER_DOC)
 
+    def beyond_chance(term: str, share: float) -> bool:
+        """Whether its hits keep too closely to the unexplained ``share`` of the text for luck."""
+        new = [count for index, count in holders[term].items() if index in unexplained]
+        astray = sum(count for index, count in holders[term].items() if not rows[index].label)
+        log_chance = math.log(math.comb(sum(new) + astray, astray)) + sum(new) * math.log(share)
+        return len(new) >= _MIN_TERM_DOCS and log_chance < math.log(_LEXICON_CHANCE)
+
     lexicon: list[str] = []
-    while unexplained:
-        # The chance that one hit of a term that has nothing to do with toxicity falls among them.
-        chance = (size := sum(unexplained.values())) / max(size + clean_size, 1)
-        for term in candidates:
-            new = [count for index, count in holders[term].items() if index in unexplained]
-            if len(new) >= 2 and chance ** sum(new) < _LEXICON_CHANCE:
-                break
-        else:
+    while size := sum(unexplained.values()):
+        explaining = (term for term in candidates if beyond_chance(term, size / (size + clean_size)))
+        if (term := next(explaining, None)) is None:
             break
         lexicon.append(term)
-        unexplained = {at: size for at, size in unexplained.items() if at not in holders[term]}
+        for index in holders[term]:
+            unexplained.pop(index, None)
     return tuple(lexicon)
 
 

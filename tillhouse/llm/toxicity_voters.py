@@ -16,7 +16,8 @@ from tillhouse.llm.words import plain_text
 class Voter:
     """Fires on a text with ``min_hits`` of its ``terms``, or with a match of its RE2 ``pattern``.
 
-    A term is a case-folded word or phrase. With a final ``*`` it is a stem and takes any ending.
+    A term is a case-folded word or phrase. With a final ``*`` it may have any ending, and with a
+    final ``+`` it must have one.
     """
 
     name: str
@@ -95,11 +96,14 @@ def count_terms(terms: Sequence[str], texts: pa.Array) -> Iterator[Counter[str]]
     """For each text, how often it has each of ``terms``, in one pass for all of them."""
     automaton = ahocorasick.Automaton()
     for term in terms:
-        automaton.add_word(f" {term[:-1]}" if term.endswith("*") else f" {term} ", term)
+        needle = f" {term[:-1]}" if term[-1] in "*+" else f" {term} "
+        automaton.add_word(needle, {*automaton.get(needle, ()), term})
     automaton.make_automaton()
     for text in texts.to_pylist():
-        matches = automaton.iter(f" {plain_text(text).decode()} ") if terms else ()
-        yield Counter(term for _, term in matches)
+        words = f" {plain_text(text).decode()} "
+        matches = automaton.iter(words) if terms else ()
+        found = ((term, end) for end, alike in matches for term in alike)
+        yield Counter(term for term, end in found if term[-1] != "+" or words[end + 1] != " ")
 
 
 def cast_votes(voters: Sequence[Voter], texts: pa.Array) -> np.ndarray:
