@@ -36,6 +36,7 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
     **dict.fromkeys(HEADINGS, HEADINGS),
 }
+_MARKUP_START = re.compile("<[A-Za-z/!?]")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -76,7 +77,9 @@ class Outline(HTMLParser):
         self._n_open: Counter[str] = Counter()
         # Marked sections such as "<![if IE]>" are comments in HTML; the parser rejects odd ones.
         self.feed(html.replace("<![", "<! ["))
-        self.close()
+        # What the parser still holds back is text, or a tag or comment that the page cut off.
+        if not _MARKUP_START.match(self.rawdata):
+            self.close()
         while len(self._open) > 1:
             self._close_innermost()
         self.root.end = len(self.pieces)

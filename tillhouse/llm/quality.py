@@ -26,7 +26,7 @@ PRIOR_WEIGHTS = {
     "constant": -1.0,
     "log_words": 1.0,
     "log_word_length": 0.0,
-    "symbol_share": -25.0,
+    "symbol_share": -40.0,
     "capital_share": -6.0,
     "digit_share": -4.0,
     "mark_share": -3.0,

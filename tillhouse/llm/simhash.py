@@ -79,11 +79,12 @@ def link_fingerprints(
     """
     if max_distance < 0 or max_bucket < 2**max_distance:
         raise ValueError("max_distance must be 0 or more, and max_bucket 2 ** max_distance or more")
-    spark = fingerprints.sparkSession
-    ship_library(spark)
-    of_all_bits = spark.range(1).select(_blocks(F.lit(-1).cast("long"), max_distance + 1))
+    ship_library(fingerprints.sparkSession)
+    n_blocks = max_distance + 1
+    in_block = np.arange(64) % n_blocks == np.arange(n_blocks)[:, None]
+    first_blocks = F.lit(np.packbits(in_block).view(np.int64).tolist()).cast("array<long>")
     crowded = materialize(fingerprints.select("fingerprint").distinct()).withColumns(
-        {"bucket": F.lit(0).cast("long"), "blocks": of_all_bits.scalar()}
+        {"bucket": F.lit(0).cast("long"), "blocks": first_blocks}
     )
     buckets = []
     while True:
@@ -96,7 +97,7 @@ def link_fingerprints(
             members.groupBy("bucket")
             .agg(F.count("*").alias("size"), differing.alias("differing"))
             .where(F.col("size") > max_bucket)
-            .select("bucket", _blocks(F.col("differing"), max_distance + 1).alias("blocks"))
+            .select("bucket", _blocks(F.col("differing"), n_blocks).alias("blocks"))
         )
         if not oversized.count:
             buckets.append(members)
