@@ -4,7 +4,7 @@ import csv
 import json
 import re
 from datetime import datetime
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Context, Decimal
 
 import pytest
 from hypothesis import given, settings
@@ -159,3 +159,12 @@ def test_only_one_whole_json_object_is_read(spark, bodies):
     bodies += ["{'a':1}", '{"a":"x\n}', '{"a":01}', '{"a":1,}', '{},{"seal":1}]', "null", "\n{}\n"]
     read = apply(spark, lambda name: formats.json_object(name, "a string").isNotNull(), bodies)
     assert read == [is_object(body) for body in bodies]
+
+
+def test_decimals_of_any_length_are_respelled_by_the_same_rule(spark):
+    endings = ("", ".0", ".50", ".0000004", ".0000005", ".9999995", ".1299999", ".9999994999")
+    wholes = [digits * n for digits in ("9", "10") for n in (1, 16, 32, 33, 60)]
+    texts = [sign + whole + end for sign in ("", "-", "+00") for whole in wholes for end in endings]
+    exact = Context(prec=200, rounding=ROUND_HALF_UP)
+    rounded = (exact.quantize(Decimal(text), Decimal("1e-6")) for text in texts)
+    assert apply(spark, parsing.standard_spelling, texts) == [f"{exact.normalize(n):f}" for n in rounded]

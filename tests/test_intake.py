@@ -35,6 +35,14 @@ def test_each_request_gets_the_first_outcome_that_applies(spark):
         body(customer_id=" c0001\t", quantity=" 1E1 ", note={"x": [1]}): "accepted",
         ending_in('"unit_price": 0.004999999999999999999'): "accepted",
         ending_in('"quantity": 0.004999999999999999999'): "invalid_quantity",
+        ending_in('"quantity": 4.999999999999999999e-3'): "invalid_quantity",
+        ending_in('"quantity": {"a": 1, "a": 2}, "quantity": 10'): "accepted",
+        ending_in(f'"quantity": 1e1, "note": {"7" * 1100}'): "accepted",
+        ending_in(f'"quantity": 10, "note": {"[" * 1100}{"]" * 1100}'): "accepted",
+        ending_in(r'"quantity": 10, "note": "a \"1, \\", "more": ["2", -3.5E+2]'): "accepted",
+        ending_in('"note": 01'): "malformed",
+        ending_in("1: 2"): "malformed",
+        body(channel=["retail"]): "invalid_channel",
         ending_in('"quantity": null'): "invalid_quantity",
         ending_in('"quantity": NaN'): "malformed",
         body() + " x": "malformed",

@@ -10,6 +10,7 @@ from tillhouse.model import CUSTOMER_CELLS, ORDER_CELLS
 from tillhouse.plans.landing import land_web_orders
 from tillhouse.session import overridden
 from tillhouse.sources import delivery as sources
+from tillhouse.sources.csv_files import MalformedSnapshot
 
 NAMES = [
     *("Lee, Ann", 'The "Best"', "two\nlines", "a\rb", "c\r\nd"),
@@ -45,6 +46,31 @@ def test_a_plain_csv_file_is_split_and_numbered_in_file_order(spark, tmp_path):
         assert len(bag(prior, "spark_partition_id()")) > 5
 
 
+def test_a_file_with_line_breaks_in_its_cells_is_read_in_many_splits(spark, tmp_path):
+    names = [*NAMES, "\n", '"\n"', 'a\n\n,"b",\nc', "tall\n" * 400]
+    rows = [(f"C{n}", names[n % 14], None, names[n % 11], "x") for n in range(150)]
+    write_csv(tmp_path / "customers.csv", CUSTOMER_CELLS, rows)
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        assert spark.read.text(str(tmp_path / "customers.csv")).rdd.getNumPartitions() > 10
+        read = sources.read_customers(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, read)) == [(n, *row) for n, row in enumerate(rows, 1)]
+
+
+@pytest.mark.parametrize(
+    "faults",
+    [{3: 'S,"open,1,True'}, {3: 'S,"open,1,True', 40: 'S,"again,1,True'}, {3: "S,Pots,1,200,True"}],
+    ids=["open quote", "two open quotes", "extra field"],
+)
+def test_a_broken_snapshot_is_refused_with_the_place_of_the_fault(spark, tmp_path, faults):
+    lines = {1: "sku,category,cost,active", **faults}
+    text = "\n".join(lines.get(n, f'SKU{n},5" pots,1,True') for n in range(1, 100))
+    (tmp_path / "products.csv").write_text(text)
+    with pytest.raises(MalformedSnapshot) as refusal:
+        sources.read_products(spark, str(tmp_path))
+    [(file, line, shown)] = refusal.value.records
+    assert file.endswith("products.csv") and line == 3 and shown.startswith(faults[3])
+
+
 def test_absent_snapshots_and_columns_are_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="products.csv"):
         sources.read_products(spark, str(tmp_path))

@@ -13,12 +13,22 @@ from tillhouse.functions.sql import literal
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _CSV_LINE = literal(rf"^{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z")
 _CSV_FIELD_AND_COMMA = literal(f"({_CSV_FIELD}),")
-_CSV_OPEN_FIELD = literal(r'(?:^|,)"(?:[^"]++|"")*+\z')
+_CSV_OPEN_LINE = literal(rf'^(?:{_CSV_FIELD},)*+"(?:[^"]++|"")*+\z')
+_CSV_CLOSING_LINE = literal(rf'^(?:[^"]++|"")*+"(?:,{_CSV_FIELD})*+\r?\z')
+_CSV_QUOTED_FIELD = literal(r'(?:^|,)"(?:[^"]++|"")*+"')
+
+_JSON_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# Each match skips, from the end of the last one, to the next string value or number.
+_NEXT_STRING_VALUE = rf'\G((?:[^"]++|"{_JSON_STRING_REST}(?=\s*+:))*+)"({_JSON_STRING_REST})'
+_NEXT_NUMBER = rf'\G((?:"{_JSON_STRING_REST}|[^"\d-]++)*+)({_JSON_NUMBER})(?=\s*+[,\]}}])'
+_STRING_MARK = "'"
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_unparsed",
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
 }
 
 
@@ -41,11 +51,39 @@ def csv_fields(line: str) -> Column:
 
 
 def ends_inside_quotes(line: str) -> Column:
-    """True for every CSV line whose last field is quoted and goes on in the next line.
+    """True if a record that begins with this CSV line goes on in the next one."""
+    return F.expr(f"""contains({line}, '"') AND {line} RLIKE {_CSV_OPEN_LINE}""")
+
+
+def toggles_quoting(line: str) -> Column:
+    """True for a CSV line that can be the first or the last of a record of several."""
+    odd = f"""(octet_length({line}) - octet_length(replace({line}, '"'))) % 2 = 1"""
+    return F.expr(f"{odd} AND ({line} RLIKE {_CSV_OPEN_LINE} OR {line} RLIKE {_CSV_CLOSING_LINE})")
+
+
+def breaks_outside_quotes(record: str) -> Column:
+    """True if a line break of a CSV record stands in an unquoted field."""
+    return F.expr(f"regexp_replace({record}, {_CSV_QUOTED_FIELD}, '')").rlike(r"\n|\r(?!\z)")
+
 
-    It is also true for the rare complete line that can be mistaken for one when read from the end.
+def with_exact_tokens(text: str) -> Column:
+    """JSON in which every number is a string of its own digits, and every string is marked.
+
+    It is valid exactly if ``text`` is. Read its fields as strings, through :func:`json_text` and
+    :func:`json_string`, so that no number passes through a double.
     """
-    return F.expr(f"""contains({line}, '"') AND {line} RLIKE {_CSV_OPEN_FIELD}""")
+    marked = F.regexp_replace(text, _NEXT_STRING_VALUE, f'$1"{_STRING_MARK}$2')
+    return F.regexp_replace(marked, _NEXT_NUMBER, '$1"$2"')
+
+
+def json_string(field: str) -> Column:
+    """A field of :func:`with_exact_tokens` if it was a string, else null."""
+    return F.when(F.col(field).startswith(_STRING_MARK), F.substr(field, F.lit(2)))
+
+
+def json_text(field: str) -> Column:
+    """A field of :func:`with_exact_tokens`: the string, or the text of any other value."""
+    return F.coalesce(json_string(field), F.col(field))
 
 
 def json_object(text: str, fields: str) -> Column:

@@ -20,7 +20,6 @@ _NUMBER = literal(rf"^[+-]?{_DIGITS}(?:[eE][+-]?0*\d{{1,4}})?\z")
 # Zero with any exponent, or an exponent so negative that a cast would take minutes.
 _VANISHING = literal(rf"^[+-]?(?:(?:0++\.?0*+|\.0++)[eE][+-]?\d+|{_DIGITS}[eE]-0*+\d{{5,}})\z")
 _PLAIN_DECIMAL = literal(r"^[+-]?\d++(?:\.\d++)?\z")
-_DECIMAL_PADDING = literal(r"^\+?0*|(?<=^-)0+|\.0+\z")
 _TIME = literal(r"^(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?\z")
 
 
@@ -84,11 +83,26 @@ def _standard_spelling_sql(text: str) -> str:
     return f"""CASE
         WHEN {text} >= ':' THEN {text}
         WHEN {text} RLIKE {_PLAIN_DECIMAL}
-            THEN coalesce({decimal}, regexp_replace({text}, {_DECIMAL_PADDING}, ''))
+            THEN coalesce({decimal}, {_rounded_as_text(text)})
         WHEN {time_sql(text)} IS NOT NULL THEN rpad(replace({text}, 'T', ' '), 19, ' 00:00:00')
         ELSE {text}
     END"""
 
 
+def _rounded_as_text(text: str) -> str:
+    """A plain decimal that no decimal type holds, rounded to six places on its digits."""
+    fraction = f"if(contains({text}, '.'), substring_index({text}, '.', -1), '')"
+    whole = f"trim(LEADING '+-' FROM substring_index({text}, '.', 1))"
+    millionths = f"'0' || {whole} || rpad({fraction}, 6, '0')"
+    # Rounding up raises the last digit that is no nine, and the nines after it become zeros.
+    stem = "trim(TRAILING '9' FROM _digits)"
+    raised = f"left({stem}, length({stem}) - 1) || string(int(right({stem}, 1)) + 1)"
+    rounded = f"if(substring({fraction}, 7, 1) >= '5', rpad({raised}, length(_digits), '0'), _digits)"
+    pointed = "trim(LEADING '0' FROM left(_digits, length(_digits) - 6)) || '.' || right(_digits, 6)"
+    steps = f"transform(array({millionths}), _digits -> {rounded})"
+    unsigned = _without_trailing_zeros(f"transform({steps}, _digits -> {pointed})[0]")
+    return f"if(startswith({text}, '-'), '-', '') || {unsigned}"
+
+
 def _without_trailing_zeros(decimal: str) -> str:
     return f"trim(TRAILING '.' FROM trim(TRAILING '0' FROM cast({decimal} AS string)))"

@@ -43,6 +43,11 @@ def tidy(cell: str) -> Column:
         END""")
 
 
+def without_carriage_return(line: str) -> Column:
+    """A line that was cut at a line feed, less the carriage return before that, if any."""
+    return F.expr(rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})")
+
+
 def title_case(text: Column) -> Column:
     """Capitalise every run of cased letters, so that ``b2b pop-up`` gives ``B2B Pop-Up``."""
     runs = F.regexp_extract_all(text, F.lit(f"[{_CASED}]+|[^{_CASED}]+"), 0)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import hour_start
-from tillhouse.functions.formats import json_object
+from tillhouse.functions.formats import json_object, json_string, json_text, with_exact_tokens
 from tillhouse.functions.money import line_total, total
 from tillhouse.functions.parsing import read_number, read_time
 from tillhouse.functions.sql import literal
@@ -24,10 +24,7 @@ ORDER_FIELDS = ("customer_id", "sku", "quantity", "unit_price", "channel")
 DEFAULT_RECENT_ORDERS = 20
 MAX_RECENT_ORDERS = 100
 
-# A variant keeps a number's exact digits and tells the text "1" from the number 1.
-_BODY_SCHEMA = (
-    "customer_id string, sku string, quantity variant, unit_price variant, channel variant"
-)
+_BODY_SCHEMA = ", ".join(f"{name} string" for name in ORDER_FIELDS)
 _NUMBERED_ORDER_ID = literal(r"^O[0-9]{1,18}\z")
 
 
@@ -67,14 +64,15 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     def misshapen(column: str) -> str:
         return f"({column} RLIKE {literal(id_pattern(*ID_SHAPES[column]))}) IS NOT TRUE"
 
-    fields = requests.withColumn("_json", json_object("body", _BODY_SCHEMA)).selectExpr(
-        *requests.columns,
-        "_json IS NULL AS _malformed",
-        "_json.customer_id",
-        "_json.sku",
-        "string(_json.quantity) AS quantity",
-        "string(_json.unit_price) AS unit_price",
-        "if(schema_of_variant(_json.channel) = 'STRING', string(_json.channel), NULL) AS channel",
+    fields = (
+        requests.withColumn("_json", with_exact_tokens("body"))
+        .withColumn("_json", json_object("_json", _BODY_SCHEMA))
+        .select(
+            *requests.columns,
+            F.isnull("_json").alias("_malformed"),
+            *(json_text(f"_json.{name}").alias(name) for name in ORDER_FIELDS if name != "channel"),
+            json_string("_json.channel").alias("channel"),
+        )
     )
     fault = f"""CASE
         WHEN _malformed THEN 'malformed'
@@ -118,6 +116,17 @@ def judge_requests(parsed: Batch, offer: Offer) -> DataFrame:
     )
 
 
+def with_collisions(delivered: DataFrame, registered: DataFrame) -> DataFrame:
+    """Add the ``reason``, if any, why a delivered web order cannot stand beside the registered."""
+    orders = delivered.withColumn("tidy_id", F.upper(tidy("order_id")))
+    ids = registered.selectExpr("order_id AS tidy_id")
+    hot = find_hot_keys(orders, ["tidy_id"])
+    orders = mark_known(orders, ids, "tidy_id", "same_id", hot, ["app_order_key"])
+    orders = mark_known(orders, registered, "app_order_key", "same_key", hot, ["order_id"])
+    reason = "CASE WHEN same_id THEN 'id_collision' WHEN same_key THEN 'key_collision' END"
+    return orders.selectExpr(*delivered.columns, f"{reason} AS reason")
+
+
 def ledger_entries(judged: DataFrame) -> DataFrame:
     """What is kept of judged requests: every outcome, and the body of the rejected ones."""
     body = f"if(outcome = '{ACCEPTED}', NULL, body) AS rejected_body"

@@ -3,11 +3,13 @@
 from datetime import datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.model import ORDER_CELLS
 from tillhouse.operators.selection import keep
 from tillhouse.plans import landing
 from tillhouse.queries.common import RUN_DATE, published, trial_warehouse
+from tillhouse.runtime.scratch import materialize
 from tillhouse.sources import delivery as sources
 from tillhouse.sources.order_files import parse_order_files, read_order_file_lines
 from tillhouse.warehouse import tables
@@ -16,7 +18,8 @@ from tillhouse.warehouse.upgrade import import_table, upgrade_tables
 
 def read_order_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the dropped order files. Malformed lines are flagged and set aside."""
-    records = parse_order_files(read_order_file_lines(spark, folder))
+    parsed = parse_order_files(read_order_file_lines(spark, folder))
+    records = materialize(parsed.withColumn("line_text", F.expr("if(malformed, line_text, NULL)")))
     _set_malformed_aside(records)
     return records.drop("line_text")
 

@@ -10,15 +10,15 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.formats import ends_inside_quotes
-from tillhouse.functions.sql import identifier
 from tillhouse.model import CUSTOMER_CELLS, ORDER_CELLS, PRODUCT_CELLS
 from tillhouse.operators.numbering import number_rows
 from tillhouse.runtime import files
+from tillhouse.sources.csv_files import read_csv_snapshot
 
-# The name suffixes of the newest snapshot and the one before it, as in ``orders_file.csv``.
+# The name suffixes of the current snapshot and those around it, as in ``orders_file.csv``.
 CURRENT = "file"
 PRIOR = "prior"
+NEXT = "next"
 
 WEB_ORDER_SCHEMA = (
     "app_order_key bigint, order_id string, customer_id string, sku string, "
@@ -27,8 +27,6 @@ WEB_ORDER_SCHEMA = (
 )
 REQUEST_SCHEMA = "request_id bigint, received_at timestamp_ntz, body string"
 
-_CSV_DIALECT = {"header": "true", "enforceSchema": "false", "escape": '"'}
-
 
 @dataclass(frozen=True)
 class Delivery:
@@ -54,7 +52,7 @@ def read_delivery(spark: SparkSession, folder: str, snapshot: str = CURRENT) ->
         read_customers(spark, folder, snapshot),
         read_products(spark, folder, snapshot),
         read_orders(spark, folder, snapshot),
-        read_web_orders(spark, folder),
+        read_web_orders(spark, folder, snapshot),
     )
 
 
@@ -73,14 +71,20 @@ def read_orders(spark: SparkSession, folder: str, snapshot: str = CURRENT) -> Da
     return _read_snapshot(spark, folder, "orders", snapshot, ORDER_CELLS)
 
 
-def read_web_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """The web order store as Parquet, JSON lines or CSV. An absent store is an empty one."""
-    path = _first_present(spark, (f"{folder}/web_orders.{k}" for k in ("parquet", "json", "csv")))
+def read_web_orders(spark: SparkSession, folder: str, snapshot: str = CURRENT) -> DataFrame:
+    """The web order store as Parquet, JSON lines or CSV. An absent store is an empty one.
+
+    A store with the snapshot's suffix comes before one without.
+    """
+    names, kinds = (f"web_orders_{snapshot}", "web_orders"), ("parquet", "json", "csv")
+    path = _first_present(spark, (f"{folder}/{name}.{kind}" for name in names for kind in kinds))
     if path is None:
         return no_web_orders(spark)
-    kind = path.rpartition(".")[2]
-    options = _csv_options(spark, path) if kind == "csv" else {}
-    return spark.read.load(path, kind, WEB_ORDER_SCHEMA, **options)
+    if not path.endswith(".csv"):
+        return spark.read.load(path, path.rpartition(".")[2], WEB_ORDER_SCHEMA)
+    types = dict(no_web_orders(spark).dtypes)
+    typed = (f"try_cast({name} AS {kind}) AS {name}" for name, kind in types.items())
+    return read_csv_snapshot(spark, path, list(types)).selectExpr(*typed)
 
 
 def no_web_orders(spark: SparkSession) -> DataFrame:
@@ -108,28 +112,6 @@ def read_customer_keys(spark: SparkSession, folder: str) -> DataFrame:
     return reader.parquet(f"{folder}/customer_keys.parquet")
 
 
-def read_csv_snapshot(spark: SparkSession, path: str, cells: Sequence[str]) -> DataFrame:
-    """A CSV file, or a folder of files with the same header, as ``line_no`` and text ``cells``.
-
-    Columns are found by header name. Without a ``line_no`` column, records are numbered in the
-    order of the file names and of their place in the file.
-    """
-    options = _csv_options(spark, path)
-    header = spark.read.options(**options).csv(path).columns
-    if absent := [cell for cell in cells if cell not in header]:
-        raise ValueError(f"{path} has no column {', '.join(absent)}")
-    all_text = ", ".join(f"{identifier(name)} string" for name in header)
-    records = spark.read.options(**options).schema(all_text).csv(path)
-    if "line_no" not in header:
-        places = {
-            "_file": F.col("_metadata.file_path"),
-            "_split": F.col("_metadata.file_block_start"),
-            "_record": F.monotonically_increasing_id(),
-        }
-        records = number_rows(records.withColumns(places), list(places), "line_no")
-    return records.selectExpr("bigint(line_no) AS line_no", *cells)
-
-
 def _read_snapshot(
     spark: SparkSession, folder: str, entity: str, snapshot: str, cells: Sequence[str]
 ) -> DataFrame:
@@ -146,13 +128,3 @@ def _read_snapshot(
 
 def _first_present(spark: SparkSession, paths: Iterable[str]) -> str | None:
     return next((path for path in paths if files.exists(spark, path)), None)
-
-
-def _csv_options(spark: SparkSession, path: str) -> dict[str, str]:
-    """Allow records to span lines only if some do, since Spark then cannot split a file."""
-    if spark.read.text(path).where(ends_inside_quotes("value")).isEmpty():
-        return _CSV_DIALECT
-    # Unless it is told the line end, the parser rewrites the line breaks inside cells.
-    header = spark.read.text(path, lineSep="\n").first().value
-    line_end = "\r\n" if header.endswith("\r") else "\r" if "\r" in header else "\n"
-    return {**_CSV_DIALECT, "multiLine": "true", "lineSep": line_end}

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.formats import csv_fields
-from tillhouse.functions.text import as_delivered
+from tillhouse.functions.text import as_delivered, without_carriage_return
 from tillhouse.model import ORDER_CELLS
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.skew import find_hot_keys
 from tillhouse.runtime.scratch import materialize
+from tillhouse.sources.landing_folder import watch_folder
 
 LINE_SCHEMA = "line_no bigint, file_name string, line_text string"
 _BOM = "\N{BYTE ORDER MARK}"
@@ -28,16 +29,12 @@ def watch_order_files(spark: SparkSession, folder: str, batch_bytes: int = 2**33
 
     A batch holds whole files, up to ``batch_bytes`` unless a single file is larger.
     """
-    return (
-        spark.readStream.schema("value string")
-        .options(recursiveFileLookup="true", maxBytesPerTrigger=batch_bytes)
-        .text(folder)
-        .selectExpr(
-            "_metadata.file_path AS file_path",
-            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-            "_metadata.file_block_start AS split_start",
-            "value AS line_text",
-        )
+    options = {"lineSep": "\n", "maxBytesPerTrigger": batch_bytes}
+    return watch_folder(spark, folder, "text", "value string", **options).select(
+        F.expr("_metadata.file_path AS file_path"),
+        F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"),
+        F.expr("_metadata.file_block_start AS split_start"),
+        without_carriage_return("value").alias("line_text"),
     )
 
 
