@@ -84,6 +84,8 @@ SCHEMAS = {
     "order_csv_lines": _text_table("line_no", ("file_name", "line_text")),
     "customer_keys": _text_table("customer_key", ("customer_id",)),
 }
+SCHEMAS |= {f"{name}_next": SCHEMAS[f"{name}_file"] for name in ("customers", "products", "orders")}
+SCHEMAS["web_orders_next"] = SCHEMAS["web_orders"]
 
 
 def write_sources(folder: Path, tables: dict[str, list[tuple]]) -> str:

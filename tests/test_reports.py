@@ -3,10 +3,11 @@
 import json
 from datetime import date
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
-from tests.shop import ORDERS, bag, delivery, frame
+from tests.shop import ORDERS, bag, delivery, frame, mapping
 from tillhouse import Warehouse, load, run_profiles, run_quality
 from tillhouse.operators.rules import foreign_key, value_rule
 from tillhouse.plans.suites import declared_suites
@@ -32,12 +33,10 @@ def loaded(spark, tmp_path_factory) -> Warehouse:
 
 
 def documents(warehouse: Warehouse, table: Table) -> dict[str, list[dict]]:
-    [folder] = warehouse.state().tables[table.name].folders
+    files = mapping(warehouse.read(table), "document", "_metadata.file_path")
     return {
-        path.parent.name.removeprefix("document="): [
-            json.loads(line) for line in path.read_text().splitlines()
-        ]
-        for path in Path(warehouse.location, folder).glob("*/*.json")
+        name: [json.loads(line) for line in Path(urlparse(file).path).read_text().splitlines()]
+        for name, file in files.items()
     }
 
 
@@ -61,6 +60,7 @@ def test_quality_documents_skip_empty_and_ruleless_tables_and_hold_samples(loade
 
 def test_the_next_load_reports_the_last_quality_results(spark, loaded):
     run_quality(loaded)
+    assert run_quality(loaded, ["mart"]).count() == 29
     assert load(delivery(spark, orders=ORDERS + UNPRICED), loaded).source_signals == {
         "customer_country_nulls": 1,
         "product_negative_costs": 1,
@@ -93,6 +93,11 @@ def test_profiles_describe_every_table_with_rows(loaded):
     commonest = columns["channel"]["top_values"][0]
     assert commonest == {"value_rank": 1, "value": "retail", "frequency": 2}
     assert columns["order_line_key"]["alerts"] == [{"alert": "unique", "metric": 3}]
+    assert columns["total_price"]["distinct_count"] == 3 and "top_values" not in columns["quantity"]
+
+    assert run_profiles(loaded, ["staging"]).count() == 3
+    later = documents(loaded, tables.PROFILES)
+    assert len(later) == 12 and all(later[name] == written[name] for name in written)
 
 
 def test_detailed_profiles_add_lengths_quantiles_and_histograms(spark, warehouse):

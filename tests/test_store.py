@@ -15,7 +15,8 @@ from tillhouse.operators.rules import foreign_key, non_negative, unique
 from tillhouse.runtime import scratch
 from tillhouse.runtime.parallel import run_together
 from tillhouse.warehouse import store, tables
-from tillhouse.warehouse.layout import Table
+from tillhouse.warehouse.catalog import register_views
+from tillhouse.warehouse.layout import Partition, Table
 from tillhouse.warehouse.merge import Changes, add_members, sync
 from tillhouse.warehouse.upgrade import import_table, upgrade_tables, upgraded_rows
 
@@ -114,6 +115,61 @@ def test_a_foreign_key_is_guarded_from_both_ends(warehouse):
     assert merge(warehouse, [("a", 1)]) == Changes(deleted=1)
 
 
+@pytest.mark.parametrize(
+    ("rows", "violations"),
+    [
+        ([(None, "c", 1), (None, "c", 2)], {"code is unique": 2}),
+        ([(None, "a", 1)], {"code is unique": 2}),
+        ([(1, "c", 1)], {"item_key is unique": 2}),
+    ],
+)
+def test_an_append_cannot_repeat_a_key(spark, warehouse, rows, violations):
+    merge(warehouse, [("a", 1)])
+    with pytest.raises(store.ConstraintViolation) as refusal, warehouse.publication() as draft:
+        draft.append(ITEMS, frame(spark, rows, "item_key bigint, code string, size int"))
+    assert refusal.value.violations == violations and warehouse.state().number == 1
+
+
+def test_an_append_cannot_add_an_orphan(warehouse):
+    merge(warehouse, [("a", 1)])
+    with pytest.raises(store.ConstraintViolation, match="is in mart.items"):
+        use(warehouse, "z")
+
+
+def test_a_merge_writes_only_the_partitions_that_change(spark, warehouse):
+    table = replace(ITEMS, partition=Partition("letter", "left(code, 1)", "code"))
+
+    def files_after(**sizes) -> dict[str, str]:
+        merge(warehouse, sizes.items(), table)
+        assert warehouse.state().row_count(table) == len(sizes)
+        assert bag(warehouse.read(table), "code", "size") == dict.fromkeys(sizes.items(), 1)
+        return mapping(warehouse.read(table), "code", "_metadata.file_path")
+
+    first = files_after(a1=1, a2=1, b1=1, c1=1)
+    assert files_after(a1=1, a2=1, b1=1, c1=1) == first
+    assert files_after(a1=1, a2=1, a3=1, b1=1, c1=1).items() > first.items()
+    last = files_after(a1=2, a2=1, a3=1, b1=1)
+    assert [code for code in last if last[code] == first.get(code)] == ["b1"]
+
+    unused = warehouse.unused_folders(kept_publications=1)
+    assert len(unused) == 3 and not any(path.startswith(tuple(unused)) for path in last.values())
+    register_views(warehouse.state())
+    assert bag(spark.table(table.name)) == bag(warehouse.read(table))
+
+
+def test_a_report_and_a_job_that_overlap_are_both_published(spark, warehouse):
+    notes = Table("reports.notes", {"note": "string"})
+    with warehouse.publication() as job:
+        sync(job, ITEMS, frame(spark, [("a", 1)], "code string, size int"))
+        with warehouse.publication(take_turns=False) as report:
+            report.append(notes, frame(spark, [("before",)], "note string"))
+    with warehouse.publication(take_turns=False) as report:
+        report.append(notes, frame(spark, [("after",)], "note string"))
+        run_together(spark, [lambda: merge(warehouse, [("a", 1), ("b", 2)])])
+    state = warehouse.state()
+    assert (state.number, state.row_count(ITEMS), state.row_count(notes)) == (4, 2, 2)
+
+
 def test_a_draft_based_on_an_outdated_state_is_refused(warehouse):
     with pytest.raises(store.ConcurrentPublication), warehouse.publication() as draft:
         draft.clear(ITEMS)
@@ -123,6 +179,7 @@ def test_a_draft_based_on_an_outdated_state_is_refused(warehouse):
 
 def test_appends_from_several_threads_take_turns_and_are_compacted(spark, warehouse, monkeypatch):
     monkeypatch.setattr(store, "MAX_FOLDERS_PER_TABLE", 3)
+    merge(warehouse, [(code, 1) for code in "abcdefg"])
     run_together(spark, [lambda code=code: use(warehouse, code) for code in "abcdefg"])
     assert len(warehouse.state().tables[USES.name].folders) <= 3
     assert bag(warehouse.read(USES)) == {(code,): 1 for code in "abcdefg"}

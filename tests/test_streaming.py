@@ -1,5 +1,6 @@
 """The streaming jobs, restarted for every batch. The broken lines are made up for the tests."""
 
+import os
 import uuid
 from datetime import datetime
 from functools import partial
@@ -9,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import shop
-from tests.shop import ORDERS, bag, contents, delivery, frame, web_order
+from tests.shop import ORDERS, bag, contents, delivery, frame, mapping, web_order
 from tests.test_intake import NOON, body
 from tillhouse import Warehouse, load
 from tillhouse.jobs import intake
@@ -88,12 +89,41 @@ def test_the_best_customer_record_wins_whenever_it_arrives(warehouse, arrive):
     assert members_after(record(8, "C2", "Back", "2019-01-01")) == {(1, "Anna"), (3, "Back")}
 
 
+def test_only_a_better_record_changes_or_removes_a_loaded_customer(spark, warehouse, arrive):
+    def names_after(*rows):
+        arrive(customers.upsert_customers, shop.CUSTOMER_SCHEMA, rows)
+        staged, members = map(warehouse.read, (tables.CLEAN_CUSTOMERS, tables.DIM_CUSTOMER))
+        assert bag(staged, "customer_name") == bag(members, "customer_name")
+        return mapping(members, "customer_name", "_metadata.file_path")
+
+    load(delivery(spark), warehouse)
+    fact = warehouse.state().content_id(tables.FACT)
+    blank, tied = (9, "C0001", *[None] * 4), (8, "C0002", "Twin", None, None, "2021-01-01")
+    loaded = names_after(blank, tied)
+    assert loaded.keys() == {"Ann", "Bo"}
+    renamed = names_after((7, "C0002", "Bob", None, None, "2022-01-01"))
+    assert renamed.keys() == {"Ann", "Bob"} and renamed["Ann"] == loaded["Ann"]
+    assert warehouse.state().content_id(tables.FACT) == fact
+
+
 def test_a_removed_customer_takes_its_fact_lines_along(spark, warehouse, arrive):
-    merge_mart(delivery(spark), warehouse)
-    arrive(customers.upsert_customers, shop.CUSTOMER_SCHEMA, [(9, "C0001", *[None] * 4)])
+    undated = (*shop.CUSTOMERS[0][:-1], None)
+    merge_mart(delivery(spark, customers=[undated, shop.CUSTOMERS[1]]), warehouse)
+    nameless_winner = (9, "C0001", None, None, None, "2020-01-01")
+    arrive(customers.upsert_customers, shop.CUSTOMER_SCHEMA, [nameless_winner])
     assert bag(warehouse.read(tables.FACT), "customer_id") == {("C0002",): 1}
 
 
+def test_a_file_of_any_age_lands_once_and_only_line_feeds_end_its_lines(spark, warehouse, tmp_path):
+    (landing := tmp_path / "dropped").mkdir()
+    for name, record, age in (("new", "O1,S1", 0), ("old", 'O3,"S\r3"', 365 * 86_400)):
+        (path := landing / f"{name}.csv").write_bytes(f"order_id,sku\r\n{record}\r\n".encode())
+        os.utime(path, (0, path.stat().st_mtime - age))
+        drain(order_files.land_order_files(watch_order_files(spark, str(landing)), warehouse))
+    landed = bag(warehouse.read(tables.DROPPED_ORDERS), "order_id", "sku")
+    assert landed == {("O1", "S1"): 1, ("O3", "S\r3"): 1}
+
+
 def test_web_orders_take_back_replaced_lines(spark, warehouse, arrive, crash_after_publishing):
     def retail_sales():
         summary = warehouse.read(tables.LIVE_SALES).where("channel = 'retail'")

@@ -1,30 +1,34 @@
 """The command line: one subcommand per job."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import queries
 from tillhouse.jobs import full_refresh, intake
+from tillhouse.jobs.append import append_to_mart
 from tillhouse.jobs.cycle import run_cycle
 from tillhouse.jobs.dashboard import refresh_dashboard
 from tillhouse.jobs.load import TooManyDeletions, load
 from tillhouse.jobs.profile import run_profiles
-from tillhouse.jobs.quality import run_quality
+from tillhouse.jobs.quality import quality_report
 from tillhouse.plans.dashboard import Filters
 from tillhouse.plans.reconciliation import UnresolvedReferences
 from tillhouse.plans.requests import DEFAULT_RECENT_ORDERS, recent_orders
 from tillhouse.session import build_session
+from tillhouse.sources.csv_files import MalformedSnapshot
 from tillhouse.sources.delivery import CURRENT, REQUEST_SCHEMA, read_delivery
+from tillhouse.sources.landing_folder import watch_folder
 from tillhouse.sources.order_files import watch_order_files
 from tillhouse.streaming.order_files import check_order_files, land_order_files
 from tillhouse.streaming.requests import sync_orders
 from tillhouse.warehouse.catalog import register_views
 from tillhouse.warehouse.store import ConcurrentPublication, ConstraintViolation, Warehouse
-from tillhouse.warehouse.tables import LAYERS, PROFILES, QUALITY_RESULTS, WEB_STORE
+from tillhouse.warehouse.tables import LAYERS, PROFILES, WEB_STORE
 
 Arguments = argparse.Namespace
 SHOWN_ROWS = 200
@@ -33,6 +37,7 @@ REFUSALS = (
     ConcurrentPublication,
     ConstraintViolation,
     FileNotFoundError,
+    MalformedSnapshot,
     TooManyDeletions,
     UnresolvedReferences,
 )
@@ -70,6 +75,13 @@ def _full_refresh(spark: SparkSession, arguments: Arguments) -> None:
     print("orders:", full_refresh.refresh_orders(delivery.orders, *target).counts)
 
 
+def _append(spark: SparkSession, arguments: Arguments) -> None:
+    """Insert the rows of a source folder into the mart, refusing those that break a constraint."""
+    offer = read_delivery(spark, arguments.sources, arguments.snapshot)
+    outcomes = append_to_mart(offer, _existing(spark, arguments), arguments.strict)
+    _show(outcomes.groupBy("table_name", "outcome").count().orderBy("table_name", "outcome"))
+
+
 def _cycle(spark: SparkSession, arguments: Arguments) -> None:
     """Load, check, profile and refresh the dashboard."""
     delivery = read_delivery(spark, arguments.sources, arguments.snapshot)
@@ -81,8 +93,8 @@ def _cycle(spark: SparkSession, arguments: Arguments) -> None:
 def _quality(spark: SparkSession, arguments: Arguments) -> None:
     """Check the stored tables against the quality rules."""
     warehouse = _existing(spark, arguments)
-    run_quality(warehouse, arguments.layers, arguments.run_date)
-    results = warehouse.read(QUALITY_RESULTS).where("NOT advisory").selectExpr(
+    report = quality_report(warehouse.state(), arguments.layers, arguments.run_date)
+    results = report.publish(warehouse).where("NOT advisory").selectExpr(
         "table_name",
         "rule",
         "if(success, 'pass', 'FAIL') AS result",
@@ -98,7 +110,8 @@ def _profile(spark: SparkSession, arguments: Arguments) -> None:
     warehouse = _existing(spark, arguments)
     overview = run_profiles(warehouse, arguments.layers, detailed=arguments.detailed)
     _show(overview.orderBy("table_name"))
-    columns = warehouse.read(PROFILES).selectExpr("table_name", "inline(columns)").selectExpr(
+    profiles = warehouse.read(PROFILES).join(overview, "table_name", "left_semi")
+    columns = profiles.selectExpr("table_name", "inline(columns)").selectExpr(
         *("table_name", "column_name", "data_type", "missing_count", "min_value", "max_value"),
         "round(mean, 2) AS mean",
         "top_values.value AS top_values",
@@ -118,7 +131,7 @@ def _register(spark: SparkSession, arguments: Arguments) -> None:
     """Register the order requests in a file or folder."""
     warehouse, source = _existing(spark, arguments), (arguments.requests, arguments.format)
     if arguments.watch:
-        sync_orders(spark.readStream.load(*source, REQUEST_SCHEMA), warehouse).awaitTermination()
+        sync_orders(watch_folder(spark, *source, REQUEST_SCHEMA), warehouse).awaitTermination()
     else:
         print(intake.register_orders(spark.read.load(*source, REQUEST_SCHEMA), warehouse))
 
@@ -149,7 +162,10 @@ def _sql(spark: SparkSession, arguments: Arguments) -> None:
 
 def _query(spark: SparkSession, arguments: Arguments) -> None:
     """Answer a ready-made question about a source folder."""
-    result = queries.catalogue()[arguments.name](spark, arguments.sources)
+    query, day = queries.catalogue()[arguments.name], arguments.run_date
+    clock = {"run_date": day, "run_time": datetime.combine(day, time())}
+    wanted = clock.keys() & inspect.signature(query).parameters.keys()
+    result = query(spark, arguments.sources, **{name: clock[name] for name in wanted})
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -185,13 +201,14 @@ def _parser() -> argparse.ArgumentParser:
         "--max-deleted-share", type=float, default=1.0, help="refuse to delete more of a table"
     )
     refreshing = command("full-refresh", _full_refresh, "sources", "warehouse")
+    appending = command("append", _append, "sources", "warehouse")
     cycle = command("cycle", _cycle, "sources", "warehouse")
     quality = command("quality", _quality, "warehouse")
     profile = command("profile", _profile, "warehouse")
     profile.add_argument("--detailed", action="store_true", help="add quantiles and histograms")
-    for job in (loading, refreshing, cycle):
+    for job in (loading, refreshing, appending, cycle):
         job.add_argument("--snapshot", default=CURRENT, help="the suffix of the snapshot files")
-    for job in (loading, refreshing):
+    for job in (loading, refreshing, appending):
         job.add_argument("--strict", action="store_true", help="fail on rows that cannot be loaded")
     for job in (cycle, quality):
         job.add_argument("--run-date", type=date.fromisoformat, default=date.today())
@@ -215,5 +232,6 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query, "sources")
     query.add_argument("name", choices=queries.catalogue(), metavar="name", help="%(choices)s")
+    query.add_argument("--run-date", type=date.fromisoformat, default=date.today())
     query.add_argument("--output", help="write the whole result to this new Parquet folder")
     return parser

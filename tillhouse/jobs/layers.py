@@ -14,8 +14,12 @@ from tillhouse.runtime.parallel import run_together
 from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.delivery import Delivery
 from tillhouse.warehouse import tables
-from tillhouse.warehouse.merge import Changes, sync
+from tillhouse.warehouse.merge import Changes, changes_between, sync
 from tillhouse.warehouse.store import Draft, State
+from tillhouse.warehouse.upgrade import time_adopted_lines
+
+# The contents of the fact from which and to which its stored change rows lead.
+_CHANGE_MARKS = (f"{tables.FACT_CHANGES.name}.from", f"{tables.FACT_CHANGES.name}.to")
 
 
 def sync_raw(draft: Draft, delivery: Delivery, hot: HotKeys) -> dict[str, Changes]:
@@ -60,7 +64,30 @@ def sync_mart(
     changes = sync_dimensions(draft, customers, products, lines)
     # Choosing per event comes last, where it shares a shuffle with the joins or with the merge.
     wanted = star.one_per_event(keyed_lines(draft, lines, products, hot))
-    return changes | {tables.FACT.name: sync(draft, tables.FACT, wanted, hot=hot)}
+    time_adopted_lines(draft, wanted)
+    start = draft.content_id(tables.FACT)
+
+    def record(fact_diff: DataFrame) -> None:
+        fields = (tables.FACT.surrogate, *tables.LINE_AMOUNTS)
+        images = {
+            side: F.when(F.isnotnull(side), F.struct(*(f"{side}.{name}" for name in fields)))
+            for side in ("before", "after")
+        }
+        draft.replace(tables.FACT_CHANGES, fact_diff.withColumns(images))
+        draft.marks.update(zip(_CHANGE_MARKS, (start, draft.content_id(tables.FACT))))
+
+    return changes | {tables.FACT.name: sync(draft, tables.FACT, wanted, hot=hot, on_changes=record)}
+
+
+def fact_changes(earlier: State, later: State) -> DataFrame:
+    """The fact's inserts, updates and deletes between two states, as the rows of a diff.
+
+    Where one merge made them all, its stored change rows are read and no fact is.
+    """
+    span = [state.content_id(tables.FACT) for state in (earlier, later)]
+    if span == [later.marks.get(mark) for mark in _CHANGE_MARKS]:
+        return later.read(tables.FACT_CHANGES)
+    return changes_between(tables.FACT, earlier, later).where("operation != 'none'")
 
 
 def sync_mart_from_staging(draft: Draft, hot: HotKeys) -> dict[str, Changes]:

@@ -65,6 +65,10 @@ class Batch:
         measured = observation.get
         return cls(held, measured.pop("count"), measured)
 
+    def renamed(self, columns: Sequence[str], names: Sequence[str]) -> "Batch":
+        """Some columns of the batch, under the names that another table has for them."""
+        return Batch(self.rows.select(*columns).toDF(*names), self.count, self.tallies)
+
     def near(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows of ``table`` that may share their keys with the batch: all that do, and more.
 
@@ -83,5 +87,5 @@ class Batch:
         return self.count <= MAX_BROADCAST_HASHES
 
     def _sift(self, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-        hashes = F.broadcast(self.rows.select(F.xxhash64(*keys).alias("_hash")))
+        hashes = F.broadcast(self.rows.select(F.xxhash64(*keys).alias("_hash")).distinct())
         return table.join(hashes, F.xxhash64(*keys) == F.col("_hash"), how)

@@ -1,6 +1,6 @@
 """Checking the unique and foreign keys of many tables in a single aggregation."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -27,32 +27,51 @@ class KeyCheck:
         return f"{', '.join(self.columns)} {claim}"
 
 
+@dataclass(frozen=True)
+class Suspects:
+    """The only rows that can break a check, and for a foreign key their possible parents."""
+
+    check: KeyCheck
+    rows: DataFrame
+    parents: DataFrame | None = None
+
+
 def broken_keys(
-    checks: Sequence[KeyCheck], read: Callable[[str], DataFrame]
+    checks: Sequence[KeyCheck], read: Callable[[str], DataFrame], suspects: Sequence[Suspects] = ()
 ) -> dict[KeyCheck, int]:
-    """The checks that fail, each with its number of offending rows.
+    """The checks that fail on whole tables or on ``suspects``, with their numbers of offenders.
 
-    Every table is read once, however many checks concern it, and equal keys are counted before
+    A whole table is read once, however many checks concern it, and equal keys are counted before
     the shuffle. A whole number travels as itself and any other key as a 128-bit fingerprint;
     among a trillion keys, two share one with a chance of about 1 in 10^15.
     """
-    if not checks:
-        return {}
     roles = defaultdict(list)
     for index, check in enumerate(checks):
         roles[check.table].append((index, check.columns, 1))
         if check.parent:
             roles[check.parent].append((index, check.parent_columns, 0))
-    needs_parent = ", ".join(str(check.parent is not None) for check in checks)
+    entries = [_key_entries(read(table), table_roles) for table, table_roles in roles.items()]
+    for index, part in enumerate(suspects, len(checks)):
+        entries.append(_key_entries(part.rows, [(index, part.check.columns, 1)]))
+        if part.check.parent:
+            entries.append(_key_entries(part.parents, [(index, part.check.parent_columns, 0)]))
+    if not entries:
+        return {}
+
+    numbered = [*checks, *(part.check for part in suspects)]
+    needs_parent = ", ".join(str(check.parent is not None) for check in numbered)
     offenders = (
-        union_all(_key_entries(read(table), table_roles) for table, table_roles in roles.items())
+        union_all(entries)
         .groupBy("check_no", "high", "low")
         .agg(F.expr("sum(checked) AS key_rows"), F.expr("min(checked) = 0 AS has_parent"))
         .where(f"if(array({needs_parent})[check_no], NOT has_parent, key_rows > 1)")
         .groupBy("check_no")
         .agg(F.sum("key_rows"))
     )
-    return {checks[index]: rows for index, rows in sorted(offenders.collect())}
+    broken: Counter[KeyCheck] = Counter()
+    for index, rows in sorted(offenders.collect()):
+        broken[numbered[index]] += rows
+    return dict(broken)
 
 
 def _key_entries(rows: DataFrame, roles: Sequence[tuple[int, Sequence[str], int]]) -> DataFrame:

@@ -14,7 +14,6 @@ from tillhouse.functions.sql import identifier, literal
 
 HOT_KEY_ROWS_SETTING = "spark.tillhouse.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
-MAX_HOT_KEYS = 4096
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
@@ -45,7 +44,8 @@ def find_hot_keys(
     """Sample ``columns`` in one pass and return their hot values, after ``normalise``.
 
     A value is hot if it has at least ``spark.tillhouse.hotKeyRows`` rows and would fill half of
-    an average shuffle partition by itself. At most ``MAX_HOT_KEYS`` hashes leave the cluster.
+    an average shuffle partition by itself. So a column has at most two per partition, and no more
+    hashes than that leave the cluster.
     """
     spark = rows.sparkSession
     min_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
@@ -61,7 +61,7 @@ def find_hot_keys(
         .count()
         .where(f"count >= {min_rows * fraction}")
         .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
+        .take(1 + 2 * shuffle_partitions(spark) * len(columns))
     )
     if not heaviest:
         return HotKeys()

@@ -31,6 +31,11 @@ def customer_records(landed: DataFrame) -> DataFrame:
     return cleaned.withColumn("merit", _merit("customer_created_at", "customer_name"))
 
 
+def customer_rank() -> Column:
+    """The merit of a cleaned or stored customer without its last tie-break, the line."""
+    return F.expr(f"struct({_rank_terms('customer_created_at', 'customer_name')})")
+
+
 def product_records(landed: DataFrame) -> DataFrame:
     """Each landed product record in its cleaned form, with the ``merit`` it competes by.
 
@@ -87,8 +92,12 @@ def _imputed(column: str) -> dict[str, Column]:
 
 def _merit(deciding: str, other: str) -> Column:
     """Greater is better: more of the two values, a greater deciding one, an earlier line."""
+    return F.expr(f"struct({_rank_terms(deciding, other)}, ~line_no AS earliness)")
+
+
+def _rank_terms(deciding: str, other: str) -> str:
     filled = f"int({deciding} IS NOT NULL) + int({other} IS NOT NULL)"
-    return F.expr(f"struct({filled} AS filled, {deciding} AS deciding, ~line_no AS earliness)")
+    return f"{filled} AS filled, {deciding} AS deciding"
 
 
 def _variants(

@@ -20,7 +20,7 @@ WITH cells AS (
         WHEN (channel IS NOT NULL AND known AND customer_id IN (
             SELECT customer_id FROM full_refresh_customers WHERE status = 'loaded'
         )) IS NOT TRUE THEN 'unresolved'
-        WHEN units IS NULL OR price < 0 THEN 'constraint'
+        WHEN order_id IS NULL OR units IS NULL OR price < 0 THEN 'constraint'
         ELSE 'loaded'
     END AS status
     FROM typed

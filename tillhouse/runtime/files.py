@@ -24,13 +24,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def matching(spark: SparkSession, pattern: str, last: int | None = None) -> list[str]:
-    """The paths that match a glob pattern, in ascending order; only the ``last`` few if given."""
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, in ascending order."""
     system, location = locate(spark, pattern)
-    found = system.globStatus(location) or ()
-    count = len(found)
-    first = 0 if last is None else max(count - last, 0)
-    return [found[index].getPath().toString() for index in range(first, count)]
+    return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -4,14 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.joins import Batch, lookup
-from tillhouse.operators.skew import find_hot_keys
+from tillhouse.operators.joins import Batch
 from tillhouse.plans.landing import land_customers
-from tillhouse.plans.masters import USABLE_CUSTOMER, customer_records
+from tillhouse.plans.masters import USABLE_CUSTOMER, customer_rank, customer_records
+from tillhouse.runtime.parallel import run_together
 from tillhouse.streaming.batches import publish_batches
-from tillhouse.warehouse.merge import upsert
+from tillhouse.warehouse.merge import delete_matching, upsert
 from tillhouse.warehouse.store import Draft, Warehouse
-from tillhouse.warehouse.tables import DIM_CUSTOMER, FACT
+from tillhouse.warehouse.tables import CLEAN_CUSTOMERS, DIM_CUSTOMER, FACT, STREAMED_WINNERS
+from tillhouse.warehouse.upgrade import upgrade_tables
+
+_BUCKETS = DIM_CUSTOMER.partition.values_present
+_NAMELESS = f"NOT ({USABLE_CUSTOMER})"
 
 
 def upsert_customers(customer_rows: DataFrame, warehouse: Warehouse) -> StreamingQuery:
@@ -19,18 +23,49 @@ def upsert_customers(customer_rows: DataFrame, warehouse: Warehouse) -> Streamin
 
     The stream's state remembers the best record of every id, also a nameless one. Such a winner
     removes the member, together with its fact lines, and keeps weaker records from restoring it.
-    Only streamed records compete: the first one of a customer replaces a member loaded earlier.
+    A member that a load stored competes too, and wins a tie because it came first. Staged
+    customers, where the warehouse has them, follow the dimension.
+
+    A batch reads and rewrites only the buckets of its own customers, and reads the fact only if
+    it removes a member.
     """
     records = customer_records(land_customers(customer_rows)).where("customer_id IS NOT NULL")
-    best = F.max_by(F.struct(*DIM_CUSTOMER.compared), "merit").alias("best")
+    best = F.max_by(F.struct(*CLEAN_CUSTOMERS.compared), "merit").alias("best")
     winners = records.groupBy("customer_id").agg(best).select("customer_id", "best.*")
     return publish_batches(winners, warehouse, "upsert_customers", _merge)
 
 
-def _merge(draft: Draft, winners: DataFrame) -> None:
-    batch = Batch.hold(winners, draft.spark)
-    changes = upsert(draft, DIM_CUSTOMER, batch, delete_where=f"NOT ({USABLE_CUSTOMER})")
-    if changes.deleted and draft.row_count(FACT):
-        lines, members = draft.read(FACT), draft.read(DIM_CUSTOMER).select("customer_key")
-        hot = find_hot_keys(lines, ["customer_key"])
-        draft.replace(FACT, lookup(lines, members, ["customer_key"], hot, ["order_line_key"]))
+def _merge(draft: Draft, best_streamed: DataFrame) -> None:
+    upgrade_tables(draft)
+    ranked = best_streamed.withColumn("rank", customer_rank())
+    winners = Batch.hold(ranked, draft.spark, partitions=_BUCKETS)
+    if draft.row_count(DIM_CUSTOMER):
+        winners = Batch.hold(_beating_stored(draft, winners), partitions=_BUCKETS)
+    writes = [
+        lambda: upsert(draft, DIM_CUSTOMER, winners, delete_where=_NAMELESS),
+        lambda: draft.append(STREAMED_WINNERS, winners.rows),
+    ]
+    if CLEAN_CUSTOMERS.name in draft.tables:
+        writes.append(lambda: upsert(draft, CLEAN_CUSTOMERS, winners, delete_where=_NAMELESS))
+    changes, *_ = run_together(draft.spark, writes)
+    if changes.deleted:
+        removed = Batch(winners.rows.where(_NAMELESS), winners.count, {})
+        delete_matching(draft, FACT, removed, ["customer_id"])
+
+
+def _beating_stored(draft: Draft, arrivals: Batch) -> DataFrame:
+    """The arrivals that no stored member holds off.
+
+    Against a member of equal rank that the stream itself wrote, its state has already decided.
+    """
+    members, streamed = (
+        arrivals.near(draft.read(table, arrivals.tallies["partitions"]), ["customer_id"])
+        for table in (DIM_CUSTOMER, STREAMED_WINNERS)
+    )
+    loaded = (
+        members.select("customer_id", customer_rank().alias("rank"))
+        .join(streamed, ["customer_id", "rank"], "left_anti")
+        .withColumnRenamed("rank", "loaded_rank")
+    )
+    contested = arrivals.rows.join(loaded, "customer_id", "left")
+    return contested.where("loaded_rank IS NULL OR rank > loaded_rank").drop("loaded_rank")

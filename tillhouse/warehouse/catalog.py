@@ -1,6 +1,6 @@
 """Making a publication available to SQL, under names such as ``mart.fact_order_line``."""
 
-from tillhouse.functions.sql import identifier, literal
+from tillhouse.functions.sql import identifier, literal, literals
 from tillhouse.runtime import files
 from tillhouse.warehouse.layout import plain_types
 from tillhouse.warehouse.store import State, StoredTable
@@ -28,5 +28,11 @@ def _definition(location: str, stored: StoredTable) -> str:
         f"cast({identifier(name) if stored.folders else 'NULL'} AS {kind}) AS {identifier(name)}"
         for name, kind in plain_types(stored.columns).items()
     )
-    sources = [f"FROM parquet.{identifier(f'{location}/{folder}')}" for folder in stored.folders]
+
+    def current_rows(folder: str) -> str:
+        gone = literals(map(str, stored.superseded.get(folder, ())))
+        condition = f" WHERE string({stored.partition}) NOT IN ({gone})" if gone else ""
+        return f"FROM parquet.{identifier(f'{location}/{folder}')}{condition}"
+
+    sources = [current_rows(folder) for folder in stored.folders]
     return " UNION ALL ".join(f"SELECT {columns} {source}" for source in sources or ["WHERE false"])

@@ -12,10 +12,14 @@ _REQUIRED = " not null"
 
 @dataclass(frozen=True)
 class Partition:
-    """The table's last column, which names its folders, and the SQL expression that fills it."""
+    """The column that names a table's folders, filled by a SQL expression over ``source``.
+
+    It is either the table's last column or, if the table does not list it, hidden from readers.
+    """
 
     column: str
     expression: str
+    source: str
 
     @property
     def values_present(self) -> str:

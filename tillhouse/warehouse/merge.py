@@ -1,6 +1,7 @@
 """Bringing stored tables up to date while their rows keep their surrogate keys."""
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,9 @@ from tillhouse.warehouse.store import Draft, State
 
 logger = logging.getLogger(__name__)
 
+# Tells apart the stored rows of a table that has no surrogate key, even identical ones.
+_ADDRESS = "struct(xxhash64(_metadata.file_path) AS file, _metadata.row_index AS index)"
+
 
 @dataclass(frozen=True)
 class Changes:
@@ -72,25 +76,42 @@ def sync(
     *,
     delete_missing: bool = True,
     hot: HotKeys | None = None,
+    on_changes: Callable[[DataFrame], None] = lambda changes: None,
 ) -> Changes:
-    """Merge a full snapshot into ``table``: one diff and one write, which also does the counting.
+    """Merge a full snapshot into ``table``, writing no more than its differences require.
 
-    Rows that the snapshot lacks are deleted, or kept as they are without ``delete_missing``.
+    An unchanged table keeps its folders, new rows alone are appended, and other changes rewrite
+    the partitions that they touch. Rows that the snapshot lacks are deleted, or kept as they are
+    without ``delete_missing``. If a table with rows changes, ``on_changes`` gets the diff of that.
     """
-    merged = _merged(draft, table, draft.read(table), wanted, delete_missing, hot)
-    return _store(draft, table, merged)
+    if not draft.row_count(table):
+        return _fill(draft, table, wanted)
+    pairs = _pairs(draft, table, _identified(draft, table), wanted, hot)
+    if not delete_missing:
+        pairs = pairs.where("after IS NOT NULL")
+    changes = _apply(draft, table, pairs, on_changes)
+    draft.declare(table)
+    return changes
 
 
 def upsert(draft: Draft, table: Table, batch: Batch, delete_where: str = "false") -> Changes:
     """Merge a batch with one row per key; its rows that satisfy ``delete_where`` are deletions.
 
-    Stored rows that the batch cannot touch are copied to the new version without a shuffle.
+    If the batch has a tally of its ``partitions``, no others are read.
     """
-    stored, key = draft.read(table), list(table.key)
-    touched = batch.near(stored, key).join(batch.rows.where(delete_where), key, "left_anti")
-    merged = _merged(draft, table, touched, batch.rows.where(f"NOT ({delete_where})"), False, None)
-    untouched = batch.far(stored, key).withColumn("operation", F.lit("none"))
-    return _store(draft, table, merged.unionByName(untouched.select(merged.columns)))
+    key, wanted = list(table.key), batch.rows.where(f"NOT ({delete_where})")
+    if not draft.row_count(table):
+        return _fill(draft, table, wanted)
+    stored = batch.near(_identified(draft, table, batch.tallies.get("partitions")), key)
+    return _apply(draft, table, _pairs(draft, table, stored.join(batch.rows, key, "semi"), wanted))
+
+
+def delete_matching(draft: Draft, table: Table, batch: Batch, columns: Sequence[str]) -> Changes:
+    """Delete the rows of ``table`` that agree with a row of the batch in ``columns``."""
+    if not draft.row_count(table):
+        return Changes()
+    doomed = batch.near(_identified(draft, table), columns).join(batch.rows, list(columns), "semi")
+    return _apply(draft, table, _pairs(draft, table, doomed, draft.read(table).where("false")))
 
 
 def add_members(draft: Draft, table: Table, members: DataFrame) -> Changes:
@@ -116,47 +137,92 @@ def add_to_totals(
     draft.replace(table, sums.where(f"{measures[0]} != 0"))
 
 
-def _merged(
-    draft: Draft,
-    table: Table,
-    stored: DataFrame,
-    wanted: DataFrame,
-    delete_missing: bool,
-    hot: HotKeys | None,
+def _fill(draft: Draft, table: Table, wanted: DataFrame) -> Changes:
+    rows = _with_consecutive_keys(draft, table, wanted.select(table.supplied))
+    return Changes(inserted=draft.replace(table, rows)["rows"])
+
+
+def _identified(state: State, table: Table, partitions: Sequence | None = None) -> DataFrame:
+    """The stored rows, each with a unique ``_row``."""
+    return state.read(table, partitions).selectExpr("*", f"{table.surrogate or _ADDRESS} AS _row")
+
+
+def _pairs(
+    draft: Draft, table: Table, stored: DataFrame, wanted: DataFrame, hot: HotKeys | None = None
 ) -> DataFrame:
-    """The rows to store, each with its ``operation``."""
-    unissued = (f"cast(NULL AS {table.types[name]}) AS {name}" for name in table.issued)
+    types = dict(stored.dtypes)
+    unissued = (f"cast(NULL AS {types[name]}) AS {name}" for name in (*table.issued, "_row"))
     wanted = wanted.selectExpr(*table.supplied, *unissued)
-    if draft.row_count(table) == 0:
-        return _with_consecutive_keys(draft, table, wanted.selectExpr("*", "'insert' AS operation"))
+    return compare(table, stored.select(wanted.columns), wanted, hot, _tie_break(draft, table))
+
+
+def _apply(
+    draft: Draft,
+    table: Table,
+    pairs: DataFrame,
+    on_changes: Callable[[DataFrame], None] = lambda changes: None,
+) -> Changes:
+    delta = _delta(draft, table, pairs)
+    changes = Changes(*(delta.tallies[name] for name in ("inserted", "updated", "deleted")))
+    logger.info("%s: %s", table.name, changes)
+    if not delta.count:
+        return changes
 
-    pairs = compare(table, stored.select(wanted.columns), wanted, hot, _tie_break(draft, table))
-    if delete_missing:
-        pairs = pairs.where("after IS NOT NULL")
     values = [*table.key, *latest([name for name in table.supplied if name not in table.key])]
-    if table.surrogate:
-        values.append(f"before.{table.surrogate}")
-    if time := table.load_time:
-        values.append(f"if(operation = 'update', NULL, before.{time}) AS {time}")
-    if not table.consecutive_keys:
-        return pairs.selectExpr("operation", *values)
-    known = pairs.where("before IS NOT NULL").selectExpr("operation", *values)
-    new = pairs.where("before IS NULL").selectExpr("operation", *values)
-    return known.unionByName(_with_consecutive_keys(draft, table, new))
+    new = delta.rows.where("operation = 'insert'").selectExpr(*values)
+    if changes.inserted:
+        new = _with_consecutive_keys(draft, table, new)
+    if changes.inserted == delta.count:
+        draft.append(table, new)
+    else:
+        _rewrite(draft, table, delta, values, new)
+    on_changes(delta.rows.where("operation != 'none'"))
+    return changes
 
 
-def _store(draft: Draft, table: Table, merged: DataFrame) -> Changes:
-    rows_before = draft.row_count(table)
-    written = draft.replace(
-        table,
-        merged,
+def _delta(draft: Draft, table: Table, pairs: DataFrame) -> Batch:
+    """The pairs that need a write: changes, and rows with a new position, link or spelling."""
+    own = {*table.issued, "_row"}
+    fields = pairs.schema["before"].dataType.names
+    alike = " AND ".join(f"before.{name} <=> after.{name}" for name in fields if name not in own)
+    # Of a row that only moved, nothing but what the warehouse gave it is needed again.
+    needed = (
+        f"before.{name}" if name in own else f"if(operation = 'none', NULL, before.{name}) AS {name}"
+        for name in fields
+    )
+    return Batch.hold(
+        pairs.where(f"operation != 'none' OR NOT ({alike or 'true'})").withColumn(
+            "before", F.expr(f"if(before IS NULL, NULL, struct({', '.join(needed)}))")
+        ),
+        draft.spark,
         inserted="count(if(operation = 'insert', 1, NULL))",
         updated="count(if(operation = 'update', 1, NULL))",
+        deleted="count(if(operation = 'delete', 1, NULL))",
+        **({"partitions": table.partition.values_present} if table.partition else {}),
     )
-    deleted = rows_before + written["inserted"] - written["rows"]
-    changes = Changes(written["inserted"], written["updated"], deleted)
-    logger.info("%s: %s", table.name, changes)
-    return changes
+
+
+def _rewrite(draft: Draft, table: Table, delta: Batch, values: list[str], new: DataFrame) -> None:
+    """Write the partitions that ``delta`` touches anew. ``values`` select a row from a pair."""
+
+    def part(condition: str, count: int, *columns: str) -> Batch:
+        return Batch(delta.rows.where(condition).selectExpr(*columns), count, {})
+
+    inserted, deleted = delta.tallies["inserted"], delta.tallies["deleted"]
+    partitions = delta.tallies.get("partitions")
+    kept = [f"before.{table.surrogate}"] if table.surrogate else []
+    removed = part("operation = 'delete'", deleted, *values, *kept)
+    if time := table.load_time:
+        kept.append(f"if(operation = 'update', NULL, before.{time}) AS {time}")
+    changed = delta.rows.where("operation IN ('update', 'none')").selectExpr(*values, *kept)
+
+    stored = _identified(draft, table, partitions)
+    outdated = part("operation != 'insert'", delta.count - inserted, "before._row")
+    spared = outdated.near(stored, ["_row"]).join(outdated.rows, "_row", "left_anti")
+    untouched = outdated.far(stored, ["_row"]).unionByName(spared).select(changed.columns)
+    rows = untouched.unionByName(changed).unionByName(new, allowMissingColumns=True)
+    added = part("operation != 'delete'", delta.count - deleted, *values)
+    draft.rewrite(table, rows, partitions, added, removed)
 
 
 def _with_consecutive_keys(draft: Draft, table: Table, new: DataFrame) -> DataFrame:

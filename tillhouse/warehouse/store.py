@@ -8,11 +8,13 @@ so a job that dies at any point has changed nothing and can simply be run again.
     <location>/_publications/0000000007.json
 """
 
+import hashlib
 import json
 import threading
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
 
@@ -21,18 +23,22 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.sql import identifier
 from tillhouse.operators import rules
-from tillhouse.operators.key_checks import KeyCheck, broken_keys
+from tillhouse.operators.joins import Batch
+from tillhouse.operators.key_checks import KeyCheck, Suspects, broken_keys
 from tillhouse.operators.numbering import INDEX_IN_TASK
 from tillhouse.runtime import files
 from tillhouse.warehouse.layout import Table, plain_types
 
-# Each append adds a folder. Beyond this many, the smaller half is rewritten as one.
+# Each partial write adds a folder. Beyond this many, the smaller half is rewritten as one.
 MAX_FOLDERS_PER_TABLE = 24
 # Task t numbers its new rows t, t + stride, t + 2 * stride, ... No stage has this many tasks.
 _KEY_STRIDE = 2**22
 _VERSION = "table_version"
+# No data is derived from this layer, so writing it cannot outdate the work of another job.
+_REPORTS = "reports."
 
 _writer_turns: dict[str, threading.RLock] = {}
+_numbering = threading.Lock()
 
 
 class ConstraintViolation(Exception):
@@ -51,13 +57,19 @@ class ConcurrentPublication(Exception):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A publication's entry for one table. ``folders`` maps each to its number of rows."""
+    """A publication's entry for one table.
+
+    ``folders`` maps each to its number of current rows. ``superseded`` lists, per folder, the
+    values of the ``partition`` column that a later folder has taken over.
+    """
 
     columns: dict[str, str]
     format: str
     folders: dict[str, int]
     unique_keys: list[list[str]]
     foreign_keys: list[list[str]]
+    partition: str | None = None
+    superseded: dict[str, list] = field(default_factory=dict)
 
     @classmethod
     def of(cls, table: Table, folders: dict[str, int]) -> "StoredTable":
@@ -65,7 +77,13 @@ class StoredTable:
         unique = [list(r.columns) for r in table.rules if isinstance(r, rules.UniqueKey)]
         links = [r for r in table.rules if isinstance(r, rules.ForeignKey)]
         foreign = [[link.columns[0], link.parent, link.parent_column] for link in links]
-        return cls(dict(table.columns), table.format, folders, unique, foreign)
+        partition = table.partition and table.partition.column
+        return cls(dict(table.columns), table.format, folders, unique, foreign, partition)
+
+    def has_layout_of(self, table: Table) -> bool:
+        """Whether its folders and new ones of ``table`` can be read together."""
+        folded_alike = not table.partition or table.partition.column in (self.partition, *self.columns)
+        return folded_alike and plain_types(self.columns) == table.types
 
     def key_checks(self, name: str) -> list[KeyCheck]:
         """The checks that prove the keys of the table ``name``."""
@@ -104,29 +122,46 @@ class State:
         """The highest surrogate key ever stored in ``table``, even if its row is gone."""
         return self.marks.get(_key_mark(table), 0)
 
-    def read(self, table: Table | str) -> DataFrame:
-        """The rows of a table. A declared table that was never written is empty."""
+    def content_id(self, table: Table) -> int:
+        """A number that two states share if they hold the very same files of ``table``."""
+        stored = self._entry(table)
+        listing = json.dumps([stored.folders, stored.superseded], sort_keys=True)
+        return int(hashlib.sha256(listing.encode()).hexdigest()[:15], 16)
+
+    def read(self, table: Table | str, partitions: Sequence | None = None) -> DataFrame:
+        """The rows of a table, or of some of its ``partitions``.
+
+        A declared table that was never written is empty.
+        """
         name = _name(table)
-        if isinstance(table, Table) and name not in self.tables:
-            return self._scan(name, StoredTable.of(table, {}))
-        stored = self.tables[name]
-        # Folders never change, so their files need to be listed only once.
-        version = (name, *stored.columns, *stored.folders)
-        if version not in self._scans:
-            self._scans[version] = self._scan(name, stored)
-        return self._scans[version]
+        stored = self._entry(table) if isinstance(table, Table) else self.tables[name]
+        rows = self._scan(name, stored)
+        if partitions is not None and stored.folders:
+            rows = table.partition.only(rows, partitions)
+        return rows.select(*map(identifier, stored.columns))
+
+    def _entry(self, table: Table) -> StoredTable:
+        return self.tables.get(table.name) or StoredTable.of(table, {})
 
     def _scan(self, name: str, stored: StoredTable) -> DataFrame:
+        """The current rows of the entry's folders, with the columns that name the folders."""
         types = {identifier(column): kind for column, kind in plain_types(stored.columns).items()}
         if not stored.folders:
             nulls = (f"cast(NULL AS {kind}) AS {column}" for column, kind in types.items())
             return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-        return (
-            self.spark.read.schema(", ".join(map(" ".join, types.items())))
-            .option("basePath", f"{self.location}/{name.replace('.', '/')}")
-            .load([f"{self.location}/{folder}" for folder in stored.folders], stored.format)
-            .drop(_VERSION)
-        )
+        # Folders never change, so their files need to be listed only once.
+        listing = (name, *stored.columns, *stored.folders)
+        if listing not in self._scans:
+            self._scans[listing] = (
+                self.spark.read.schema(", ".join(map(" ".join, types.items())))
+                .option("basePath", f"{self.location}/{name.replace('.', '/')}")
+                .load([f"{self.location}/{folder}" for folder in stored.folders], stored.format)
+            )
+        rows = self._scans[listing]
+        for folder, values in stored.superseded.items():
+            elsewhere = F.col(_VERSION) != _version_of(folder)
+            rows = rows.where(elsewhere | ~F.col(stored.partition).isin(values))
+        return rows
 
 
 @dataclass
@@ -136,8 +171,12 @@ class Draft(State):
     Different tables may be written from different threads.
     """
 
+    base: State | None = None
     time: datetime = field(default_factory=lambda: datetime.now(timezone.utc).replace(tzinfo=None))
-    replaced: set[str] = field(default_factory=set)
+    # What check_keys has to look at: whole tables, rows added to some partitions, rows removed.
+    _replaced: set[str] = field(default_factory=set)
+    _added: list[tuple[Table, Batch, Sequence | None]] = field(default_factory=list)
+    _removed: list[tuple[Table, Batch]] = field(default_factory=list)
 
     def replace(self, table: Table, rows: DataFrame, **tallies: str) -> dict:
         """Make ``rows`` the whole content of ``table``.
@@ -147,45 +186,124 @@ class Draft(State):
         """
         folders, measured = self._write(table, rows, tallies)
         self.tables[table.name] = StoredTable.of(table, folders)
-        self.replaced.add(table.name)
+        self._replaced.add(table.name)
         return measured
 
     def append(self, table: Table, rows: DataFrame, **tallies: str) -> dict:
-        """Add ``rows`` to ``table`` without reading what it holds; otherwise like ``replace``.
+        """Add ``rows`` to ``table`` without rewriting what it holds; otherwise like ``replace``.
 
-        Only the constraints on single rows are checked. The caller sees to it that the keys are
-        new and that the foreign keys come from this draft's tables.
+        Their keys are checked among themselves and against the stored ones before publication.
         """
-        stored = self.tables.get(table.name) or StoredTable.of(table, {})
-        if plain_types(stored.columns) != table.types:
-            raise ValueError(f"{table.name} is stored in another layout; upgrade it first")
-        added, measured = self._write(table, rows, tallies)
-        folders = stored.folders | added
-        if len(folders) > MAX_FOLDERS_PER_TABLE:
-            smallest = sorted(folders, key=folders.get)[: len(folders) // 2]
-            small = replace(stored, folders={folder: folders.pop(folder) for folder in smallest})
-            folders |= self._write(table, self._scan(table.name, small), {})[0]
-        self.tables[table.name] = replace(stored, folders=folders)
+        stored = self._extensible(table)
+        touched = table.partition.values_present if table.partition else "max(int(NULL))"
+        folders, measured = self._write(table, rows, {**tallies, "_partitions": touched})
+        partitions = measured.pop("_partitions")
+        if folders and stored.key_checks(table.name):
+            # Keys that were issued just now lie above all others and need no proof.
+            issued = [name for name in table.issued if name not in rows.columns]
+            new = self._scan(table.name, StoredTable.of(table, folders)).drop(*issued)
+            self._added.append((table, Batch(new, measured["rows"], {}), partitions))
+        self._extend(table, stored, folders)
         return measured
 
+    def rewrite(
+        self,
+        table: Table,
+        rows: DataFrame,
+        partitions: Sequence | None,
+        added: Batch | None = None,
+        removed: Batch | None = None,
+    ) -> None:
+        """Make ``rows`` the content of some ``partitions`` of ``table``, or of all for ``None``.
+
+        The caller may name the rows that are new or changed and those that are gone. Only their
+        keys are checked then, and otherwise those of the whole table.
+        """
+        stored = self._extensible(table)
+        folders, _ = self._write(table, rows, {})
+        self._extend(table, self._without(table, stored, partitions), folders)
+        if added is None or removed is None:
+            self._replaced.add(table.name)
+        else:
+            self._added.append((table, added, partitions))
+            self._removed.append((table, removed))
+
+    def declare(self, table: Table) -> None:
+        """Hold the stored rows to the keys of ``table`` from now on."""
+        stored = self._extensible(table)
+        declared = replace(StoredTable.of(table, stored.folders), superseded=stored.superseded)
+        if declared.key_checks(table.name) != stored.key_checks(table.name):
+            self.tables[table.name] = replace(declared, columns=stored.columns)
+            self._replaced.add(table.name)
+
     def clear(self, table: Table) -> None:
         """Empty ``table`` and start its surrogate keys from 1 again."""
         self.tables[table.name] = StoredTable.of(table, {})
         self.marks.pop(_key_mark(table), None)
-        self.replaced.add(table.name)
+        self._replaced.add(table.name)
 
     def check_keys(self) -> None:
-        """Check the unique and foreign keys that a replaced table could have broken."""
-        due = [
+        """Check the unique and foreign keys that the writes since the last check could break."""
+        checks = [
             check
             for name, stored in self.tables.items()
             for check in stored.key_checks(name)
-            if stored.folders and {check.table, check.parent} & self.replaced
+            if stored.folders
         ]
-        if broken := broken_keys(due, self.read):
+        whole = [check for check in checks if {check.table, check.parent} & self._replaced]
+        partial = [part for check in checks if check not in whole for part in self._suspects(check)]
+        if broken := broken_keys(whole, self.read, partial):
             name = next(iter(broken)).table
             violations = {str(check): n for check, n in broken.items() if check.table == name}
             raise ConstraintViolation(name, violations)
+        self._replaced, self._added, self._removed = set(), [], []
+
+    def _suspects(self, check: KeyCheck) -> Iterator[Suspects]:
+        """The rows that share a key of ``check`` with an added or a removed row."""
+        for table, added, partitions in self._added:
+            if table.name != check.table or not added.count:
+                continue
+            if check.parent:
+                wanted = added.renamed(check.columns, check.parent_columns)
+                parents = wanted.near(self.read(check.parent), check.parent_columns)
+                yield Suspects(check, added.rows, parents)
+            elif set(check.columns) <= set(added.rows.columns):
+                same_folders = table.partition and table.partition.source in check.columns
+                stored = self.read(table, partitions if same_folders else None)
+                yield Suspects(check, added.near(stored, check.columns))
+        for table, removed in self._removed:
+            if table.name == check.parent and removed.count:
+                links = removed.renamed(check.parent_columns, check.columns)
+                parents = removed.near(self.read(table), check.parent_columns)
+                yield Suspects(check, links.near(self.read(check.table), check.columns), parents)
+
+    def _extensible(self, table: Table) -> StoredTable:
+        stored = self._entry(table)
+        if not stored.has_layout_of(table):
+            raise ValueError(f"{table.name} is stored in another layout; upgrade it first")
+        return replace(stored, partition=table.partition and table.partition.column)
+
+    def _without(self, table: Table, stored: StoredTable, partitions: Sequence | None) -> StoredTable:
+        """The entry less some partitions. A folder that has no others is no longer listed."""
+        if partitions is None or not stored.folders:
+            return replace(stored, folders={})
+        leaving = table.partition.only(self._scan(table.name, stored), partitions)
+        named = {_version_of(folder): folder for folder in stored.folders}
+        folders, superseded = dict(stored.folders), dict(stored.superseded)
+        for version, value, rows in leaving.groupBy(_VERSION, stored.partition).count().collect():
+            folders[named[version]] -= rows
+            superseded[named[version]] = sorted([*superseded.get(named[version], ()), value])
+        folders = {folder: rows for folder, rows in folders.items() if rows}
+        return replace(stored, folders=folders, superseded=superseded)
+
+    def _extend(self, table: Table, stored: StoredTable, new_folders: dict[str, int]) -> None:
+        folders = stored.folders | new_folders
+        if len(folders) > MAX_FOLDERS_PER_TABLE:
+            smallest = sorted(folders, key=folders.get)[: len(folders) // 2]
+            small = replace(stored, folders={folder: folders.pop(folder) for folder in smallest})
+            folders |= self._write(table, self._scan(table.name, small), {})[0]
+        superseded = {f: values for f, values in stored.superseded.items() if f in folders}
+        self.tables[table.name] = replace(stored, folders=folders, superseded=superseded)
 
     def _write(
         self, table: Table, rows: DataFrame, tallies: Mapping[str, str]
@@ -208,12 +326,13 @@ class Draft(State):
             **tallies,
         }
         folder = f"{table.name.replace('.', '/')}/{_VERSION}=v{self.number}-{uuid.uuid4().hex}"
+        folded_by = [table.partition.column] if table.partition else []
         observation = Observation()
         (
             self._complete(table, rows)
             .observe(observation, *(F.expr(f"{sql} AS `{n}`") for n, sql in measures.items()))
-            .selectExpr(*map(identifier, table.columns))
-            .write.partitionBy([table.partition.column] if table.partition else [])
+            .selectExpr(*map(identifier, dict.fromkeys([*table.columns, *folded_by])))
+            .write.partitionBy(folded_by)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
             .save(f"{self.location}/{folder}", table.format)
         )
@@ -248,23 +367,25 @@ class Warehouse:
 
     def state(self) -> State:
         """The last publication; an empty state if there is none."""
-        recent = self._recent_states(1)
-        return recent[0] if recent else State(self.spark, self.location)
+        return self._state(self._last_number())
 
     def read(self, table: Table | str) -> DataFrame:
         """One table of the last publication. To read several that agree, take a ``state``."""
         return self.state().read(table)
 
     @contextmanager
-    def publication(self) -> Iterator[Draft]:
+    def publication(self, take_turns: bool = True) -> Iterator[Draft]:
         """Yield a draft, and publish it if the block ends normally and all constraints hold.
 
-        The jobs and streams of one application take turns. If another application publishes in
-        the meantime, :class:`ConcurrentPublication` is raised.
+        The jobs and streams of one application take turns; reports need not. What others publish
+        in the meantime is kept, provided that the two wrote different tables and one of them only
+        reports. Otherwise :class:`ConcurrentPublication` is raised.
         """
-        with _writer_turns.setdefault(self.location, threading.RLock()):
+        turn = _writer_turns.setdefault(self.location, threading.RLock())
+        with turn if take_turns else nullcontext():
             base = self.state()
-            draft = Draft(self.spark, self.location, base.number + 1, base.tables, base.marks)
+            contents = dict(base.tables), dict(base.marks)
+            draft = Draft(self.spark, self.location, base.number + 1, *contents, base=base)
             yield draft
             draft.check_keys()
             self._publish(draft)
@@ -274,35 +395,75 @@ class Warehouse:
 
         They hold old versions and the output of failed jobs, and may be removed while no job runs.
         """
-        used = {
-            folder.rpartition("/")[2]
-            for state in self._recent_states(kept_publications)
-            for stored in state.tables.values()
-            for folder in stored.folders
-        }
-        present = files.matching(self.spark, f"{self.location}/*/*/{_VERSION}=*")
-        return [path for path in present if path.rpartition("/")[2] not in used]
-
-    @property
-    def _log(self) -> str:
-        return f"{self.location}/_publications"
+        last = self._last_number()
+        # Per folder in use, the subfolders that every publication which lists it has superseded.
+        spare: dict[str, set[str]] = {}
+        for number in range(max(last - kept_publications, 0) + 1, last + 1):
+            for stored in self._state(number).tables.values():
+                for folder in stored.folders:
+                    parts = {f"{stored.partition}={v}" for v in stored.superseded.get(folder, ())}
+                    spare.setdefault(_version_of(folder), parts).intersection_update(parts)
+        unused = []
+        for path in files.matching(self.spark, f"{self.location}/*/*/{_VERSION}=*"):
+            parts = spare.get(_version_of(path))
+            unused += [path] if parts is None else [f"{path}/{part}" for part in sorted(parts)]
+        return unused
 
     def _publish(self, draft: Draft) -> None:
-        tables = {name: asdict(stored) for name, stored in sorted(draft.tables.items())}
-        document = json.dumps({"tables": tables, "marks": draft.marks}, indent=1)
-        try:
-            files.create_text(self.spark, f"{self._log}/{draft.number:010}.json", document)
-        except FileExistsError as error:
-            raise ConcurrentPublication(f"{error} was published meanwhile; run again") from error
-
-    def _recent_states(self, count: int) -> list[State]:
-        states = []
-        for path in files.matching(self.spark, f"{self._log}/*.json", last=count):
-            document = json.loads(files.read_text(self.spark, path))
-            number = int(path.rpartition("/")[2].removesuffix(".json"))
-            tables = {name: StoredTable(**entry) for name, entry in document["tables"].items()}
-            states.append(State(self.spark, self.location, number, tables, document["marks"]))
-        return states
+        while True:
+            tables = {name: asdict(stored) for name, stored in sorted(draft.tables.items())}
+            document = json.dumps({"tables": tables, "marks": draft.marks}, indent=1)
+            try:
+                with _numbering:
+                    return files.create_text(self.spark, self._path(draft.number), document)
+            except FileExistsError:
+                _rebase(draft, self.state())
+
+    def _path(self, number: int) -> str:
+        return f"{self.location}/_publications/{number:010}.json"
+
+    def _last_number(self) -> int:
+        """Publications are numbered without gaps, so the last is found without listing them."""
+
+        def is_free(number: int) -> bool:
+            return not files.exists(self.spark, self._path(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
+
+    def _state(self, number: int) -> State:
+        if not number:
+            return State(self.spark, self.location)
+        document = json.loads(files.read_text(self.spark, self._path(number)))
+        tables = {name: StoredTable(**entry) for name, entry in document["tables"].items()}
+        return State(self.spark, self.location, number, tables, document["marks"])
+
+
+def _rebase(draft: Draft, latest: State) -> None:
+    """Put the draft on top of what was published meanwhile, unless that outdates it."""
+
+    def changed(before: Mapping, after: Mapping) -> set[str]:
+        return {name for name in {*before, *after} if before.get(name) != after.get(name)}
+
+    base = draft.base
+    ours, theirs = (
+        changed(base.tables, state.tables) | changed(base.marks, state.marks)
+        for state in (draft, latest)
+    )
+    reports_only = any(all(name.startswith(_REPORTS) for name in side) for side in (ours, theirs))
+    if ours & theirs or not reports_only or latest.number < draft.number:
+        raise ConcurrentPublication(f"publication {draft.number} appeared meanwhile; run again")
+    for own, published in ((draft.tables, latest.tables), (draft.marks, latest.marks)):
+        for name in theirs:
+            own.pop(name, None)
+        own.update({name: published[name] for name in theirs & published.keys()})
+    draft.base, draft.number = latest, latest.number + 1
+
+
+def _version_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
 
 
 def _name(table: Table | str) -> str:

@@ -19,8 +19,14 @@ def _typed(kind: str, *names: str) -> dict[str, str]:
 
 
 def _by_month(time: str) -> Partition:
-    """Folders by the number ``yyyyMM`` of a time; 0 where there is none."""
-    return Partition("order_month", f"coalesce(year({time}) * 100 + month({time}), 0)")
+    """Folders by the number ``yyyyMM`` of the order's time; 0 where there is none."""
+    month = f"coalesce(year({time}) * 100 + month({time}), 0)"
+    return Partition("order_month", month, "order_date")
+
+
+# A change to one customer rewrites one of this many folders.
+CUSTOMER_BUCKETS = 16
+_BY_CUSTOMER = Partition("bucket", f"pmod(hash(customer_id), {CUSTOMER_BUCKETS})", "customer_id")
 
 
 def _raw(name: str, position: str, columns: dict[str, str], key: tuple[str, ...]) -> Table:
@@ -50,6 +56,7 @@ CLEAN_CUSTOMERS = Table(
     key=("customer_id",),
     load_time="staged_at",
     rules=(unique("customer_id"),),
+    partition=_BY_CUSTOMER,
 )
 
 CLEAN_PRODUCTS = Table(
@@ -93,7 +100,13 @@ CLEAN_ORDERS = Table(
 )
 
 
-def _dimension(name: str, surrogate: str, key: str, attributes: dict[str, str]) -> Table:
+def _dimension(
+    name: str,
+    surrogate: str,
+    key: str,
+    attributes: dict[str, str],
+    partition: Partition | None = None,
+) -> Table:
     return Table(
         f"mart.{name}",
         {surrogate: "bigint not null", key: "string not null", **attributes},
@@ -101,6 +114,7 @@ def _dimension(name: str, surrogate: str, key: str, attributes: dict[str, str])
         surrogate=surrogate,
         consecutive_keys=True,
         rules=(unique(surrogate), unique(key)),
+        partition=partition,
     )
 
 
@@ -113,6 +127,7 @@ DIM_CUSTOMER = _dimension(
         **_typed("string", "country", "segment"),
         "customer_created_at": "timestamp_ntz",
     },
+    _BY_CUSTOMER,
 )
 DIM_PRODUCT = _dimension(
     "dim_product", "product_key", "sku", {"category": "string", "is_active": "boolean"}
@@ -161,8 +176,15 @@ FACT = Table(
     rules=(*_FACT_RULES, unique_together("business event is unique", BUSINESS_EVENT)),
     partition=_by_month("order_date"),
 )
-# The full refresh cleans less: it loads lines without an order id, and several lines per event.
-REFRESHED_FACT = replace(FACT, columns={**FACT.columns, "order_id": "string"}, rules=_FACT_RULES)
+# The full refresh cleans less: it loads several lines per event.
+REFRESHED_FACT = replace(FACT, rules=_FACT_RULES)
+# An adopted fact whose lines know their day but not their time, until a load tells it.
+UNTIMED_FACT = replace(
+    REFRESHED_FACT,
+    columns={c: kind for c, kind in FACT.columns.items() if c not in ("order_date", "order_month")},
+    key=("order_id", "customer_id", "sku", "channel", "order_date_key"),
+    partition=None,
+)
 
 CORE_TABLES = {
     table.name: table
@@ -212,6 +234,28 @@ CUSTOMER_KEY_MAP = replace(
     name="audit.customer_keys",
     columns={"customer_key": "bigint not null", "customer_id": "string not null"},
     rules=(unique("customer_key"),),
+    partition=None,
+)
+LINE_AMOUNTS = ("quantity", "unit_price", "unit_cost", "total_price", "total_cost")
+_LINE_IMAGE = ",".join(f"{name}:{FACT.types[name]}" for name in (FACT.surrogate, *LINE_AMOUNTS))
+# What the latest merge that changed the fact did to it.
+FACT_CHANGES = Table(
+    "audit.fact_changes",
+    {
+        **{name: _TYPED_LINE[name] for name in BUSINESS_EVENT},
+        "operation": "string not null",
+        **_typed(f"struct<{_LINE_IMAGE}>", "before", "after"),
+    },
+)
+REFUSED_ROWS = Table(
+    "audit.refused_rows",
+    {
+        "table_name": "string not null",
+        "line_no": "bigint not null",
+        **_typed("string not null", "outcome", "offered_row"),
+        "refused_at": "timestamp_ntz not null",
+    },
+    load_time="refused_at",
 )
 
 WEB_STORE = Table(
@@ -226,6 +270,15 @@ WEB_STORE = Table(
     surrogate="app_order_key",
     rules=(unique("app_order_key"),),
 )
+WEB_COLLISIONS = Table(
+    "audit.web_order_collisions",
+    {
+        **{name: kind for name, kind in WEB_STORE.columns.items() if name != "request_id"},
+        "reason": "string not null",
+    },
+    key=("order_id",),
+    position="app_order_key",
+)
 REQUEST_LEDGER = Table(
     "intake.requests",
     {
@@ -257,6 +310,11 @@ STREAMED_LINES = Table(
     rules=_LINE_RANGES,
 )
 STREAMED_QUARANTINE = replace(QUARANTINE, name="live.rejected_order_lines")
+STREAMED_WINNERS = Table(
+    "live.customer_winners",
+    {"customer_id": "string not null", "rank": "struct<filled:int,deciding:timestamp_ntz>"},
+    partition=_BY_CUSTOMER,
+)
 SALES_CANDIDATES = Table(
     "live.sales_candidates",
     {
@@ -301,7 +359,7 @@ FILE_QUALITY = Table(
     load_time="checked_at",
 )
 
-_DOCUMENT_PER_TABLE = Partition("document", "replace(table_name, '.', '_')")
+_DOCUMENT_PER_TABLE = Partition("document", "replace(table_name, '.', '_')", "table_name")
 QUALITY_RESULTS = Table(
     "reports.quality_results",
     {
@@ -347,8 +405,16 @@ PROFILES = Table(
     format="json",
 )
 
+# One set of tiles per choice of filters, which are stored as JSON: '{}' for the whole business.
 DASHBOARD_TILES = Table(
-    "reports.dashboard_tiles", {"tile": "string not null", "label": "string", "value": "double"}
+    "reports.dashboard_tiles",
+    {
+        "tile": "string not null",
+        "label": "string",
+        "value": "double",
+        **_typed("string not null", "filters", "selection"),
+    },
+    partition=Partition("selection", "if(filters = '{}', 'all', 'f' || md5(filters))", "filters"),
 )
 CYCLE_LOG = Table(
     "reports.cycles",

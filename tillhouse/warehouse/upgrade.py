@@ -1,18 +1,25 @@
 """Taking over tables from an older warehouse and bringing them to the current layout."""
 
 import logging
+from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sql import literal
 from tillhouse.model import FILE, ORDER_CELLS
+from tillhouse.operators.diff import diff, latest
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.numbering import number_within
+from tillhouse.operators.skew import find_hot_keys
+from tillhouse.runtime.parallel import run_together
 from tillhouse.runtime.scratch import materialize
+from tillhouse.warehouse import tables
 from tillhouse.warehouse.layout import Table, plain_types
-from tillhouse.warehouse.store import Draft, Warehouse
-from tillhouse.warehouse.tables import CORE_TABLES, REFRESHED_FACT
+from tillhouse.warehouse.store import Draft, State, Warehouse
+from tillhouse.warehouse.tables import CORE_TABLES, FACT, REFRESHED_FACT, UNTIMED_FACT
 
 logger = logging.getLogger(__name__)
 
@@ -30,31 +37,103 @@ _OLD_LOAD_TIME = "created_at"
 
 
 def import_table(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
-    """Store ``rows`` under the name of ``table`` just as they are, whatever their layout.
+    """:func:`import_tables` for a single table."""
+    import_tables(warehouse, {table.name: rows})
 
-    Import dimensions to keep their surrogate keys. The fact need not be imported, since the next
-    load derives it.
+
+def import_tables(warehouse: Warehouse, old_tables: Mapping[str, DataFrame]) -> None:
+    """Store frames under the names of core tables just as they are, whatever their layouts.
+
+    The next load upgrades them, and the rows that survive it keep their surrogate keys.
     """
-    surrogate = table.surrogate if table.surrogate in rows.columns else None
+
+    def store(draft: Draft, name: str, rows: DataFrame) -> None:
+        key = CORE_TABLES[name].surrogate
+        layout = Table(name, dict(rows.dtypes), surrogate=key if key in rows.columns else None)
+        draft.replace(layout, rows)
+
     with warehouse.publication() as draft:
-        draft.replace(Table(table.name, dict(rows.dtypes), surrogate=surrogate), rows)
+        run_together(draft.spark, [partial(store, draft, *old) for old in old_tables.items()])
 
 
 def upgrade_tables(draft: Draft, run_time: datetime | None = None) -> list[str]:
-    """Rewrite the core tables whose stored layout is not a current one, and name them."""
+    """Rewrite the core tables whose stored layout is not a current one, and name them.
+
+    Old tables that break a key are refused here, before a merge could hide the damage.
+    """
     outdated = [
         name
-        for name, stored in draft.tables.items()
-        if name in CORE_TABLES
-        and stored.columns not in (CORE_TABLES[name].columns, REFRESHED_FACT.columns)
+        for name, table in CORE_TABLES.items()
+        if (stored := draft.tables.get(name))
+        and not (stored.columns == table.columns and stored.has_layout_of(table))
     ]
+    writes = []
     for name in outdated:
         logger.info("Upgrading %s from %s", name, plain_types(draft.tables[name].columns))
-        table = CORE_TABLES[name]
-        draft.replace(table, upgraded_rows(draft.read(name), table, run_time or draft.time))
+        table, rows = CORE_TABLES[name], draft.read(name)
+        if table is FACT:
+            table = REFRESHED_FACT if "order_date" in rows.columns else UNTIMED_FACT
+            rows = with_natural_keys(draft)
+        writes.append(partial(draft.replace, table, upgraded_rows(rows, table, run_time or draft.time)))
+    if writes:
+        run_together(draft.spark, writes)
+        draft.check_keys()
     return outdated
 
 
+def with_natural_keys(state: State) -> DataFrame:
+    """The stored fact with the ids that it lacks taken from its dimensions; null for orphans."""
+    members = {
+        "customer_id": (tables.DIM_CUSTOMER, "customer_key"),
+        "sku": (tables.DIM_PRODUCT, "product_key"),
+        "channel": (tables.DIM_CHANNEL, "channel_key"),
+    }
+    lines = state.read(FACT)
+    lines = lines.withColumns({link: F.col(link).cast("long") for _, link in members.values()})
+    hot = find_hot_keys(lines, [link for _, link in members.values()])
+    for name, (dimension, link) in members.items():
+        if name not in lines.columns:
+            columns = f"bigint({link}) AS {link}", f"{dimension.key[0]} AS {name}"
+            ids = state.read(dimension).selectExpr(*columns)
+            lines = lookup(lines, ids, [link], hot, ["order_id", "order_date_key"], "left")
+    return lines
+
+
+def time_adopted_lines(draft: Draft, wanted: DataFrame) -> None:
+    """If the stored fact knows only days, give its lines the times of the ``wanted`` ones.
+
+    The lines of one order, member set and day pair off first with first: stored ones by key and
+    wanted ones by time. A line left over is set at midnight, and the merge then deletes it.
+    """
+    if "order_date" in draft.read(FACT).columns:
+        return
+    key, turn = UNTIMED_FACT.key, F.struct(FACT.surrogate, "order_date")
+    stored = draft.read(FACT).withColumn("order_date", F.lit(None).cast("timestamp_ntz"))
+    timed = stored.where("false").unionByName(wanted.select(*key, "order_date"), True)
+    pairs = diff(stored.withColumn("turn", turn), timed.withColumn("turn", turn), key, [], order="turn")
+    midnight = "to_timestamp_ntz(lpad(string(order_date_key), 8, '0'), 'yyyyMMdd')"
+    lines = pairs.where("before IS NOT NULL").selectExpr(
+        *key,
+        *(f"before.{name}" for name in UNTIMED_FACT.columns if name not in key),
+        f"coalesce(after.order_date, {midnight}) AS order_date",
+    )
+    draft.replace(REFRESHED_FACT, lines)
+
+
+def adopted_lines(old: State, loaded: State) -> DataFrame:
+    """What a load made of each line of an adopted fact, and the lines that it added."""
+    key, amounts = FACT.surrogate, ("quantity", "unit_price", "unit_cost")
+    published = ("order_date", "total_price", "total_cost")
+    after = loaded.read(FACT).select(key, *UNTIMED_FACT.key, *amounts, *published)
+    before = with_natural_keys(old).select(key, *UNTIMED_FACT.key, *amounts)
+    return diff(after.where("false").unionByName(before, True), after, [key], amounts).selectExpr(
+        *latest(UNTIMED_FACT.key),
+        "operation",
+        *(f"if({side} IS NULL, NULL, {key}) AS key_{side}" for side in ("before", "after")),
+        *(f"after.{name}" for name in published),
+    )
+
+
 def upgraded_rows(rows: DataFrame, table: Table, run_time: datetime) -> DataFrame:
     """Add and fill the columns of ``table`` that ``rows`` lack or leave null.
 
