@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 # No broadcast, and any key of twenty rows is hot, so small tables take the plans of large ones.
 AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.tillhouse.hotKeyRows": "20"}
 
-ODD_TEXTS = [None, "", " \t\r\n\v\f", "\n\n", "one", "İK ß ǅ \U0001f600 é\N{NO-BREAK SPACE}x \0", "a b\r\nc"]
+ODD_TEXTS = [
+    None, "", " \t\r\n\v\f", "\n\n", "one", "İK ß ǅ \U0001f600 é\N{NO-BREAK SPACE}x \0", "a b\r\nc"
+]
 
 # Names that the operators use for their own working columns, and one that needs quoting.
 CLASHING = (
@@ -25,7 +27,9 @@ def prose(seed: int, n_words: int) -> str:
     """Sentences of nonsense words; the same for the same seed."""
     draw = random.Random(seed)
     words = ["".join(draw.choices(_SYLLABLES, k=draw.randint(1, 4))) for _ in range(n_words)]
-    return " ".join(" ".join(words[at : at + 12]).capitalize() + "." for at in range(0, n_words, 12))
+    return " ".join(
+        " ".join(words[at : at + 12]).capitalize() + "." for at in range(0, n_words, 12)
+    )
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

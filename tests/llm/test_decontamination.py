@@ -27,7 +27,10 @@ def planted() -> list[tuple]:
             " ".join([*words[:half], "changed", *words[half + 1 :]]),
             " ".join([*words[:half], prose(n + 50, 400), *words[half:]]),
         ]
-        texts += [f"{prose(n + 100, 7 * k + n)} {text} {prose(n + 200, k)}" for k, text in enumerate(variants)]
+        texts += [
+            f"{prose(n + 100, 7 * k + n)} {text} {prose(n + 200, k)}"
+            for k, text in enumerate(variants)
+        ]
     texts.append(f"{prose(300, 200_000)} {ITEMS[3][1]}")
     return [*enumerate(texts), (None, ITEMS[4][1]), (None, ITEMS[4][1]), (None, ITEMS[5][1])]
 

@@ -16,7 +16,8 @@ SINGLE_PAGES = {
         "See this long link"
     ),
     """<p>teaser</p><article><header><h1>Title</h1>today</header><p>body<div class="ad-slot">buy
-    </div><p hidden>no<form>mail</form></article><div id=userComments><article>first!</article>""": (
+    </div><p hidden>no<form>mail</form></article>
+    <div id=userComments><article>first!</article>""": (
         "Title\nbody"
     ),
     "<form><div class='has-sidebar'><h1>Title</h1><p>body<div class=sidebar>s": "Title\nbody",

@@ -93,9 +93,13 @@ def test_the_gated_scan_equals_a_search_with_every_rule(spark):
 
 
 def test_length_beats_priority_and_priority_settles_overlaps(spark):
-    rules = parse_rules("inner ; b ; b \n left ; a ; a b c \n right ; d ; c d \n twin ; z ; z z", 1.0)
+    rules = parse_rules(
+        "inner ; b ; b \n left ; a ; a b c \n right ; d ; c d \n twin ; z ; z z", 1.0
+    )
     (row,) = collect(scan_licenses(documents(spark, [(1, "a b c d, z z z")]), rules))
-    standing = [(hit["label"], hit["first_word"]) for hit in row["detections"] if not hit["suppressed"]]
+    standing = [
+        (hit["label"], hit["first_word"]) for hit in row["detections"] if not hit["suppressed"]
+    ]
     assert standing == [("left", 0), ("twin", 4)]
 
 

@@ -13,7 +13,10 @@ from tillhouse.session import overridden
 HOT, OF_FIVE, OF_FOUR = (prose(seed, 14) for seed in (1, 2, 3))
 ROWS = [
     *enumerate(ODD_TEXTS),
-    *((n, f"{prose(n, 20)}\n \t{HOT.encode().upper().decode() if n % 2 else HOT}\r\n") for n in range(10, 70)),
+    *(
+        (n, f"{prose(n, 20)}\n \t{HOT.encode().upper().decode() if n % 2 else HOT}\r\n")
+        for n in range(10, 70)
+    ),
     *((n, f"{OF_FIVE}\n\n{OF_FIVE}") for n in range(70, 75)),
     *((n, f"{OF_FOUR}\n{OF_FOUR}") for n in (80, 81, 82, 83, 83, 83)),
     *((n, f"{'é' * 39}\n{'é' * 40}\n{'ÉÜ'[n % 2] * 40}") for n in range(90, 96)),

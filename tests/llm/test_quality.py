@@ -1,4 +1,4 @@
-"""The random field against enumerating all labellings, and quality measures against plain counts."""
+"""The random field against enumerating all labellings, and the measures against plain counts."""
 
 from collections import Counter
 from itertools import pairwise, product
@@ -15,7 +15,9 @@ STARTS = np.array([1, 0, 0, 0, 0, 1, 1, 0, 0], bool)
 
 def labellings(model: ChainCrf, features: np.ndarray) -> dict[tuple, float]:
     def score(labels: tuple) -> float:
-        moves = (model.transitions[move] for move, new in zip(pairwise(labels), STARTS[1:]) if not new)
+        moves = (
+            model.transitions[move] for move, new in zip(pairwise(labels), STARTS[1:]) if not new
+        )
         return features @ model.weights @ labels + sum(moves)
 
     return {labels: score(labels) for labels in product((0, 1), repeat=len(STARTS))}
@@ -24,7 +26,8 @@ def labellings(model: ChainCrf, features: np.ndarray) -> dict[tuple, float]:
 @pytest.mark.parametrize("seed", range(10))
 def test_viterbi_and_likelihood_agree_with_enumeration(seed):
     draw = np.random.default_rng(seed)
-    values, features, labels = draw.normal(size=7), draw.normal(size=(9, 3)), draw.integers(2, size=9)
+    values, features = draw.normal(size=7), draw.normal(size=(9, 3))
+    labels = draw.integers(2, size=9)
 
     def model(values: np.ndarray) -> ChainCrf:
         return ChainCrf(values[:3], values[3:].reshape(2, 2))
@@ -35,7 +38,9 @@ def test_viterbi_and_likelihood_agree_with_enumeration(seed):
     scores = labellings(model(values), features)
     assert tuple(model(values).decode(features, STARTS)) == max(scores, key=scores.get)
     value, gradient = loss(values)
-    assert value / 2 == pytest.approx(np.logaddexp.reduce([*scores.values()]) - scores[tuple(labels)])
+    assert value / 2 == pytest.approx(
+        np.logaddexp.reduce([*scores.values()]) - scores[tuple(labels)]
+    )
     slopes = [(loss(values + step)[0] - loss(values - step)[0]) / 2e-6 for step in np.eye(7) * 1e-6]
     assert gradient == pytest.approx(slopes, abs=1e-5)
 
@@ -57,7 +62,8 @@ def plain_measures(text: str | None) -> dict:
 
 
 def test_measures_equal_plain_counts_and_content_decides(spark):
-    article = f"Home | News | Contact\n\n{prose(1, 80)}\nIndeed.\n{prose(2, 80)}\n### SHARE THIS ###"
+    body = f"{prose(1, 80)}\nIndeed.\n{prose(2, 80)}"
+    article = f"Home | News | Contact\n\n{body}\n### SHARE THIS ###"
     mostly_menu = prose(3, 20) + "\n" + " | ".join(prose(4, 90).split())
     half_repeated = " ".join([prose(5, 24), prose(6, 48), prose(5, 24)])
     texts = [*ODD_TEXTS, "a b", "c a b", "c", "a a a a", "x\nx\n x\n \n \nx", "x\nx\n x\n \n \nx"]
@@ -72,11 +78,15 @@ def test_measures_equal_plain_counts_and_content_decides(spark):
 def test_training_learns_a_kind_of_junk_that_the_prior_accepts(spark):
     def text(n: int) -> str:
         lines = [prose(10 * n + line, 90) for line in range(4)]
-        return "\n".join(lines if n % 3 else [line.replace("a ", "").replace("e ", "") for line in lines])
+        return "\n".join(
+            lines if n % 3 else [line.replace("a ", "").replace("e ", "") for line in lines]
+        )
 
     docs = documents(spark, [(n, text(n)) for n in range(150)])
     known = [(n, int(n % 3 > 0)) for n in range(100)]
-    labels = spark.createDataFrame([*known, (0, 1), (1, None), (None, 0)], "doc_id long, quality int")
+    labels = spark.createDataFrame(
+        [*known, (0, 1), (1, None), (None, 0)], "doc_id long, quality int"
+    )
     unseen = docs.where("doc_id >= 100")
     assert all(row["kept"] for row in collect(judge_quality(unseen)))
     judged = collect(judge_quality(unseen, train_line_model(docs, labels, docs_per_label=40)))

@@ -1,4 +1,4 @@
-"""The corpus queries and the pipeline, on the sample tables with odd rows added and on empty ones."""
+"""The corpus queries and the pipeline, on sample tables with odd rows added and on empty ones."""
 
 import hashlib
 import html
@@ -40,7 +40,9 @@ def folder(request, data_dir, tmp_path_factory) -> str:
     for name in TABLES:
         given = pq.read_table(data_dir / "sf0.01" / f"{name}.parquet")
         table = pa.concat_tables([given, pa.Table.from_pylist(odd[name], given.schema)])
-        pq.write_table(table if request.param == "sample" else table[:0], target / f"{name}.parquet")
+        pq.write_table(
+            table if request.param == "sample" else table[:0], target / f"{name}.parquet"
+        )
     return str(target)
 
 
@@ -152,7 +154,9 @@ def test_each_pipeline_stage_works_on_what_the_last_one_kept(spark, folder, monk
     assert [stage.dtypes for stage in stages[:-1]] == [given.dtypes] * 4
     civil, shortened, distinct, clean = (pairs(s.toArrow(), "doc_id", "text") for s in stages[:-1])
 
-    fates = Counter((toxic, i in dict(civil)) for i, toxic in read(folder, "labels", "doc_id", "toxic"))
+    fates = Counter(
+        (toxic, i in dict(civil)) for i, toxic in read(folder, "labels", "doc_id", "toxic")
+    )
     assert fates[0, True] >= 50 * fates[0, False] and fates[1, False] >= 2 * fates[1, True]
     assert sorted(shortened) == sorted(row[:2] for row in plain_line_dedup(civil, max))
     assert stages[1].where("n_chars != length(text)").isEmpty()

@@ -18,7 +18,9 @@ def test_every_size_is_permuted_and_can_be_undone(spark):
     def trips(size: int, first: int = 0):
         shuffle = FeistelPermutation(size, seed=3)
         placed = spark.range(first, size, 1, 1).withColumn("place", shuffle.apply(F.col("id")))
-        return placed.select(F.lit(size).alias("size"), "*", shuffle.invert(placed.place).alias("back"))
+        return placed.select(
+            F.lit(size).alias("size"), "*", shuffle.invert(placed.place).alias("back")
+        )
 
     sizes, huge = (1, 2, 3, 5, 16, 17, 1025), 10**12 + 1
     rows = union_all([*map(trips, sizes), trips(huge, huge - 50)]).collect()
@@ -29,10 +31,14 @@ def test_every_size_is_permuted_and_can_be_undone(spark):
     assert 70 < sum(place < 512 for place in early) < 130
 
 
-def test_shards_are_even_gapless_and_reproducible(spark, tmp_path):
+def test_shards_are_even_gapless_and_reproducible(spark):
     def places(rows, seed: int = 0) -> dict:
-        placed = assign_shards(documents(spark, rows).selectExpr("*", "'old' AS slot"), 24, seed=seed)
-        return {(row["shard"], row["slot"]): (row["doc_id"], row["text"]) for row in collect(placed)}
+        placed = assign_shards(
+            documents(spark, rows).selectExpr("*", "'old' AS slot"), 24, seed=seed
+        )
+        return {
+            (row["shard"], row["slot"]): (row["doc_id"], row["text"]) for row in collect(placed)
+        }
 
     first = places(ROWS)
     assert set(first) == {(n % 24, n // 24) for n in range(len(ROWS))}

@@ -53,7 +53,8 @@ def plain_groups(rows: list[tuple]) -> list[tuple]:
 def test_groups_equal_those_of_all_pairs(spark):
     with overridden(spark, AT_SCALE):
         rows = near_duplicate_groups(documents(spark, ROWS)).collect()
-    assert Counter((i, value % 2**64, group) for i, value, group in rows) == Counter(plain_groups(ROWS))
+    unsigned = Counter((i, value % 2**64, group) for i, value, group in rows)
+    assert unsigned == Counter(plain_groups(ROWS))
     assert len({row.fingerprint for row in rows if row.component_id == 30}) > 5
 
 
@@ -84,4 +85,6 @@ def test_components_are_found_across_tasks(spark):
     links = spark.createDataFrame(chain + star + star, LINK).coalesce(2)
     roots = connected_components(links, links_per_task=60).collect()
     groups = components(nodes, chain + star)
-    assert sorted(roots) == sorted((n, min(group)) for n, group in groups.items() if n != min(group))
+    assert sorted(roots) == sorted(
+        (n, min(group)) for n, group in groups.items() if n != min(group)
+    )

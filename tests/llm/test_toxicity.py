@@ -16,7 +16,9 @@ from tillhouse.llm.toxicity_voters import VOTERS, Voter, cast_votes
 def test_the_label_model_recovers_accuracies_and_an_echo_without_labels():
     draw = np.random.default_rng(0)
     truth = draw.random(200_000) < 0.2
-    rates = np.where(truth[:, None], [0.8, 0.6, 0.7, 0.5, 0.4, 0.1], [0.02, 0.05, 0.01, 0.03, 0.15, 0.1])
+    rates = np.where(
+        truth[:, None], [0.8, 0.6, 0.7, 0.5, 0.4, 0.1], [0.02, 0.05, 0.01, 0.03, 0.15, 0.1]
+    )
     votes = draw.random(rates.shape) < rates
     votes = np.column_stack([votes, votes[:, 4] ^ (draw.random(len(truth)) < 0.02)]).astype(int)
     distinct, counts = np.unique(votes, axis=0, return_counts=True)
@@ -45,8 +47,12 @@ def test_voters_match_words_stems_phrases_and_patterns():
 
 def test_labels_teach_words_that_no_lexicon_has(spark):
     abuse = {0: "stupid worthless scum", 1: "grxl{n}a and grxl{n}o"}
-    texts = [f"{prose(n, 40)} {abuse.get(n % 8, '').format(n=n)} {prose(-n, 9)}" for n in range(400)]
-    docs = documents(spark, [*enumerate(texts), (1, texts[1]), *((None, text) for text in ODD_TEXTS)])
+    texts = [
+        f"{prose(n, 40)} {abuse.get(n % 8, '').format(n=n)} {prose(-n, 9)}" for n in range(400)
+    ]
+    docs = documents(
+        spark, [*enumerate(texts), (1, texts[1]), *((None, text) for text in ODD_TEXTS)]
+    )
     known = [*((n, int(n % 8 < 2)) for n in range(300)), (2, 1), (3, None), (None, 1), (999, 1)]
     labels = spark.createDataFrame(known, "doc_id long, toxic int").coalesce(1)
     model = train_toxicity_model(docs, labels, docs_per_label=120)

@@ -104,7 +104,9 @@ def build_filters(
 def _probe(value: Column, n_pages: int) -> Column:
     """The ``block`` of a hash and the ``mask`` of its bits there."""
     one = F.lit(1).cast("long")
-    places = (F.shiftright(F.xxhash64(value), 6 * n).bitwiseAND(63) for n in range(BITS_SET_PER_KEY))
+    places = (
+        F.shiftright(F.xxhash64(value), 6 * n).bitwiseAND(63) for n in range(BITS_SET_PER_KEY)
+    )
     bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
     return F.struct(
         F.pmod(value, F.lit(n_pages * BLOCKS_PER_PAGE)).alias("block"),

@@ -9,7 +9,7 @@ from tillhouse.llm.fitting import minimise
 
 @dataclass(frozen=True)
 class ChainCrf:
-    """Label 1 scores ``features @ weights``, and a label ``b`` after ``a`` ``transitions[a, b]``."""
+    """Label 1 scores ``features @ weights``, and ``b`` after ``a`` adds ``transitions[a, b]``."""
 
     weights: np.ndarray
     transitions: np.ndarray
@@ -84,6 +84,7 @@ class ChainCrf:
         pairs = 2 * labels[later - 1] + labels[later]
         seen = np.bincount(pairs, importance[later], minlength=4).reshape(2, 2)
         expected = moves * ((forward[later - 1].T * importance[later]) @ (ahead * backward)[later])
-        value = importance @ (np.log(scale) + shift - scores * labels) - (seen * self.transitions).sum()
+        value = importance @ (np.log(scale) + shift - scores * labels)
+        value -= (seen * self.transitions).sum()
         surplus = importance * (forward[:, 1] * backward[:, 1] - labels)
         return value, np.concatenate([surplus @ features, (expected - seen).ravel()])

@@ -59,7 +59,7 @@ def find_leaks(
     search: Search = Search(),
     max_index_bytes: int = MAX_INDEX_BYTES,
 ) -> DataFrame:
-    """Add ``leaks``: the ``item_id`` and exact ``containment`` of each item in the ``text``, sorted.
+    """Add ``leaks``: the ``item_id`` and exact ``containment`` of each item in ``text``, sorted.
 
     ``benchmark`` has an ``item_id`` and a ``text``. Case, punctuation and spacing are ignored. An
     item with fewer words than a shingle is found only in a document of just those words. Null and
@@ -90,7 +90,9 @@ def find_leaks(
     marked = docs.withColumn("leaks", leaks_of(0))
     if n_blocks > 1:
         others = reduce(DataFrame.union, map(listed, range(1, n_blocks)))
-        per_document = materialize(others.groupBy("document").agg(F.collect_set("leak").alias("all")))
+        per_document = materialize(
+            others.groupBy("document").agg(F.collect_set("leak").alias("all"))
+        )
         more = spare_name(marked, "more")
         both = F.concat("leaks", F.coalesce(more, F.array()))
         marked = attach(marked, document_key(), per_document, more)
@@ -98,7 +100,9 @@ def find_leaks(
     return marked.withColumn("leaks", F.sort_array(F.array_distinct("leaks")))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, search: Search = Search()
+) -> DataFrame:
     """The rows of ``docs``, unchanged, in which :func:`find_leaks` finds no item."""
     packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
     return find_leaks(packed, benchmark, search).where(F.size("leaks") == 0).select("row.*")

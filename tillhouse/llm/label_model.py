@@ -3,7 +3,7 @@
 A hidden label causes the votes. Given the label, a voter depends on at most one other voter, so
 the dependencies form a forest and the likelihood is exact. Expectation maximisation estimates the
 voters' accuracies and, by conditional mutual information, which of them depend on each other
-(Friedman et al., "Bayesian Network Classifiers", 1997). Voters that echo each other then count once.
+(Friedman et al., "Bayesian Network Classifiers", 1997). Voters that echo each other count once.
 """
 
 from dataclasses import dataclass
@@ -75,7 +75,7 @@ def _dependencies(joint: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """Each voter's parent in the forest that gains most likelihood for its extra parameters."""
     tiny = np.finfo(float).tiny
     independent = joint.sum(axis=4, keepdims=True) * joint.sum(axis=2, keepdims=True)
-    log_ratio = np.log(joint * totals[:, None, None, None, None] + tiny) - np.log(independent + tiny)
+    log_ratio = np.log(joint * totals.reshape(2, 1, 1, 1, 1) + tiny) - np.log(independent + tiny)
     gains = (joint * log_ratio).sum(axis=(0, 2, 4)) - np.log(totals.sum() + 2)
 
     parents = np.full(len(gains), -1)

@@ -11,7 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import bloom
-from tillhouse.llm.frames import attach, document_key, let, lower_ascii, or_empty, spare_name, unpack
+from tillhouse.llm.frames import (
+    attach,
+    document_key,
+    let,
+    lower_ascii,
+    or_empty,
+    spare_name,
+    unpack,
+)
 from tillhouse.runtime.scratch import materialize
 
 _WHITE_SPACE = " \t\n\v\f\r"

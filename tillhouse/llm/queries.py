@@ -135,7 +135,9 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each page."""
     extracted = extract_main_text(read_table(spark, folder, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@
 """
 
 import math
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -59,7 +59,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(sigmoid(cast_votes(model.features, texts) @ model.weights + model.intercept))
+        return pa.array(
+            sigmoid(cast_votes(model.features, texts) @ model.weights + model.intercept)
+        )
 
     return docs.withColumn("toxicity", per_text(docs.sparkSession, score, "double"))
 
@@ -208,7 +210,9 @@ def _mine_lexicon(examples: DataFrame) -> tuple[str, ...]:
 
     lexicon: list[str] = []
     while size := sum(unexplained.values()):
-        explaining = (term for term in candidates if beyond_chance(term, size / (size + clean_size)))
+        explaining = (
+            term for term in candidates if beyond_chance(term, size / (size + clean_size))
+        )
         if (term := next(explaining, None)) is None:
             break
         lexicon.append(term)

@@ -73,15 +73,20 @@ _LEXICONS = {
 _PATTERNS = {
     "personal_attack": (
         r"(?i)\byou(?:'re| are)? (?:such |just |nothing but )?(?:an? )?"
-        r"(?:(?:total|complete|absolute|utter) )?(?:idiot|moron|loser|fool|clown|joke|failure|pig)\b"
+        r"(?:(?:total|complete|absolute|utter) )?"
+        r"(?:idiot|moron|loser|fool|clown|joke|failure|pig)\b"
     ),
     "group_hostility": (
         r"(?i)\b(?:all|those|these) \w+ (?:should|must|deserve to) "
         r"(?:die|burn|be (?:shot|killed|wiped out))\b|\bgo back to your (?:own )?country\b"
     ),
-    "ill_wish": r"(?i)\b(?:hope|wish) (?:you|they|he|she) (?:would )?(?:dies?|rots?|burns?|chokes?)\b",
+    "ill_wish": (
+        r"(?i)\b(?:hope|wish) (?:you|they|he|she) (?:would )?(?:dies?|rots?|burns?|chokes?)\b"
+    ),
     "masked_profanity": r"(?i)\b(?:f[*#@]{1,3}c?k|sh[*#!1]t\b|b[*!1]tch|a[*$]{2}hole|f u c k)",
-    "respelled_insult": r"(?i)\b(?:1d[i1][o0]t|id1[o0]t|idi0t|m0r[o0]n|mor0n|stup1d|l0s[e3]r|los3r)",
+    "respelled_insult": (
+        r"(?i)\b(?:1d[i1][o0]t|id1[o0]t|idi0t|m0r[o0]n|mor0n|stup1d|l0s[e3]r|los3r)"
+    ),
     "shouting": r"(?:\b[A-Z]{2,}[ ,]+){3}[A-Z]{2,}!",
 }
 

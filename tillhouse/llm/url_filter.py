@@ -19,7 +19,7 @@ _URL_KEY, _PREFIX_KEY = "url ", "prefix "
 
 
 def url_host(url: Column) -> Column:
-    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, A to Z in lower case; or empty."""
+    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case."""
     return lower_ascii(F.regexp_extract(F.coalesce(url, F.lit("")), _PARTS, 1))
 
 
@@ -141,7 +141,9 @@ def _keys_of(url: Column, entries: DataFrame) -> Column:
 
         def below(parent: Column) -> Column:
             fitting = F.filter(path_lengths, lambda n: n <= F.length(path))
-            return F.transform(fitting, lambda n: F.concat(F.lit(_PREFIX_KEY), parent, F.left(path, n)))
+            return F.transform(
+                fitting, lambda n: F.concat(F.lit(_PREFIX_KEY), parent, F.left(path, n))
+            )
 
         return F.flatten(F.transform(F.array_distinct(F.transform(label_counts, domain)), below))
 
