@@ -23,7 +23,7 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave a long line that five documents share only in the last; ``n_chars`` follows the text."""
+    """Leave a long line that five documents share only in the last; ``n_chars`` follows."""
     packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
     rewritten = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
