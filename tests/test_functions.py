@@ -167,4 +167,6 @@ def test_decimals_of_any_length_are_respelled_by_the_same_rule(spark):
     texts = [sign + whole + end for sign in ("", "-", "+00") for whole in wholes for end in endings]
     exact = Context(prec=200, rounding=ROUND_HALF_UP)
     rounded = (exact.quantize(Decimal(text), Decimal("1e-6")) for text in texts)
-    assert apply(spark, parsing.standard_spelling, texts) == [f"{exact.normalize(n):f}" for n in rounded]
+    assert apply(spark, parsing.standard_spelling, texts) == [
+        f"{exact.normalize(n):f}" for n in rounded
+    ]

@@ -97,8 +97,9 @@ def _rounded_as_text(text: str) -> str:
     # Rounding up raises the last digit that is no nine, and the nines after it become zeros.
     stem = "trim(TRAILING '9' FROM _digits)"
     raised = f"left({stem}, length({stem}) - 1) || string(int(right({stem}, 1)) + 1)"
-    rounded = f"if(substring({fraction}, 7, 1) >= '5', rpad({raised}, length(_digits), '0'), _digits)"
-    pointed = "trim(LEADING '0' FROM left(_digits, length(_digits) - 6)) || '.' || right(_digits, 6)"
+    rounds_up = f"substring({fraction}, 7, 1) >= '5'"
+    rounded = f"if({rounds_up}, rpad({raised}, length(_digits), '0'), _digits)"
+    pointed = "trim(LEADING '0' FROM overlay(_digits PLACING '.' FROM length(_digits) - 5 FOR 0))"
     steps = f"transform(array({millionths}), _digits -> {rounded})"
     unsigned = _without_trailing_zeros(f"transform({steps}, _digits -> {pointed})[0]")
     return f"if(startswith({text}, '-'), '-', '') || {unsigned}"

@@ -26,9 +26,9 @@ def append_to_mart(offer: Delivery, warehouse: Warehouse, strict: bool = False)
     """Insert the offered customers, products and order lines, and publish them together.
 
     Stored rows never change. Returns, per ``table_name`` and ``line_no``, the new ``surrogate_key``
-    and the first ``outcome`` that applies: ``not_null``, ``check``, ``foreign_key``, ``stored_key``,
-    ``repeated_key`` (an earlier line of the offer has it) or ``appended``. Refused rows go to an
-    audit table; if ``strict``, one of them fails the whole job.
+    and the first ``outcome`` that applies: ``not_null``, ``check``, ``foreign_key``,
+    ``stored_key``, ``repeated_key`` (an earlier line of the offer has it) or ``appended``. Refused
+    rows go to an audit table; if ``strict``, one of them fails the whole job.
     """
     customers = masters.customer_records(landing.land_customers(offer.customers))
     landed_products = landing.land_products(offer.products)
@@ -37,7 +37,9 @@ def append_to_mart(offer: Delivery, warehouse: Warehouse, strict: bool = False)
         members = run_together(
             draft.spark,
             [
-                lambda: _offer(draft, tables.DIM_CUSTOMER, customers, ["customer_id", "customer_name"]),
+                lambda: _offer(
+                    draft, tables.DIM_CUSTOMER, customers, ["customer_id", "customer_name"]
+                ),
                 lambda: _offer(draft, tables.DIM_PRODUCT, products, ["sku"]),
             ],
         )
@@ -52,7 +54,9 @@ def append_to_mart(offer: Delivery, warehouse: Warehouse, strict: bool = False)
         columns = ("table_name", "line_no", "outcome", "surrogate_key", "offered_row")
         outcomes = union_all(rows.select(*columns) for rows in (*members, lines))
         refused = outcomes.where(F.col("outcome") != APPENDED)
-        if strict and (counts := sorted(refused.groupBy("table_name", "outcome").count().collect())):
+        if strict and (
+            counts := sorted(refused.groupBy("table_name", "outcome").count().collect())
+        ):
             first = counts[0].table_name
             raise ConstraintViolation(first, {why: n for name, why, n in counts if name == first})
         draft.append(tables.REFUSED_ROWS, refused)
@@ -67,7 +71,9 @@ def _resolved(draft: Draft, orders: DataFrame, products: DataFrame) -> DataFrame
     members = {
         "customer_id": draft.read(tables.DIM_CUSTOMER).select("customer_id", "customer_key"),
         "sku": product_keys.join(products.select("sku", "unit_cost"), "sku", "left"),
-        "channel": draft.read(tables.DIM_CHANNEL).selectExpr("channel_code AS channel", "channel_key"),
+        "channel": draft.read(tables.DIM_CHANNEL).selectExpr(
+            "channel_code AS channel", "channel_key"
+        ),
     }
     lines = materialize(landing.with_order_values(lines))
     for cell, table in members.items():
@@ -86,16 +92,21 @@ def _offer(
     reasons = {"not_null": " OR ".join(f"{name} IS NULL" for name in required), **(faults or {})}
     fault = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in reasons.items())
     key = f"struct({', '.join(table.key)}) AS business_key"
-    offered = materialize(rows.selectExpr("line_no", *table.supplied, key, f"CASE {fault} END AS fault"))
+    offered = materialize(
+        rows.selectExpr("line_no", *table.supplied, key, f"CASE {fault} END AS fault")
+    )
 
     hot = find_hot_keys(offered, ["business_key"])
     turns = number_within(offered, ["business_key", "fault"], ["line_no"], "turn", hot)
     stored = draft.read(table).selectExpr(key).distinct()
-    outcome = f"coalesce(fault, if(stored, 'stored_key', if(turn > 1, 'repeated_key', '{APPENDED}')))"
+    taken = "CASE WHEN stored THEN 'stored_key' WHEN turn > 1 THEN 'repeated_key' END"
+    outcome = f"coalesce(fault, {taken}, '{APPENDED}')"
     judged = mark_known(turns, stored, "business_key", "stored", hot, ["line_no"]).selectExpr(
         "line_no", *table.supplied, f"{outcome} AS outcome", f"{outcome} != '{APPENDED}' AS refused"
     )
-    numbered = number_rows(judged, ["refused", "line_no"], table.surrogate, draft.highest_key(table))
+    numbered = number_rows(
+        judged, ["refused", "line_no"], table.surrogate, draft.highest_key(table)
+    )
     draft.append(table, numbered.where("NOT refused"))
     return numbered.selectExpr(
         "*",

@@ -132,7 +132,9 @@ def _joined(parts: DataFrame, line_end: str) -> DataFrame:
 
     in_order = F.sort_array(F.collect_list(F.struct("line", "text")))["text"]
     joined = materialize(records.agg(first_line, F.array_join(in_order, line_end).alias("text")))
-    _refuse(joined.where(breaks_outside_quotes("text")), "a stray quote leaves open where a record ends")
+    _refuse(
+        joined.where(breaks_outside_quotes("text")), "a stray quote leaves open where a record ends"
+    )
     return joined.drop("record")
 
 

@@ -187,7 +187,7 @@ def _delta(draft: Draft, table: Table, pairs: DataFrame) -> Batch:
     alike = " AND ".join(f"before.{name} <=> after.{name}" for name in fields if name not in own)
     # Of a row that only moved, nothing but what the warehouse gave it is needed again.
     needed = (
-        f"before.{name}" if name in own else f"if(operation = 'none', NULL, before.{name}) AS {name}"
+        f"if({name in own} OR operation != 'none', before.{name}, NULL) AS {name}"
         for name in fields
     )
     return Batch.hold(

@@ -82,8 +82,9 @@ class StoredTable:
 
     def has_layout_of(self, table: Table) -> bool:
         """Whether its folders and new ones of ``table`` can be read together."""
-        folded_alike = not table.partition or table.partition.column in (self.partition, *self.columns)
-        return folded_alike and plain_types(self.columns) == table.types
+        if table.partition and table.partition.column not in (self.partition, *self.columns):
+            return False
+        return plain_types(self.columns) == table.types
 
     def key_checks(self, name: str) -> list[KeyCheck]:
         """The checks that prove the keys of the table ``name``."""
@@ -283,7 +284,9 @@ class Draft(State):
             raise ValueError(f"{table.name} is stored in another layout; upgrade it first")
         return replace(stored, partition=table.partition and table.partition.column)
 
-    def _without(self, table: Table, stored: StoredTable, partitions: Sequence | None) -> StoredTable:
+    def _without(
+        self, table: Table, stored: StoredTable, partitions: Sequence | None
+    ) -> StoredTable:
         """The entry less some partitions. A folder that has no others is no longer listed."""
         if partitions is None or not stored.folders:
             return replace(stored, folders={})

@@ -74,7 +74,9 @@ def upgrade_tables(draft: Draft, run_time: datetime | None = None) -> list[str]:
         if table is FACT:
             table = REFRESHED_FACT if "order_date" in rows.columns else UNTIMED_FACT
             rows = with_natural_keys(draft)
-        writes.append(partial(draft.replace, table, upgraded_rows(rows, table, run_time or draft.time)))
+        writes.append(
+            partial(draft.replace, table, upgraded_rows(rows, table, run_time or draft.time))
+        )
     if writes:
         run_together(draft.spark, writes)
         draft.check_keys()
@@ -110,7 +112,9 @@ def time_adopted_lines(draft: Draft, wanted: DataFrame) -> None:
     key, turn = UNTIMED_FACT.key, F.struct(FACT.surrogate, "order_date")
     stored = draft.read(FACT).withColumn("order_date", F.lit(None).cast("timestamp_ntz"))
     timed = stored.where("false").unionByName(wanted.select(*key, "order_date"), True)
-    pairs = diff(stored.withColumn("turn", turn), timed.withColumn("turn", turn), key, [], order="turn")
+    pairs = diff(
+        stored.withColumn("turn", turn), timed.withColumn("turn", turn), key, [], order="turn"
+    )
     midnight = "to_timestamp_ntz(lpad(string(order_date_key), 8, '0'), 'yyyyMMdd')"
     lines = pairs.where("before IS NOT NULL").selectExpr(
         *key,
