@@ -28,7 +28,7 @@ def library():
 
 
 def test_a_task_encodes_as_the_library_does(vocabulary, library):
-    encoder = bpe.Encoder(vocabulary)
+    encoder = bpe.Codec(vocabulary)
     assigned = st.characters(exclude_categories=["Cs", "Cn"])
 
     @settings(max_examples=500, deadline=None, derandomize=True)
@@ -55,7 +55,7 @@ def test_the_tree_merges_the_leftmost_pair_of_lowest_rank(vocabulary):
 
 def test_a_full_memory_changes_nothing(vocabulary, library, monkeypatch):
     monkeypatch.setattr(bpe, "MAX_REMEMBERED_WORDS", 10)
-    encoder, text = bpe.Encoder(vocabulary), prose(0, 500)
+    encoder, text = bpe.Codec(vocabulary), prose(0, 500)
     assert encoder.encode(pa.array([text] * 2)).to_pylist() == [library.encode(text).ids] * 2
     assert len(encoder.remembered) == 10
 

@@ -7,17 +7,27 @@ piece of n bytes takes n log n steps, however long it is. A task encodes each di
 
 import json
 from array import array
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.tasks import CHUNK_BYTES, chunks, cut_bytes, per_text, ship_library, text_bytes
+from tillhouse.llm.frames import unpack
+from tillhouse.llm.tasks import (
+    BATCH_BYTES,
+    CHUNK_BYTES,
+    chunks,
+    cut_bytes,
+    per_text,
+    ship_library,
+    text_bytes,
+)
 
 # The split pattern of byte-level BPE tokenizers.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -129,11 +139,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     the same rank, the leftmost merges first. Letters and digits are those of the Unicode version
     of the ``regex`` package. Rows are encoded by their text alone, repeated ones each time.
     """
-    spark = docs.sparkSession
-    # As a broadcast value, the encoder and its memory of words outlast a task.
-    encoder = spark.sparkContext.broadcast(Encoder(vocabulary))
+    codec = _shared_codec(docs, vocabulary)
     token_ids = per_text(
-        spark, lambda texts: encoder.value.encode(texts), "array<int>", chunk_bytes=4 * CHUNK_BYTES
+        docs.sparkSession,
+        lambda texts: codec.value.encode(texts),
+        "array<int>",
+        chunk_bytes=BATCH_BYTES,
     )
     return docs.withColumn("token_ids", token_ids)
 
@@ -143,33 +154,59 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, name: str = "text") -> DataF
 
     Null lists and null or unknown ids spell nothing, and bytes that are not UTF-8 become U+FFFD.
     """
-    spark = rows.sparkSession
-    ship_library(spark)
-    unknown = len(vocabulary.tokens)
-    tokens = spark.sparkContext.broadcast(pa.array([*vocabulary.tokens, b""], pa.large_binary()))
-
-    def spell(lists: pa.Array) -> pa.Array:
-        ids = pc.fill_null(lists.flatten(), unknown).to_numpy()
-        spelled = tokens.value.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
-        data, token_bounds = text_bytes(spelled)
-        first_token = lists.offsets.to_numpy()
-        texts = cut_bytes(data, token_bounds[first_token - first_token[0]]).to_pylist()
-        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+    codec = _shared_codec(rows, vocabulary)
 
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
         parts = chunks(lists.value_lengths(), CHUNK_BYTES)
-        return pa.concat_arrays([spell(lists[part]) for part in parts])
+        return pa.concat_arrays([codec.value.decode(lists[part]) for part in parts])
 
     return rows.withColumn(name, decoded(F.coalesce("token_ids", F.array())))
 
 
-@dataclass(frozen=True)
-class Encoder:
-    """Encodes the texts of a task, remembering a bounded number of words."""
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
+    """:func:`encode` and :func:`decode` in one Python worker: add ``token_ids`` and ``decoded``.
+
+    If ``packed``, the ids come as little-endian 32-bit integers in one binary value.
+    """
+    codec = _shared_codec(docs, vocabulary)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = codec.value.encode(texts)
+        decoded = codec.value.decode(ids)
+        if packed:
+            data = ids.values.to_numpy().astype("<u4", copy=False)
+            ids = cut_bytes(data, 4 * ids.offsets.to_numpy()).cast(pa.binary())
+        return pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
+
+    returns = f"token_ids {'binary' if packed else 'array<int>'}, decoded string"
+    both = per_text(docs.sparkSession, there_and_back, returns, chunk_bytes=BATCH_BYTES)
+    return unpack(docs, both)
 
-    vocabulary: Vocabulary
-    remembered: dict[bytes, bytes] = field(default_factory=dict)
+
+def _shared_codec(rows: DataFrame, vocabulary: Vocabulary) -> Broadcast:
+    """As a broadcast value, a codec and its memory of words outlast a task."""
+    ship_library(rows.sparkSession)
+    return rows.sparkSession.sparkContext.broadcast(Codec(vocabulary))
+
+
+class Codec:
+    """Encodes and decodes the texts of a task, remembering a bounded number of words."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self.vocabulary = vocabulary
+        self.remembered: dict[bytes, bytes] = {}
+        self._spellings = pa.array([*vocabulary.tokens, b""], pa.large_binary())
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The text for each list of token ids."""
+        unknown = len(self.vocabulary.tokens)
+        ids = pc.fill_null(lists.flatten(), unknown).to_numpy()
+        spelled = self._spellings.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
+        data, token_bounds = text_bytes(spelled)
+        first_token = lists.offsets.to_numpy()
+        texts = cut_bytes(data, token_bounds[first_token - first_token[0]]).to_pylist()
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of token ids for each text."""

@@ -4,11 +4,9 @@ The folder holds ``documents``, ``pages``, ``benchmark`` and ``labels`` as Parqu
 its operator over a whole table and reports one compact row per document or page.
 """
 
-import hashlib
 import os
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,20 +105,12 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
-
-    @F.arrow_udf("string")
-    def ids_sha256(lists: pa.Array) -> pa.Array:
-        ids, bounds = lists.values.to_numpy().view("<u4"), lists.offsets.to_pylist()
-        digests = (hashlib.sha256(ids[a:b]).hexdigest() for a, b in zip(bounds, bounds[1:]))
-        return pa.array(digests, pa.string())
-
-    vocabulary = default_vocabulary(tokenizer_dir)
-    encoded = bpe.encode(read_table(spark, folder, "documents"), vocabulary)
-    return bpe.decode(encoded.select("doc_id", "token_ids"), vocabulary).select(
+    docs = read_table(spark, folder, "documents")
+    return bpe.round_trip(docs, default_vocabulary(tokenizer_dir), packed=True).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        ids_sha256("token_ids").alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.expr("length(token_ids) div 4 AS n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

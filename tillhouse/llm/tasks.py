@@ -16,6 +16,10 @@ from tillhouse.llm.frames import or_empty
 from tillhouse.runtime import files, scratch
 
 CHUNK_BYTES = 1 << 20
+# Spark's default suits short rows. With whole documents, each task would hold hundreds of megabytes
+# outside the heap, on both sides of the pipe to Python.
+BATCH_BYTES = 4 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _LIBRARY = Path(__file__).parents[1]
 _shipped: set[str] = set()
@@ -64,9 +68,12 @@ def per_text(
     """The column of type ``returns`` that ``compute`` makes from Arrow arrays of whole texts.
 
     ``compute`` gets about ``chunk_bytes`` of valid UTF-8 at a time, which bounds its working
-    memory, followed by the same rows of the columns ``beside``. Null texts arrive empty.
+    memory, followed by the same rows of the columns ``beside``. Null texts arrive empty. A session
+    that has not chosen a size for its Arrow batches is given ``BATCH_BYTES``.
     """
     ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
 
     def in_chunks(*columns: pa.Array) -> pa.Array:
         parts = chunks(pc.binary_length(columns[0]), chunk_bytes)
