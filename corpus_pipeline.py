@@ -45,9 +45,7 @@ def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``token_ids``, their number, and whether they decode to its text again."""
-    vocabulary = default_vocabulary()
-    encoded = bpe.encode(docs.select("doc_id", "text"), vocabulary)
-    return bpe.decode(encoded, vocabulary, "decoded").select(
+    return bpe.round_trip(docs, default_vocabulary()).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
