@@ -2,7 +2,6 @@
 
 import string
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,6 +92,7 @@ def training_sample(docs: DataFrame, labelled: DataFrame, per_label: int) -> Dat
     Rows are drawn by the hash of ``doc_id``, so the sample does not depend on partitioning. The
     added ``weight`` restores the proportions of the two labels and averages 1.
     """
+    labelled = labelled.where(F.col("doc_id").isNotNull())
     sizes = dict(labelled.groupBy("label").count().collect())
     drawn = sum(min(size, per_label) for size in sizes.values())
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(2**53)) / 2**53
@@ -104,7 +104,7 @@ def training_sample(docs: DataFrame, labelled: DataFrame, per_label: int) -> Dat
         thinned = labelled.where((F.col("label") == label) & (draw <= 2 * per_label / size))
         return thinned.orderBy(draw).limit(per_label).withColumn("weight", F.lit(weight))
 
-    chosen = reduce(DataFrame.unionByName, map(of_label, (0, 1)))
+    chosen = of_label(0).unionByName(of_label(1))
     texts = docs.select("doc_id", or_empty("text").alias("text"))
     joined = texts.join(F.broadcast(chosen), "doc_id")
     return joined.groupBy(*chosen.columns).agg(F.max("text").alias("text"))
