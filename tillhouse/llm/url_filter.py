@@ -76,7 +76,10 @@ def judge_urls(
     )
     possible = F.filter(keys, lambda _, index: F.col(passed)[index])
     hits = materialize(probed.select(url.alias("url"), F.explode(possible).alias("key")).distinct())
-    by_key = entries.select("key", "match").hint("shuffle_hash")
+    by_key = entries.select("key", "match")
+    if known.n_pages > 1:
+        # A list of a few thousand entries is left to Spark, which broadcasts it if it fits.
+        by_key = by_key.hint("shuffle_hash")
     winners = materialize(
         attach(hits, F.col("key"), by_key, "match", F.col("url"))
         .where("match IS NOT NULL")
