@@ -122,6 +122,12 @@ def test_a_date_filter_skips_month_folders(spark, warehouse, explain):
     assert lines.count() == 1
 
 
+def test_only_the_headline_reads_the_fact_after_the_charts_one_pass(spark, warehouse, explain):
+    merge_mart(shop.delivery(spark), warehouse)
+    plan = explain(dashboard.tiles(read_star(warehouse.state())), "formatted")
+    assert len(re.findall(r"Location: .*fact_order_line", plan)) == 1
+
+
 @pytest.mark.parametrize(
     "name", ["sales_kpis", "diff_raw_customers", "diff_raw_orders", "reconcile_web_and_file"]
 )

@@ -1,6 +1,7 @@
 """Inserting rows into the mart without a merge. What would break a constraint is refused."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,15 +35,11 @@ def append_to_mart(offer: Delivery, warehouse: Warehouse, strict: bool = False)
     landed_products = landing.land_products(offer.products)
     products = masters.product_records(landed_products)
     with warehouse.publication() as draft:
-        members = run_together(
-            draft.spark,
-            [
-                lambda: _offer(
-                    draft, tables.DIM_CUSTOMER, customers, ["customer_id", "customer_name"]
-                ),
-                lambda: _offer(draft, tables.DIM_PRODUCT, products, ["sku"]),
-            ],
-        )
+        offers = [
+            partial(_offer, draft, tables.DIM_CUSTOMER, customers, ["customer_id", "name"]),
+            partial(_offer, draft, tables.DIM_PRODUCT, products, ["sku"]),
+        ]
+        members = run_together(draft.spark, offers)
         faults = {
             "check": "unit_price < 0",
             "foreign_key": "customer_key IS NULL OR product_key IS NULL OR channel_key IS NULL",
@@ -54,15 +51,18 @@ def append_to_mart(offer: Delivery, warehouse: Warehouse, strict: bool = False)
         columns = ("table_name", "line_no", "outcome", "surrogate_key", "offered_row")
         outcomes = union_all(rows.select(*columns) for rows in (*members, lines))
         refused = outcomes.where(F.col("outcome") != APPENDED)
-        if strict and (
-            counts := sorted(refused.groupBy("table_name", "outcome").count().collect())
-        ):
-            first = counts[0].table_name
-            raise ConstraintViolation(first, {why: n for name, why, n in counts if name == first})
+        if strict:
+            _fail_on_any(refused)
         draft.append(tables.REFUSED_ROWS, refused)
     return outcomes.drop("offered_row")
 
 
+def _fail_on_any(refused: DataFrame) -> None:
+    if counts := sorted(refused.groupBy("table_name", "outcome").count().collect()):
+        first = counts[0].table_name
+        raise ConstraintViolation(first, {why: n for name, why, n in counts if name == first})
+
+
 def _resolved(draft: Draft, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Every order line, typed and priced, with the keys of its members where the draft has them."""
     lines = landing.normalise_orders(orders)

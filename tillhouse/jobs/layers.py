@@ -76,9 +76,8 @@ def sync_mart(
         draft.replace(tables.FACT_CHANGES, fact_diff.withColumns(images))
         draft.marks.update(zip(_CHANGE_MARKS, (start, draft.content_id(tables.FACT))))
 
-    return changes | {
-        tables.FACT.name: sync(draft, tables.FACT, wanted, hot=hot, on_changes=record)
-    }
+    changes[tables.FACT.name] = sync(draft, tables.FACT, wanted, hot=hot, on_changes=record)
+    return changes
 
 
 def fact_changes(earlier: State, later: State) -> DataFrame:

@@ -74,9 +74,8 @@ def upgrade_tables(draft: Draft, run_time: datetime | None = None) -> list[str]:
         if table is FACT:
             table = REFRESHED_FACT if "order_date" in rows.columns else UNTIMED_FACT
             rows = with_natural_keys(draft)
-        writes.append(
-            partial(draft.replace, table, upgraded_rows(rows, table, run_time or draft.time))
-        )
+        rows = upgraded_rows(rows, table, run_time or draft.time)
+        writes.append(partial(draft.replace, table, rows))
     if writes:
         run_together(draft.spark, writes)
         draft.check_keys()
