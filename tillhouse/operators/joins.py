@@ -25,14 +25,13 @@ def lookup(
     """Join ``rows`` to a ``table`` that has at most one row per key; ``inner`` or ``left``.
 
     The table may grow with the data, so it gets no broadcast hint: Spark broadcasts it only while
-    its size allows. Beyond that, rows whose first key is hot are salted over all tasks by the
-    hash of ``spread_by``, and only their few partners in the table are copied to every task.
+    its size allows. Beyond that, rows whose first key is hot are salted by the hash of
+    ``spread_by``, and only their few partners in the table are copied to every salt.
     """
     lead = keys[0]
     if lead not in hot:
         return rows.join(table, list(keys), how)
-    salts = 4 * shuffle_partitions(rows.sparkSession)
-    salt_count = F.when(hot.test(lead), F.lit(salts)).otherwise(1)
+    salt_count = hot.salt_count(lead, F.col(lead), shuffle_partitions(rows.sparkSession))
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salt_count))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -4,6 +4,7 @@ Operators use the answer only to decide how rows are spread over tasks. Their re
 whichever keys are taken for hot, so a sample is good enough.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -19,9 +20,12 @@ _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Per column, the hashes of its hot values. Null is a value like any other."""
+    """Per column, the hashes of its hot values with their share of the rows.
 
-    hashes: Mapping[str, Sequence[int]] = field(default_factory=dict)
+    Null is a value like any other.
+    """
+
+    hashes: Mapping[str, Mapping[int, float]] = field(default_factory=dict)
 
     def __contains__(self, column: str) -> bool:
         return column in self.hashes
@@ -31,6 +35,16 @@ class HotKeys:
         hashes = ", ".join(f"{value}L" for value in self.hashes[column])
         return F.expr(f"xxhash64({identifier(column)}) IN ({hashes})")
 
+    def salt_count(self, column: str, key: Column, partitions: int) -> Column:
+        """Over how many salts to spread ``key``, a value of ``column``; 1 unless it is hot.
+
+        Salts go by a key's share of the rows, so all hot keys together have a few per partition.
+        """
+        shares = self.hashes[column]
+        counts = (math.ceil(min(16 * share, 4) * partitions) for share in shares.values())
+        by_hash = F.expr(f"map({', '.join(f'{h}L, {n}' for h, n in zip(shares, counts))})")
+        return F.when(F.xxhash64(key).isin(*shares), by_hash[F.xxhash64(key)]).otherwise(1)
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle feeds before adaptive execution merges small ones."""
@@ -65,9 +79,10 @@ def find_hot_keys(
     )
     if not heaviest:
         return HotKeys()
-    half_partition = heaviest[0]["count"] / (2 * shuffle_partitions(spark))
-    hashes: dict[str, list[int]] = {}
+    sampled = heaviest[0]["count"]
+    half_partition = sampled / (2 * shuffle_partitions(spark))
+    hashes: dict[str, dict[int, float]] = {}
     for name, value, count in heaviest:
         if name and count >= half_partition:
-            hashes.setdefault(name, []).append(value)
+            hashes.setdefault(name, {})[value] = count / sampled
     return HotKeys(hashes)

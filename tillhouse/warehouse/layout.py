@@ -19,7 +19,7 @@ class Partition:
 
     column: str
     expression: str
-    source: str
+    source: str | None = None
 
     @property
     def values_present(self) -> str:
