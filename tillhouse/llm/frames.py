@@ -60,16 +60,12 @@ def attach(
     table = table.toDF(own_key, value)
     matches = key == F.col(own_key)
     if spread_by is not None:
-        hot = find_hot_keys(rows.select(key.alias(own_key)), [own_key]).hashes.get(own_key)
-        if hot:
-            salts = 4 * shuffle_partitions(rows.sparkSession)
-
-            def salt_count(of: Column) -> Column:
-                return F.when(F.xxhash64(of).isin(hot), salts).otherwise(1)
-
-            copies = F.sequence(F.lit(0), salt_count(F.col(own_key)) - 1)
-            table = table.withColumn(salt, F.explode(copies))
-            matches &= F.pmod(F.hash(spread_by), salt_count(key)) == F.col(salt)
+        hot = find_hot_keys(rows.select(key.alias(own_key)), [own_key])
+        if own_key in hot:
+            partitions = shuffle_partitions(rows.sparkSession)
+            in_table, in_rows = (hot.salt_count(own_key, k, partitions) for k in (table[0], key))
+            table = table.withColumn(salt, F.explode(F.sequence(F.lit(0), in_table - 1)))
+            matches &= F.pmod(F.hash(spread_by), in_rows) == F.col(salt)
     joined = rows.join(table, matches, "left")
     return joined.withColumn(name, F.col(value)).drop(own_key, value, salt)
 
