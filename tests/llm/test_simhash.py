@@ -5,7 +5,7 @@ from collections import Counter
 
 from xxhash import xxh64_intdigest
 
-from tests.llm.corpus import AT_SCALE, ODD_TEXTS, collect, documents, prose
+from tests.llm.corpus import AT_SCALE, ODD_TEXTS, collect, documents, plan, prose
 from tillhouse.llm.components import LINK, connected_components
 from tillhouse.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
 from tillhouse.session import overridden
@@ -59,7 +59,11 @@ def test_groups_equal_those_of_all_pairs(spark):
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
-    kept = collect(drop_near_duplicates(documents(spark, ROWS)))
+    with overridden(spark, AT_SCALE):
+        distinct = drop_near_duplicates(documents(spark, ROWS))
+        # One shuffle of the texts and one of the leaders.
+        assert plan(distinct).count("Exchange") == 2
+        kept = collect(distinct)
     assert Counter(row["doc_id"] for row in kept) == Counter({row[2] for row in plain_groups(ROWS)})
     assert all((row["doc_id"], row["text"]) in ROWS for row in kept)
 

@@ -60,12 +60,13 @@ def drop_near_duplicates(
     """
     _, leaders = _groups(docs, shingle_words, max_distance)
     key, copy = spare_name(docs, "document"), spare_name(docs, "copy")
-    leading = leaders.select(F.col("leader").alias(key))
+    # On a plain key, window and inner join share one shuffle of the texts.
+    leading = leaders.select(F.col("leader").cast("string").alias(key))
     return (
-        docs.withColumn(key, document_key())
+        docs.withColumn(key, document_key().cast("string"))
         .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
         .where(F.col(copy) == 1)
-        .join(leading, key, "left_semi")
+        .join(leading, key)
         .drop(key, copy)
     )
 
