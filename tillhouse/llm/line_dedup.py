@@ -23,6 +23,8 @@ from tillhouse.llm.frames import (
 from tillhouse.runtime.scratch import materialize
 
 _WHITE_SPACE = " \t\n\v\f\r"
+# For tables that grow with the corpus and take many times their size on disk in memory.
+_NEVER_BROADCAST = "merge"
 
 
 def remove_repeated_lines(
@@ -59,13 +61,13 @@ def remove_repeated_lines(
         .agg(choose(F.struct("doc_id")).alias("keeper"), F.count("*").alias("n_docs"))
         .where(F.col("n_docs") >= min_docs)
         .drop("n_docs")
-    )
+    ).hint(_NEVER_BROADCAST)
     doomed = materialize(
         attach(suspects, F.col("key"), keepers, "keeper", F.struct("document", "line_no"))
         .where(holder != F.col("keeper"))
         .groupBy("document")
         .agg(F.collect_set("line_no").alias("line_nos"))
-    )
+    ).hint(_NEVER_BROADCAST)
 
     name = spare_name(docs, "doomed")
     line_nos = F.coalesce(F.col(name), F.array())
