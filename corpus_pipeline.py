@@ -24,13 +24,13 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave a long line that five documents share only in the last; ``n_chars`` follows."""
-    packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    rewritten = F.col("row").withField("text", F.col("text"))
+    others = F.struct("*").withField("text", F.lit("")).alias("row")
+    shortened = remove_repeated_lines(docs.select("doc_id", "text", others), keep="last")
+    row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        rewritten = rewritten.withField("n_chars", length)
-    row = F.when(F.col("n_dropped") > 0, rewritten).otherwise(F.col("row"))
-    return remove_repeated_lines(packed, keep="last").select(row.alias("row")).select("row.*")
+        row = F.when(F.col("n_dropped") > 0, row.withField("n_chars", length)).otherwise(row)
+    return shortened.select(row.alias("row")).select("row.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
