@@ -13,6 +13,7 @@ from tillhouse.functions.sql import literal
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _CSV_LINE = literal(rf"^{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z")
 _CSV_FIELD_AND_COMMA = literal(f"({_CSV_FIELD}),")
+_CSV_OPEN_FIELD = literal(r'(?:^|,)"(?:[^"]++|"")*+\z')
 _CSV_OPEN_LINE = literal(rf'^(?:{_CSV_FIELD},)*+"(?:[^"]++|"")*+\z')
 _CSV_CLOSING_LINE = literal(rf'^(?:[^"]++|"")*+"(?:,{_CSV_FIELD})*+\r?\z')
 _CSV_QUOTED_FIELD = literal(r'(?:^|,)"(?:[^"]++|"")*+"')
@@ -51,8 +52,9 @@ def csv_fields(line: str) -> Column:
 
 
 def ends_inside_quotes(line: str) -> Column:
-    """True if a record that begins with this CSV line goes on in the next one."""
-    return F.expr(f"""contains({line}, '"') AND {line} RLIKE {_CSV_OPEN_LINE}""")
+    """True for every CSV line that leaves a quoted field open, also after a badly quoted one."""
+    is_open = f"{line} RLIKE {_CSV_OPEN_FIELD} AND NOT {line} RLIKE {_CSV_LINE}"
+    return F.expr(f"""contains({line}, '"') AND {is_open}""")
 
 
 def toggles_quoting(line: str) -> Column:
