@@ -22,6 +22,8 @@ SINGLE_PAGES = {
     ),
     "<form><div class='has-sidebar'><h1>Title</h1><p>body<div class=sidebar>s": "Title\nbody",
     "<![if odd]><![bogus[x]]><p>kept</div></span><p": "kept",
+    "<P title='a>b'>1 < 2<svg/> &#" + "9" * 5000 + ";<SCRIPT>never closed": "1 < 2 \ufffd",
+    "<!-->before" + "<a b='" * 50_000: "before",
     "<div>" * 20_000 + "deep": "deep",
     "<p>word " * 30_000: "\n".join(["word"] * 30_000),
 }

@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 from xxhash import xxh3_64_intdigest
 
@@ -15,8 +15,7 @@ BLOCKS = HEADINGS | frozenset(
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
-    """audio button canvas datalist iframe noscript object script select style svg template
-    textarea title video""".split()
+    "audio button canvas datalist iframe noscript object select svg template video".split()
 )
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 # Words of class names, ids and roles that mark what surrounds an article.
@@ -36,7 +35,19 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
     **dict.fromkeys(HEADINGS, HEADINGS),
 }
-_MARKUP_START = re.compile("<[A-Za-z/!?]")
+# Markup that the page cuts off runs to its end, so no stretch is searched twice.
+_MARKUP = re.compile(
+    r"""<(?:
+        (script|style|textarea|title)(?=[\s>]).*?(?:</\1[^>]*+|\Z)
+        | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)
+        | !(?=--).*?(?:--(?=>)|\Z)
+        | [!?/][^>]*+
+    )(?:>|\Z)""",
+    re.VERBOSE | re.IGNORECASE | re.DOTALL | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# A reference of so many digits names no character, and Python refuses to convert thousands.
+_OVERLONG_NUMBER = re.compile(r"&#[0-9]{100,}")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -59,7 +70,7 @@ class Element:
     content: list[str] = field(default_factory=list)
 
 
-class Outline(HTMLParser):
+class Outline:
     """Reads a page as leniently as a browser does, at any depth of nesting.
 
     ``pieces`` is its decoded text, with ``None`` between blocks. ``elements`` are those that hold
@@ -68,36 +79,41 @@ class Outline(HTMLParser):
     """
 
     def __init__(self, html: str) -> None:
-        super().__init__()
         self.pieces: list[str | None] = []
         self.elements: list[Element] = []
         self.root = Element("", "", 0)
         self._open = [self.root]
         self._open_blocks = [""]
         self._n_open: Counter[str] = Counter()
-        # Marked sections such as "<![if IE]>" are comments in HTML; the parser rejects odd ones.
-        self.feed(html.replace("<![", "<! ["))
-        # What the parser still holds back is text, or a tag or comment that the page cut off.
-        if not _MARKUP_START.match(self.rawdata):
-            self.close()
+        text, *rest = _MARKUP.split(html)
+        self._add_text(text)
+        for closes, tag, attributes, text in zip(*(rest[group::5] for group in range(1, 5))):
+            if closes:
+                self._end(tag.lower())
+            elif tag:
+                self._start(tag.lower(), attributes)
+            if text:
+                self._add_text(text)
         while len(self._open) > 1:
             self._close_innermost()
         self.root.end = len(self.pieces)
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start(self, tag: str, attributes: str) -> None:
         if tag in _EMPTY:
             if tag in ("br", "hr"):
                 self.pieces.append(None)
             return
         if tag in BLOCKS:
             while (block := self._open_blocks[-1]) == "p" or block in _ENDS.get(tag, ()):
-                self.handle_endtag(block)
+                self._end(block)
             self._open_blocks.append(tag)
             self.pieces.append(None)
         self._n_open[tag] += 1
-        self._open.append(Element(tag, _kind(tag, dict(attrs)), len(self.pieces)))
+        self._open.append(Element(tag, _kind(tag, attributes), len(self.pieces)))
+        if attributes[-2:] in ("/", " /", '"/', "'/"):
+            self._end(tag)
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if self._n_open[tag]:
             # A stray inline end tag does not end the block that it stands in.
             reaches_out = tag in BLOCKS or tag in _UNSEEN
@@ -107,9 +123,10 @@ class Outline(HTMLParser):
         elif tag in ("p", "br"):
             self.pieces.append(None)
 
-    def handle_data(self, data: str) -> None:
-        self.pieces.append(data)
-        if words := data.strip():
+    def _add_text(self, text: str) -> None:
+        decoded = unescape(_OVERLONG_NUMBER.sub("&#0", text)) if "&" in text else text
+        self.pieces.append(decoded)
+        if words := decoded.strip():
             self._open[-1].content.append(words)
             self._open[-1].n_chars += len(words)
 
@@ -134,12 +151,14 @@ class Outline(HTMLParser):
         return tag
 
 
-def _kind(tag: str, attributes: dict[str, str | None]) -> str:
+def _kind(tag: str, attribute_text: str) -> str:
     if tag in _UNSEEN:
         return "unseen"
     marks = {tag} & _FURNITURE_TAGS
-    if attributes and tag not in ("html", "body"):
-        if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or ""):
+    if attribute_text and tag not in ("html", "body"):
+        given = _ATTRIBUTE.findall(attribute_text)
+        attributes = {name.lower(): value.strip("\"'") for name, value in given}
+        if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
             return "unseen"
         if attributes.get("role") in ("main", "article"):
             return attributes["role"]
@@ -147,7 +166,7 @@ def _kind(tag: str, attributes: dict[str, str | None]) -> str:
             return "article"
         # The names of headings and of words in a sentence tell their topic, not their role.
         if tag in BLOCKS and tag not in HEADINGS or tag == "ins":
-            names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+            names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
             marks |= {word.lower() for word in _NAME_WORD.findall(names)} & _FURNITURE_WORDS
     if marks and tag != "main":
         return "header" if marks == {"header"} else "furniture"
