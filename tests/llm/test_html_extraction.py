@@ -21,6 +21,14 @@ SINGLE_PAGES = {
         "Title\nbody"
     ),
     "<form><div class='has-sidebar'><h1>Title</h1><p>body<div class=sidebar>s": "Title\nbody",
+    "<div><div><header><h1>Title</h1>by me</header><p>the story</div><div><p>nice post</div>": (
+        "Title\nthe story"
+    ),
+    "<div><div><h1>Title</h1><p>lead</div><div><p>the much longer story</div></div><p>other": (
+        "Title\nlead\nthe much longer story"
+    ),
+    "<article><h2>Teaser</h2></article><article><h1>Title</h1>body</article>": "Title\nbody",
+    "<article class='post tag-social'><h1>T</h1>body</article><nav>" + "entry " * 50: "T\nbody",
     "<![if odd]><![bogus[x]]><p>kept</div></span><p": "kept",
     "<P title='a>b'>1 < 2<svg/> &#" + "9" * 5000 + ";<SCRIPT>never closed": "1 < 2 \ufffd",
     "<!-->before" + "<a b='" * 50_000: "before",

@@ -5,7 +5,7 @@ of a host's pages are deleted. Markup that declares its role is heeded as well,
 one page only, and adverts and comments differ from page to page.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import accumulate, groupby
 
@@ -21,13 +21,14 @@ from tillhouse.llm.url_filter import url_host
 from tillhouse.runtime.scratch import materialize
 
 _MENU_LINK_SHARE = 0.8
+_ARTICLE_TEXT_SHARE = 0.3
 
 
 @dataclass(frozen=True)
 class Recurrence:
     """On how many of a host's pages a subtree must stand to be template.
 
-    Inside an article that is marked up as one, more is asked, because articles quote each other.
+    Inside an article more is asked, because articles quote each other.
     """
 
     min_pages: int = 4
@@ -104,45 +105,63 @@ def _hashes(htmls: pa.Array) -> pa.Array:
 
 
 def _main_text(page: Outline, template: Mapping[int, float], recurrence: Recurrence) -> str:
-    def covered(elements: Iterable[Element]) -> list[int]:
-        """For each piece of the page, how many of ``elements`` it lies in."""
-        steps = [0] * (len(page.pieces) + 1)
-        for element in elements:
-            steps[element.start] += 1
-            steps[element.end] -= 1
-        return list(accumulate(steps))
-
-    def is_furniture(element: Element) -> bool:
-        # A form or a "with-sidebar" wrapper around the title and most of the text is the page.
-        wraps_page = element.has_title and 2 * element.n_chars > page.root.n_chars
-        return element.kind == "unseen" or element.kind == "furniture" and not wraps_page
-
     marked = [element for element in page.elements if element.kind]
-    in_furniture = covered(filter(is_furniture, marked))
-    articles, mains = (
+    in_furniture = page.coverage(one for one in marked if _is_furniture(one, page))
+    declared, mains = (
         [one for one in marked if one.kind == kind and not in_furniture[one.start]]
         for kind in ("article", "main")
     )
-    in_article = covered(articles)
-
-    def is_template(element: Element) -> bool:
-        share = template.get(element.digest, 0)
-        if in_article[element.start]:
-            return share >= recurrence.min_share_in_article
-        is_menu = element.n_link_chars >= _MENU_LINK_SHARE * element.n_chars
-        return share > 0 or is_menu and element.tag not in HEADINGS and element.tag != "p"
-
-    in_template = covered(one for one in page.elements if one.tag in BLOCKS and is_template(one))
-    in_body = covered(articles or mains or [page.root])
-    in_header = covered(one for one in marked if one.kind == "header")
-    # Of a header inside the article, the title stays.
-    in_title = covered(one for one in page.elements if one.tag in HEADINGS and (articles or mains))
-
-    def stays(at: int) -> bool:
-        dropped = in_furniture[at] or in_template[at] or in_header[at] and not in_title[at]
-        return bool(in_body[at]) and not dropped
-
-    pieces = (piece for at, piece in enumerate(page.pieces) if piece is None or stays(at))
+
+    def own_pieces(articles: list[Element]) -> list[bool]:
+        """Which pieces lie in the body of the page and are neither furniture nor template."""
+        in_article = page.coverage(articles)
+
+        def is_template(element: Element) -> bool:
+            share = template.get(element.digest, 0)
+            if in_article[element.start] and (declared or element.tag == "p"):
+                return share >= recurrence.min_share_in_article
+            is_menu = element.n_link_chars >= _MENU_LINK_SHARE * element.n_chars
+            return share > 0 or is_menu and element.tag != "p" and not element.has_title
+
+        in_body = page.coverage(articles or mains or [page.root])
+        in_template = page.coverage(e for e in page.elements if e.tag in BLOCKS and is_template(e))
+        return [a > 0 and not b and not c for a, b, c in zip(in_body, in_furniture, in_template)]
+
+    # Beside an article with the page's title, the others are teasers or comments.
+    titled = [one for one in declared if one.has_title]
+    articles = titled or declared or _around_title(page, own_pieces([]))
+    in_header = page.coverage(one for one in marked if one.kind == "header")
+    # Of a header inside the article, the headings stay.
+    headings = (one for one in page.elements if one.tag in HEADINGS)
+    in_heading, own = page.coverage(headings if articles or mains else ()), own_pieces(articles)
+    pieces = (
+        piece
+        for at, piece in enumerate(page.pieces)
+        if piece is None or own[at] and (in_heading[at] or not in_header[at])
+    )
     runs = groupby(pieces, lambda piece: piece is not None)
     blocks = (" ".join("".join(run).split()) for is_text, run in runs if is_text)
     return "\n".join(filter(None, blocks))
+
+
+def _is_furniture(element: Element, page: Outline) -> bool:
+    # A form or a "with-sidebar" wrapper around the title and much of the text is the page itself.
+    is_large = element.n_chars >= _ARTICLE_TEXT_SHARE * page.root.n_chars
+    wraps_article = element.has_title and (is_large or element.tag == "article")
+    return element.kind == "unseen" or element.kind == "furniture" and not wraps_article
+
+
+def _around_title(page: Outline, own: list[bool]) -> list[Element]:
+    """The article of a page that marks none: the smallest box with the title and much own text."""
+    in_title = page.coverage(one for one in page.elements if one.tag == "h1")
+    sizes = [len(piece.strip()) if piece and stays else 0 for piece, stays in zip(page.pieces, own)]
+    title = list(accumulate((n if inside else 0 for n, inside in zip(sizes, in_title)), initial=0))
+    text = list(accumulate((0 if inside else n for n, inside in zip(sizes, in_title)), initial=0))
+    boxes = [
+        one
+        for one in page.elements
+        if one.tag in ("article", "div", "td")
+        and title[one.end] > title[one.start]
+        and text[one.end] - text[one.start] >= _ARTICLE_TEXT_SHARE * text[-1]
+    ]
+    return sorted(boxes, key=lambda one: one.n_chars)[:1]

@@ -2,8 +2,10 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import accumulate
 
 from xxhash import xxh3_64_intdigest
 
@@ -98,6 +100,14 @@ class Outline:
             self._close_innermost()
         self.root.end = len(self.pieces)
 
+    def coverage(self, elements: Iterable[Element]) -> list[int]:
+        """For each piece, how many of ``elements`` it lies in."""
+        steps = [0] * (len(self.pieces) + 1)
+        for element in elements:
+            steps[element.start] += 1
+            steps[element.end] -= 1
+        return list(accumulate(steps))
+
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _EMPTY:
             if tag in ("br", "hr"):
