@@ -40,6 +40,16 @@ def test_a_task_encodes_as_the_library_does(vocabulary, library):
     agree()
 
 
+def test_every_character_splits_as_in_the_library(library):
+    def agrees(code: int) -> bool:
+        text = f"a{chr(code)}1{chr(code)}!{chr(code)}'s"
+        expected = [span for _, span in library.pre_tokenizer.pre_tokenize_str(text)]
+        return [piece.span() for piece in bpe.PIECE.finditer(text)] == expected
+
+    planes_with_letters = [*range(0xD800), *range(0xE000, 0x40000)]
+    assert [hex(code) for code in planes_with_letters if not agrees(code)] == []
+
+
 def test_the_tree_merges_the_leftmost_pair_of_lowest_rank(vocabulary):
     @settings(max_examples=300, deadline=None, derandomize=True)
     @given(st.text("aet=", min_size=1, max_size=70))

@@ -29,8 +29,26 @@ from tillhouse.llm.tasks import (
     text_bytes,
 )
 
+# Letters and digits that Unicode gained after version 16, by which the tokenizers library splits.
+_RECENT = (
+    r"[\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd"
+    r"\ua7e2\ua7f1\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    r"\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1"
+    r"\U0001246f\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8"
+    r"\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    r"\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2"
+    r"\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81"
+    r"\U0001df90-\U0001df96\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2"
+    r"\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe-\U0001e6ff"
+    r"\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    r"\U0003d000-\U0003fc3f]"
+)
+_LETTER, _DIGIT = rf"[\p{{L}}--{_RECENT}]", rf"[\p{{N}}--{_RECENT}]"
 # The split pattern of byte-level BPE tokenizers.
-PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+PIECE = regex.compile(
+    rf"'s|'t|'re|'ve|'m|'ll|'d| ?{_LETTER}+| ?{_DIGIT}+| ?[^\s{_LETTER}{_DIGIT}]+|\s+(?!\S)|\s+",
+    regex.VERSION1,
+)
 
 MAX_REMEMBERED_WORDS = 600_000
 MAX_REMEMBERED_WORD_BYTES = 48
@@ -136,8 +154,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text``; none for a null or empty one.
 
     No special token is added, but one that is spelled out in a text gets its id. Of pairs with
-    the same rank, the leftmost merges first. Letters and digits are those of the Unicode version
-    of the ``regex`` package. Rows are encoded by their text alone, repeated ones each time.
+    the same rank, the leftmost merges first. Letters and digits are those of Unicode 16. Rows are
+    encoded by their text alone, repeated ones each time, and an empty table stays empty.
     """
     codec = _shared_codec(docs, vocabulary)
     token_ids = per_text(
