@@ -131,8 +131,9 @@ def train_line_model(
         .groupBy("hash")
         .agg((F.count("*") >= min_boilerplate_docs).alias("shared"))
     )
+    # At most ``max_lines`` hashes travel. A shuffle would bring all long lines to one task.
     training = (
-        lines.join(shared, "hash", "left")
+        lines.join(F.broadcast(shared), "hash", "left")
         .withColumn("label", F.when(F.col("shared"), 0).otherwise(F.col("label")))
         .toArrow()
         .sort_by([("run", "ascending"), ("position", "ascending")])
