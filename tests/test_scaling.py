@@ -2,22 +2,28 @@
 
 import re
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import shop
-from tillhouse import Filters, read_delivery
+from tests.test_intake import body, log_of
+from tillhouse import Filters, load, read_delivery, register_orders
 from tillhouse.jobs.dashboard import read_star
-from tillhouse.jobs.mart import merge_mart
+from tillhouse.jobs.intake import registered_order_totals
+from tillhouse.jobs.mart import merge_mart, merged_lines, restate_months, summarise_months
+from tillhouse.jobs.profile import profile_report
+from tillhouse.operators import profiling
 from tillhouse.operators.diff import diff
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import Batch, lookup
 from tillhouse.operators.numbering import number_within
 from tillhouse.operators.skew import find_hot_keys
 from tillhouse.plans import dashboard, sales
 from tillhouse.plans.views import Views
 from tillhouse.queries import catalogue
 from tillhouse.session import overridden
+from tillhouse.warehouse import merge, tables
 from tillhouse.warehouse.layout import Partition, Table
 
 # Methods of more bytes than this are never compiled to machine code.
@@ -128,6 +134,44 @@ def test_only_the_headline_reads_the_fact_after_the_charts_one_pass(spark, wareh
     assert len(re.findall(r"Location: .*fact_order_line", plan)) == 1
 
 
+def test_a_merge_and_its_two_reports_diff_the_fact_once(spark, warehouse):
+    merge_mart(shop.delivery(spark), warehouse)
+    summarise_months(warehouse)
+    earlier = warehouse.state()
+    with patch.object(merge, "diff", wraps=diff) as diffed:
+        merge_mart(shop.delivery(spark, orders=shop.ORDERS[1:]), warehouse)
+        lines = merged_lines(earlier, warehouse.state())
+        restated = restate_months(warehouse, earlier)
+    assert [call.args[2] for call in diffed.call_args_list].count(tables.FACT.key) == 1
+    assert shop.bag(lines, "operation") == {("none",): 2, ("delete",): 1}
+    assert restated.count() == 1
+
+
+def test_registered_orders_meet_only_their_months_of_the_fact(spark, warehouse, explain):
+    load(shop.delivery(spark), warehouse, open_intake=True)
+    register_orders(log_of(spark, body()), warehouse)
+    totals = registered_order_totals(warehouse.state())
+    plan = explain(totals, "formatted")
+    assert re.search(r"PartitionFilters: \[.*order_month#\d+ (=|<=>) 202507", plan)
+    assert shop.bag(totals, "in_fact", "total_price", "total_cost") == {(True, 10, 8): 1}
+
+
+def test_a_profile_groups_neither_declared_keys_nor_repeating_numbers(spark, warehouse):
+    orders = [(n, f"O{n:06}", *shop.ORDERS[n % 3][2:]) for n in range(100)]
+    merge_mart(shop.delivery(spark, orders=orders), warehouse)
+    with patch.object(profiling, "value_counts", wraps=profiling.value_counts) as counted:
+        profile_report(warehouse.state(), ["mart"])
+    [of_fact] = (call.args[1] for call in counted.call_args_list if "order_id" in call.args[1])
+    assert not {"order_line_key", "customer_key", "order_date", "unit_cost"} & set(of_fact)
+
+
+def test_a_batch_broadcasts_each_of_its_hashes_once(spark, explain):
+    batch = Batch.hold(spark.range(1000).selectExpr("id % 2 AS key"))
+    near = batch.near(spark.range(10).toDF("key"), ["key"])
+    assert re.search(r"BroadcastExchange.*\n.*HashAggregate\(keys=\[_hash", explain(near))
+    assert shop.bag(near) == {(0,): 1, (1,): 1}
+
+
 @pytest.mark.parametrize(
     "name", ["sales_kpis", "diff_raw_customers", "diff_raw_orders", "reconcile_web_and_file"]
 )
