@@ -45,6 +45,25 @@ def test_voters_match_words_stems_phrases_and_patterns():
         assert {voter.name for voter, vote in zip(voters, votes) if vote} == expected[text]
 
 
+def test_a_voter_can_ask_for_a_share_of_the_words():
+    dense = Voter("dense", ("zork",), min_hits=2, min_share=0.25)
+    texts = ["", "zork", "zork, zork", "zork zork" + " and" * 6, "zork zork" + " and" * 7]
+    assert cast_votes([dense], pa.array(texts))[:, 0].tolist() == [False, False, True, True, False]
+
+
+def test_a_stem_is_learned_though_as_many_long_clean_texts_have_it_by_chance(spark):
+    def text(n: int) -> str:
+        n_words, n_hits = {0: (40, 4), 1: (900, 1 + (n % 5 == 0))}.get(n % 8, (40, 0))
+        return " ".join([prose(n, n_words), *(f"grxl{k}{n}" for k in range(n_hits))])
+
+    known = [(n, int(n % 8 == 0)) for n in range(320)]
+    labels = spark.createDataFrame(known, "doc_id long, toxic int").coalesce(1)
+    model = train_toxicity_model(documents(spark, [(n, text(n)) for n in range(320)]), labels)
+    unseen = documents(spark, [(n, text(n).replace("grxl", "grxlo")) for n in range(320, 400)])
+    kept = [row["doc_id"] for row in collect(drop_toxic(unseen, model))]
+    assert kept == [n for n in range(320, 400) if n % 8]
+
+
 def test_labels_teach_words_that_no_lexicon_has(spark):
     abuse = {0: "stupid worthless scum", 1: "grxl{n}a and grxl{n}o"}
     texts = [

@@ -9,7 +9,7 @@
 """
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -37,6 +37,9 @@ _MIN_TERM_PRECISION = 0.7
 _MIN_TERM_DOCS = 3
 # One document that repeats a word is little evidence; this many of its hits count.
 _COUNTED_HITS_PER_DOC = 3
+# A long text has a few hits by chance. So the mined lexicon votes three times, as (hits, share of
+# the words): on any hit, on repeated hits, and on hits that are many for the text's length.
+_MINED_VOTERS = {"mined": (1, 0.0), "mined_repeatedly": (2, 0.0), "mined_densely": (2, 1 / 200)}
 # A term joins the lexicon if chance would put its hits in toxic documents less often than this.
 _LEXICON_CHANCE = 1e-6
 
@@ -84,8 +87,8 @@ def train_toxicity_model(
     at most ``docs_per_label`` toxic and as many clean ones. Labels that are null, contradict each
     other or name no document are ignored. Without documents, every text scores low.
     """
-    if len(voters) + 2 > MAX_VOTERS:
-        raise ValueError(f"there may be at most {MAX_VOTERS - 2} voters beside the two mined ones")
+    if len(voters) > (room := MAX_VOTERS - len(_MINED_VOTERS)):
+        raise ValueError(f"there may be at most {room} voters beside the mined ones")
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
     if labels is None:
@@ -93,7 +96,8 @@ def train_toxicity_model(
     else:
         known = materialize(known_labels(labels, "toxic").join(texts, "doc_id", "left_semi"))
         lexicon = _mine_lexicon(_examples(texts, known, docs_per_label))
-    voters = (*voters, Voter("mined", lexicon), Voter("mined_repeatedly", lexicon, min_hits=2))
+    mined = (Voter(name, lexicon, n, min_share=share) for name, (n, share) in _MINED_VOTERS.items())
+    voters = (*voters, *mined)
 
     ballot = per_text(spark, partial(_ballots, voters), "long").alias("ballot")
     ballots = materialize(attach(texts.select("doc_id", ballot), F.col("doc_id"), known, "label"))
@@ -144,15 +148,16 @@ def _examples(texts: DataFrame, labelled: DataFrame, per_label: int) -> DataFram
 
 
 def _telling_terms(examples: DataFrame) -> list[str]:
-    """Words and stems that stand mostly in toxic documents, those that tell most first."""
+    """Words and stems whose hits are mostly in toxic documents, those that tell most first."""
+    per_label = "term string, label int, weight double, n_docs long, n_hits long"
     counts = (
         examples.select("text", "label", "weight")
-        .mapInArrow(_term_counts, "term string, label int, weight double, n_docs long")
+        .mapInArrow(_term_counts, per_label)
         .groupBy("term")
         .agg(
             F.expr("sum(label * n_docs) AS n_toxic"),
-            F.expr("sum(label * n_docs) * max(label * weight) AS toxic"),
-            F.expr("sum((1 - label) * n_docs) * max((1 - label) * weight) AS clean"),
+            F.expr("sum(label * n_hits) * max(label * weight) AS toxic"),
+            F.expr("sum((1 - label) * n_hits) * max((1 - label) * weight) AS clean"),
         )
         .where(f"n_toxic >= {_MIN_TERM_DOCS} AND toxic >= {_MIN_TERM_PRECISION} * (toxic + clean)")
     )
@@ -161,27 +166,35 @@ def _telling_terms(examples: DataFrame) -> list[str]:
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of each label every word and every stem stands."""
+    """In how many texts of each label every word and every stem stands, and with how many hits."""
     for batch in batches:
         for part in chunks(pc.binary_length(batch["text"]), 4 * CHUNK_BYTES):
             rows = batch[part]
-            distinct = [list(set(plain_text(text).split())) for text in rows["text"].to_pylist()]
-            lists = pa.array(distinct, pa.list_(pa.string()))
-            words = pa.table({"term": lists.flatten(), "row": pc.list_parent_indices(lists)})
+            words = _words(rows["text"])
             terms = pa.concat_tables([words, *(_stems(words, length) for length in STEM_LENGTHS)])
             holders = pa.table(rows.drop_columns("text")).take(terms["row"])
-            grouped = holders.add_column(0, "term", terms["term"]).group_by(
-                ["term", "label", "weight"], use_threads=False
-            )
-            counts = grouped.aggregate([([], "count_all")])
-            yield from counts.rename_columns({"count_all": "n_docs"}).to_batches()
+            counted = pc.min_element_wise(terms["hits"], _COUNTED_HITS_PER_DOC)
+            holders = holders.append_column("term", terms["term"]).append_column("hits", counted)
+            grouped = holders.group_by(["term", "label", "weight"], use_threads=False)
+            counts = grouped.aggregate([("hits", "count"), ("hits", "sum")])
+            names = {"hits_count": "n_docs", "hits_sum": "n_hits"}
+            yield from counts.rename_columns(names).to_batches()
+
+
+def _words(texts: pa.Array) -> pa.Table:
+    """Each distinct word of each text: the ``term``, the text's ``row`` and the ``hits`` there."""
+    bags = [Counter(plain_text(text).split()) for text in texts.to_pylist()]
+    lists = pa.array(map(list, bags), pa.list_(pa.string()))
+    hits = pa.array([count for bag in bags for count in bag.values()], pa.int64())
+    return pa.table({"term": lists.flatten(), "row": pc.list_parent_indices(lists), "hits": hits})
 
 
 def _stems(words: pa.Table, length: int) -> pa.Table:
     longer = words.filter(pc.greater(pc.utf8_length(words["term"]), length))
     stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(longer["term"], 0, length), "+", "")
     stemmed = longer.set_column(0, "term", stems)
-    return stemmed.group_by(["term", "row"], use_threads=False).aggregate([])
+    summed = stemmed.group_by(["term", "row"], use_threads=False).aggregate([("hits", "sum")])
+    return summed.rename_columns({"hits_sum": "hits"})
 
 
 def _mine_lexicon(examples: DataFrame) -> tuple[str, ...]:
@@ -189,7 +202,7 @@ def _mine_lexicon(examples: DataFrame) -> tuple[str, ...]:
     candidates = _telling_terms(examples)
 
     def hits(texts: pa.Array) -> pa.Array:
-        counted = [list(counts.items()) for counts in count_terms(candidates, texts)]
+        counted = [list(counts.items()) for counts, _ in count_terms(candidates, texts)]
         return pa.array(counted, pa.map_(pa.string(), pa.int32()))
 
     found = per_text(examples.sparkSession, hits, "map<string, int>").alias("hits")

@@ -17,13 +17,14 @@ class Voter:
     """Fires on a text with ``min_hits`` of its ``terms``, or with a match of its RE2 ``pattern``.
 
     A term is a case-folded word or phrase. With a final ``*`` it may have any ending, and with a
-    final ``+`` it must have one.
+    final ``+`` it must have one. The hits must also be ``min_share`` of the text's words.
     """
 
     name: str
     terms: tuple[str, ...] = ()
     min_hits: int = 1
     pattern: str | None = None
+    min_share: float = 0.0
 
 
 def _terms(listed: str) -> tuple[str, ...]:
@@ -97,8 +98,8 @@ VOTERS = (
 )
 
 
-def count_terms(terms: Sequence[str], texts: pa.Array) -> Iterator[Counter[str]]:
-    """For each text, how often it has each of ``terms``, in one pass for all of them."""
+def count_terms(terms: Sequence[str], texts: pa.Array) -> Iterator[tuple[Counter[str], str]]:
+    """For each text, how often it has each of ``terms``, and its words as they were searched."""
     automaton = ahocorasick.Automaton()
     for term in terms:
         needle = f" {term[:-1]}" if term[-1] in "*+" else f" {term} "
@@ -108,7 +109,8 @@ def count_terms(terms: Sequence[str], texts: pa.Array) -> Iterator[Counter[str]]
         words = f" {plain_text(text).decode()} "
         matches = automaton.iter(words) if terms else ()
         found = ((term, end) for end, alike in matches for term in alike)
-        yield Counter(term for term, end in found if term[-1] != "+" or words[end + 1] != " ")
+        whole = (term for term, end in found if term[-1] != "+" or words[end + 1] != " ")
+        yield Counter(whole), words
 
 
 def cast_votes(voters: Sequence[Voter], texts: pa.Array) -> np.ndarray:
@@ -118,10 +120,14 @@ def cast_votes(voters: Sequence[Voter], texts: pa.Array) -> np.ndarray:
         for term in voter.terms:
             listed_by[term].append(column)
     hits = np.zeros((len(texts), len(voters)), np.int32)
-    for row, counts in zip(hits, count_terms(list(listed_by), texts)):
+    n_words = np.zeros(len(texts))
+    for row, (counts, words) in enumerate(count_terms(list(listed_by), texts)):
         for term, count in counts.items():
-            row[listed_by[term]] += count
+            hits[row, listed_by[term]] += count
+        if counts:
+            n_words[row] = len(words.split())
     votes = hits >= np.array([voter.min_hits for voter in voters])
+    votes &= hits >= np.outer(n_words, [voter.min_share for voter in voters])
 
     patterns = {column: voter.pattern for column, voter in enumerate(voters) if voter.pattern}
     if patterns:
