@@ -115,6 +115,16 @@ def test_the_cube_expands_orders_without_shuffling_them(views, explain):
     assert re.fullmatch(r"order_id#\d+, \d+", by_order)
 
 
+def test_the_cube_spreads_the_cells_of_a_hot_order(spark):
+    attributes = (f"string(id div {10**n} % 10) AS {a}" for n, a in enumerate(sales.CUBE_ATTRIBUTES))
+    finest = spark.range(3000).selectExpr("if(id % 30 = 0, id, -1) AS order_id", *attributes)
+    with overridden(spark, {"spark.tillhouse.hotKeyRows": "100"}):
+        cells = sales.cells_of_orders(finest)
+    plainly = finest.cube(*finest.columns).count().where("order_id IS NOT NULL").drop("count")
+    assert shop.bag(cells) == shop.bag(plainly)
+    assert largest_task_share(cells) < 0.2
+
+
 def test_a_question_about_one_column_reads_one_column(spark, data_dir, explain):
     plan = explain(catalogue()["next_order_id"](spark, str(data_dir / "sf0.001")))
     assert set(re.findall(r"ReadSchema: (\S+)", plan)) == {"struct<order_id:string>"}

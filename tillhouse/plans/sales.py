@@ -11,6 +11,7 @@ from tillhouse.functions.dates import month_label, month_name
 from tillhouse.functions.money import GRAND_TOTAL, ratio, total
 from tillhouse.operators.profiling import SKETCH_BITS
 from tillhouse.operators.selection import top
+from tillhouse.operators.skew import find_hot_keys
 from tillhouse.plans.star import channel_name
 from tillhouse.runtime.scratch import materialize
 
@@ -97,9 +98,8 @@ def cube(lines: DataFrame) -> DataFrame:
     ``lines`` need their ``category`` and ``country``. A null attribute means all values.
 
     ``CUBE`` with a distinct count would shuffle every order sixteen times. Here the lines are
-    reduced to one row per order and cell. The sums roll up from the finest cells. To count orders,
-    the few rows of each are brought together, so that their sixteenfold expansion and its
-    deduplication stay inside one task.
+    reduced to one row per order and cell. The sums roll up from the finest cells, and orders are
+    counted in :func:`cells_of_orders`.
     """
     sums = [
         F.expr("sum(line_count) AS line_count"),
@@ -112,8 +112,7 @@ def cube(lines: DataFrame) -> DataFrame:
     )
     amounts = _in_every_subset(order_cells.groupBy(*CUBE_ATTRIBUTES).agg(*sums))
     orders = (
-        _in_every_subset(order_cells.select("order_id", *CUBE_ATTRIBUTES).repartition("order_id"))
-        .distinct()
+        cells_of_orders(order_cells.select("order_id", *CUBE_ATTRIBUTES))
         .groupBy(*CUBE_ATTRIBUTES)
         .agg(F.expr("count(order_id) AS order_count"))
     )
@@ -124,6 +123,18 @@ def cube(lines: DataFrame) -> DataFrame:
     )
 
 
+def cells_of_orders(finest: DataFrame) -> DataFrame:
+    """Each ``order_id`` once with every cell of the cube that covers one of its ``finest`` cells.
+
+    The few rows of an order are brought together, so that their sixteenfold expansion and its
+    deduplication stay inside one task. A hot order is instead spread over the tasks by cell.
+    """
+    hot = find_hot_keys(finest, ["order_id"])
+    is_hot = hot.test("order_id") if "order_id" in hot else F.lit(False)
+    together = _in_every_subset(finest.where(~is_hot).repartition("order_id")).distinct()
+    return together.unionByName(_in_every_subset(finest.where(is_hot)).distinct())
+
+
 def returns(lines: DataFrame) -> DataFrame:
     """Units and value sold and returned per product and channel, and the return rate by units."""
     amounts = lines.groupBy("sku", "channel").agg(
