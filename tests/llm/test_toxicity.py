@@ -10,7 +10,7 @@ import pytest
 from tests.llm.corpus import ODD_TEXTS, collect, documents, prose
 from tillhouse.llm.label_model import fit_label_model
 from tillhouse.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
-from tillhouse.llm.toxicity_voters import VOTERS, Voter, cast_votes
+from tillhouse.llm.toxicity_voters import VOTERS, Voter, broadest, cast_votes
 
 
 def test_the_label_model_recovers_accuracies_and_an_echo_without_labels():
@@ -51,6 +51,10 @@ def test_a_voter_can_ask_for_a_share_of_the_words():
     assert cast_votes([dense], pa.array(texts))[:, 0].tolist() == [False, False, True, True, False]
 
 
+def test_a_stem_replaces_the_terms_that_it_covers():
+    assert broadest(["zorks", "zork", "zorke+", "zork+", "grxl+"]) == ("zork", "zork+", "grxl+")
+
+
 def test_a_stem_is_learned_though_as_many_long_clean_texts_have_it_by_chance(spark):
     def text(n: int) -> str:
         n_words, n_hits = {0: (40, 4), 1: (900, 1 + (n % 5 == 0))}.get(n % 8, (40, 0))

@@ -24,7 +24,7 @@ from tillhouse.llm.fitting import minimise, sigmoid
 from tillhouse.llm.frames import attach, known_labels, training_sample
 from tillhouse.llm.label_model import LabelModel, fit_label_model
 from tillhouse.llm.tasks import CHUNK_BYTES, chunks, per_text
-from tillhouse.llm.toxicity_voters import VOTERS, Voter, cast_votes, count_terms
+from tillhouse.llm.toxicity_voters import VOTERS, Voter, broadest, cast_votes, count_terms
 from tillhouse.llm.words import plain_text, shingle_hashes
 from tillhouse.runtime.scratch import materialize
 
@@ -231,7 +231,7 @@ def _mine_lexicon(examples: DataFrame) -> tuple[str, ...]:
         lexicon.append(term)
         for index in holders[term]:
             unexplained.pop(index, None)
-    return tuple(lexicon)
+    return broadest(lexicon)
 
 
 def _fit_classifier(

@@ -98,6 +98,16 @@ VOTERS = (
 )
 
 
+def broadest(terms: Sequence[str]) -> tuple[str, ...]:
+    """``terms`` less those that a ``+`` stem among them covers, so that a word is one hit."""
+    stems = [term[:-1] for term in terms if term.endswith("+")]
+
+    def is_covered(term: str) -> bool:
+        return any(term.startswith(stem) and term.rstrip("*+") != stem for stem in stems)
+
+    return tuple(term for term in terms if not is_covered(term))
+
+
 def count_terms(terms: Sequence[str], texts: pa.Array) -> Iterator[tuple[Counter[str], str]]:
     """For each text, how often it has each of ``terms``, and its words as they were searched."""
     automaton = ahocorasick.Automaton()
