@@ -1,6 +1,8 @@
 """Main text extraction on made-up sites whose articles are known."""
 
-from tests.llm.corpus import AT_SCALE, collect, pages, prose
+import pytest
+
+from tests.llm.corpus import AT_SCALE, collect, pages, plan, prose
 from tillhouse.llm.html_extraction import extract_main_text
 from tillhouse.session import overridden
 
@@ -43,7 +45,8 @@ def test_pages_without_a_site_are_read_by_their_markup(spark):
         assert row["text"] == SINGLE_PAGES[row["html"]]
 
 
-def test_templates_are_learned_per_host_and_spare_articles(spark):
+@pytest.mark.parametrize(("limit", "join"), [(100, "SortMergeJoin"), (10_000, "BroadcastHashJoin")])
+def test_templates_are_learned_per_host_and_spare_articles(spark, limit, join):
     slogan, plea, quote = prose(1, 12), prose(2, 12), prose(3, 12)
     expected = []
     for n in range(10, 50):
@@ -60,5 +63,7 @@ def test_templates_are_learned_per_host_and_spare_articles(spark):
     expected += expected[:4]
     with overridden(spark, AT_SCALE):
         crawl = pages(spark, [(n, url, html) for n, (url, html, _) in enumerate(expected)])
-        rows = collect(extract_main_text(crawl))
+        extracted = extract_main_text(crawl, max_broadcast_bytes=limit)
+        assert join in plan(extracted)
+        rows = collect(extracted)
     assert sorted((row["url"], row["html"], row["text"]) for row in rows) == sorted(expected)

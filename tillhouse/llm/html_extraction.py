@@ -18,8 +18,12 @@ from tillhouse.llm.frames import attach, spare_name
 from tillhouse.llm.html_outline import BLOCKS, HEADINGS, Element, Outline
 from tillhouse.llm.tasks import per_text
 from tillhouse.llm.url_filter import url_host
+from tillhouse.operators.joins import Batch
 from tillhouse.runtime.scratch import materialize
 
+MAX_BROADCAST_BYTES = 32 << 20
+# What the templates take in memory. Hosts share many subtrees, so their files are far smaller.
+_TEMPLATE_BYTES = "coalesce(sum(96 + octet_length(host) + 17 * size(template)), 0)"
 _MENU_LINK_SHARE = 0.8
 _ARTICLE_TEXT_SHARE = 0.3
 
@@ -36,7 +40,11 @@ class Recurrence:
     min_share_in_article: float = 0.9
 
 
-def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame,
+    recurrence: Recurrence = Recurrence(),
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
     """Add ``text``: the article in each page's whole ``html``, one block per line.
 
     The site template, menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
@@ -46,6 +54,9 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
     Null or empty ``html`` gives an empty text. A page whose ``url`` is null or names no host has
     no template. Repeated rows and copies of a page each get the whole text, as they count as one
     page. An empty table stays empty, and a column named ``text`` is replaced.
+
+    Templates that together take at most ``max_broadcast_bytes`` come to the pages. Beyond that the
+    pages are shuffled to them, those of a hot host over many tasks. The result is the same.
     """
 
     def extract(htmls: pa.Array, templates: pa.Array) -> pa.Array:
@@ -55,9 +66,12 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
         )
         return pa.array(texts, pa.string())
 
-    templates = materialize(site_templates(pages, recurrence))
-    name = spare_name(pages, "template")
-    matched = attach(pages, url_host(F.col("url")), templates, name, F.struct("url", "html"))
+    templates = Batch.hold(site_templates(pages, recurrence), n_bytes=_TEMPLATE_BYTES)
+    name, host = spare_name(pages, "template"), url_host(F.col("url"))
+    if templates.tallies["n_bytes"] <= max_broadcast_bytes:
+        matched = attach(pages, host, F.broadcast(templates.rows), name)
+    else:
+        matched = attach(pages, host, templates.rows.hint("merge"), name, F.struct("url", "html"))
     text = per_text(pages.sparkSession, extract, "string", "html", (F.col(name),))
     return matched.withColumn("text", text).drop(name)
 
