@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.model import ORDER_CELLS
-from tillhouse.operators.joins import lookup, mark_known
+from tillhouse.operators.fingerprints import unsettled_keys
+from tillhouse.operators.joins import Sieve, lookup, mark_known
 from tillhouse.operators.numbering import number_rows, number_within
 from tillhouse.operators.selection import union_all
 from tillhouse.operators.skew import find_hot_keys
@@ -17,7 +18,7 @@ from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.delivery import Delivery
 from tillhouse.warehouse import tables
 from tillhouse.warehouse.layout import Table
-from tillhouse.warehouse.merge import add_members
+from tillhouse.warehouse.merge import add_members, is_large
 from tillhouse.warehouse.store import ConstraintViolation, Draft, Warehouse
 
 APPENDED = "appended"
@@ -75,7 +76,7 @@ def _resolved(draft: Draft, orders: DataFrame, products: DataFrame) -> DataFrame
             "channel_code AS channel", "channel_key"
         ),
     }
-    lines = materialize(landing.with_order_values(lines))
+    lines = materialize(landing.with_order_values(lines), compact=True)
     for cell, table in members.items():
         lines = lookup(lines, table, [cell], hot, ["line_no"], "left")
     return star.priced(lines).withColumn("is_return", F.expr("quantity < 0"))
@@ -91,14 +92,21 @@ def _offer(
     """Judge ``rows``, append those that pass, and return them all with their outcomes."""
     reasons = {"not_null": " OR ".join(f"{name} IS NULL" for name in required), **(faults or {})}
     fault = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in reasons.items())
-    key = f"struct({', '.join(table.key)}) AS business_key"
     offered = materialize(
-        rows.selectExpr("line_no", *table.supplied, key, f"CASE {fault} END AS fault")
+        rows.selectExpr("line_no", *table.supplied, f"CASE {fault} END AS fault"), compact=True
     )
+    stored, known = draft.read(table), offered.where("false")
+    if is_large(draft, table):
+        # A key that is offered once and stored once needs neither a turn nor a number.
+        unsettled = Sieve.hold(unsettled_keys(stored, offered, table.key), table.key)
+        known = unsettled.far(offered)
+        stored, offered = unsettled.near(stored), unsettled.near(offered)
 
+    key = f"struct({', '.join(table.key)}) AS business_key"
+    offered = offered.selectExpr("*", key)
     hot = find_hot_keys(offered, ["business_key"])
     turns = number_within(offered, ["business_key", "fault"], ["line_no"], "turn", hot)
-    stored = draft.read(table).selectExpr(key).distinct()
+    stored = stored.selectExpr(key).distinct()
     taken = "CASE WHEN stored THEN 'stored_key' WHEN turn > 1 THEN 'repeated_key' END"
     outcome = f"coalesce(fault, {taken}, '{APPENDED}')"
     judged = mark_known(turns, stored, "business_key", "stored", hot, ["line_no"]).selectExpr(
@@ -108,7 +116,10 @@ def _offer(
         judged, ["refused", "line_no"], table.surrogate, draft.highest_key(table)
     )
     draft.append(table, numbered.where("NOT refused"))
-    return numbered.selectExpr(
+    known = known.selectExpr(
+        "line_no", *table.supplied, "coalesce(fault, 'stored_key') AS outcome", "true AS refused"
+    )
+    return numbered.unionByName(known, allowMissingColumns=True).selectExpr(
         "*",
         f"'{table.name}' AS table_name",
         f"if(refused, NULL, {table.surrogate}) AS surrogate_key",
