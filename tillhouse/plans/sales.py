@@ -99,7 +99,7 @@ def cube(lines: DataFrame) -> DataFrame:
 
     ``CUBE`` with a distinct count would shuffle every order sixteen times. Here the lines are
     reduced to one row per order and cell. The sums roll up from the finest cells, and orders are
-    counted in :func:`cells_of_orders`.
+    counted in :func:`cells_of_orders`, where those with the same finest cells are expanded as one.
     """
     sums = [
         F.expr("sum(line_count) AS line_count"),
@@ -112,9 +112,9 @@ def cube(lines: DataFrame) -> DataFrame:
     )
     amounts = _in_every_subset(order_cells.groupBy(*CUBE_ATTRIBUTES).agg(*sums))
     orders = (
-        cells_of_orders(order_cells.select("order_id", *CUBE_ATTRIBUTES))
+        cells_of_orders(materialize(_alike_orders(order_cells)))
         .groupBy(*CUBE_ATTRIBUTES)
-        .agg(F.expr("count(order_id) AS order_count"))
+        .agg(F.expr("sum(orders) AS order_count"))
     )
     return (
         amounts.unionByName(orders, allowMissingColumns=True)
@@ -195,6 +195,29 @@ def sliding_ranges(lines: DataFrame, days: int = 30) -> DataFrame:
     )
 
 
+def _alike_orders(finest: DataFrame) -> DataFrame:
+    """One stand-in order per set of ``finest`` cells, with the number of ``orders`` that have it.
+
+    A hot order may have too many cells for one row, so it stands for itself.
+    """
+    hot = find_hot_keys(finest, ["order_id"])
+    is_hot = hot.test("order_id") if "order_id" in hot else F.lit(False)
+    stand_ins = (
+        finest.where(~is_hot)
+        .repartition("order_id")
+        .groupBy("order_id")
+        .agg(F.sort_array(F.collect_list(F.struct(*CUBE_ATTRIBUTES))).alias("cells"))
+        .groupBy("cells")
+        .agg(F.expr("count(order_id) AS orders"))
+        .withColumn("order_id", F.expr("'set ' || monotonically_increasing_id()"))
+        .selectExpr("order_id", "orders", "inline(cells)")
+    )
+    themselves = finest.where(is_hot).selectExpr(
+        "'order ' || order_id AS order_id", "int(order_id IS NOT NULL) AS orders", *CUBE_ATTRIBUTES
+    )
+    return stand_ins.unionByName(themselves)
+
+
 def _in_every_subset(cells: DataFrame) -> DataFrame:
     """Each row once per subset of the cube attributes, with those outside the subset null."""
     subsets = F.expr(f"explode(sequence(0, {2 ** len(CUBE_ATTRIBUTES) - 1}))")
