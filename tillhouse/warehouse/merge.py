@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.parsing import standard_spelling
 from tillhouse.operators.diff import diff, latest
-from tillhouse.operators.fingerprints import rows_in_changed_stretches
+from tillhouse.operators.fingerprints import rows_in_changed_stretches, unsettled_keys
 from tillhouse.operators.joins import Batch, Sieve
 from tillhouse.operators.numbering import number_rows
 from tillhouse.operators.skew import HotKeys
@@ -121,7 +122,8 @@ def sync(
             return Changes()
         if 2 * old > draft.row_count(table):
             tasks = pairing_tasks(draft, table)
-            return _replace(draft, table, _pairs(draft, table, stored, wanted, hot, tasks))
+            stored, wanted, moved = _set_aside_moved(draft, table, wanted)
+            return _replace(draft, table, _pairs(draft, table, stored, wanted, hot, tasks), moved)
     stored = _identified(draft, table)
     pairs = _pairs(draft, table, among.near(stored) if among else stored, wanted, hot)
     if not delete_missing:
@@ -200,11 +202,38 @@ def _pairs(
     return compare(table, stored.select(wanted.columns), wanted, hot, order, tasks)
 
 
-def _replace(draft: Draft, table: Table, pairs: DataFrame) -> Changes:
-    """Write the table straight from all its pairs, where a delta would hold most of them."""
+def _set_aside_moved(
+    state: State, table: Table, wanted: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """The stored and the wanted rows that have to be paired, and the finished rows that do not.
+
+    Without a surrogate key, a row that changed in nothing but its position takes only the load time
+    from its stored partner. For those with the commonest load time, hashes are enough to tell that.
+    """
+    stored, time = state.read(table), table.load_time
+    if table.surrogate or not time:
+        return stored, wanted, None
+    loads = stored.groupBy(time).count().orderBy(F.desc("count"))
+    usual, count = loads.selectExpr(f"string({time})", "count").first()
+    if 2 * count <= state.row_count(table):
+        return stored, wanted, None
+
+    loose = [name for name in table.key if table.layer == "raw" and table.types[name] == "string"]
+    key = F.xxhash64(*(standard_spelling(name) if name in loose else name for name in table.key))
+    timed = wanted.select(*table.supplied, F.lit(usual).cast(table.types[time]).alias(time))
+    old, new = stored.withColumn("_key", key), timed.withColumn("_key", key)
+    content = [name for name in timed.columns if name != table.position]
+    unsettled = Sieve.hold(unsettled_keys(old, new, ["_key"], content), ["_key"])
+    return unsettled.near(old), unsettled.near(new), unsettled.far(new).drop("_key")
+
+
+def _replace(draft: Draft, table: Table, pairs: DataFrame, moved: DataFrame | None) -> Changes:
+    """Write the table straight from its pairs and ``moved`` rows, where a delta would hold most."""
     rows_before = draft.row_count(table)
     staying = pairs.where("after IS NOT NULL")
     rows = staying.selectExpr(*_newest_values(table), *_kept_values(table), "operation")
+    if moved is not None:
+        rows = rows.unionByName(moved.withColumn("operation", F.lit("none")))
     written = draft.replace(table, rows, **_TALLIES)
     deleted = rows_before + written["inserted"] - written["rows"]
     changes = Changes(written["inserted"], written["updated"], deleted)
