@@ -259,7 +259,7 @@ class Draft(State):
         ]
         whole = [check for check in checks if {check.table, check.parent} & self._replaced]
         partial = [part for check in checks if check not in whole for part in self._suspects(check)]
-        if broken := broken_keys(whole, self.read, partial):
+        if broken := broken_keys(whole, self.read, partial, _KEY_STRIDE):
             name = next(iter(broken)).table
             violations = {str(check): n for check, n in broken.items() if check.table == name}
             raise ConstraintViolation(name, violations)
