@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_label
 from tillhouse.functions.money import GRAND_TOTAL, total
+from tillhouse.operators.joins import Batch
 
 
 def monthly_deltas(fact_diff: DataFrame) -> DataFrame:
@@ -50,12 +51,14 @@ def retired_members(
 
     ``natural`` names a member. ``key`` is the column that the fact's ``link`` column points to.
     """
-    history = old_fact.groupBy(F.col(link).alias("_key")).agg(
+    members = before.select(*dict.fromkeys((natural, key)))
+    gone = Batch.hold(members.join(after, natural, "left_anti"))
+    lines = gone.renamed([key], [link]).near(old_fact, [link])
+    history = lines.groupBy(F.col(link).alias("_key")).agg(
         F.expr("count(*) AS lines"), F.expr("sum(total_price) AS sales")
     )
     return (
-        before.join(after, natural, "left_anti")
-        .join(history, F.expr(f"{key} = _key"), "left")
+        gone.rows.join(history, F.expr(f"{key} = _key"), "left")
         .selectExpr(
             f"string({natural}) AS natural_key",
             "coalesce(lines, 0) AS removed_fact_lines",
