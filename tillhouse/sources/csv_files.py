@@ -115,7 +115,8 @@ def _records(spark: SparkSession, path: str, line_end: str) -> DataFrame:
     counted = materialize(
         numbered.selectExpr(
             "file", "line", "text", "toggles", f"toggled_earlier + {in_split} - toggles AS toggled"
-        )
+        ),
+        compact=True,
     )
     is_part = F.expr("toggles = 1 OR toggled % 2 = 1")
     whole = counted.where(~is_part).select("file", "line", "text")
