@@ -4,6 +4,8 @@
 it, so that callers can set it aside.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,9 @@ _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _NEXT_STRING_VALUE = rf'\G((?:[^"]++|"{_JSON_STRING_REST}(?=\s*+:))*+)"({_JSON_STRING_REST})'
 _NEXT_NUMBER = rf'\G((?:"{_JSON_STRING_REST}|[^"\d-]++)*+)({_JSON_NUMBER})(?=\s*+[,\]}}])'
 _STRING_MARK = "'"
+_SIMPLE_STRING = r'"[ -~&&[^"\\,:}]]{0,1000}+"'
+_SIMPLE_MEMBER = f"{_SIMPLE_STRING}: ?+(?:{_SIMPLE_STRING}|{_JSON_NUMBER})"
+_SIMPLE_OBJECT = rf"^\{{{_SIMPLE_MEMBER}(?:, ?+{_SIMPLE_MEMBER})*+\}}\z"
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -88,6 +93,26 @@ def json_text(field: str) -> Column:
     return F.coalesce(json_string(field), F.col(field))
 
 
+def is_simple_json(text: str) -> Column:
+    """True for a valid JSON object of numbers and of strings without escapes or separators."""
+    return F.col(text).rlike(_SIMPLE_OBJECT)
+
+
+def simple_json_object(text: str, names: Sequence[str]) -> Column:
+    """:func:`json_object` of :func:`with_exact_tokens`, for a text that :func:`is_simple_json`.
+
+    Such a text can be cut at its separators, which is several times as fast as parsing it.
+    """
+
+    def field(name: str) -> str:
+        key = literal(f'"{name}":')
+        token = f"btrim(substring_index(substring_index({text}, {key}, -1), ',', 1), ' }}')"
+        marked = f"""btrim(replace(':' || {token}, ':"', {literal(_STRING_MARK)}), ':"')"""
+        return f"if(contains({text}, {key}), {marked}, NULL) AS {name}"
+
+    return F.expr(f"struct({', '.join(map(field, names))}, string(NULL) AS _unparsed)")
+
+
 def json_object(text: str, fields: str) -> Column:
     """A struct of the declared ``fields``; null unless the text is exactly one JSON object.
 

@@ -15,6 +15,13 @@ AMOUNT = "decimal(12,2)"
 TRUE_WORDS = ("true", "t", "1", "yes", "y")
 FALSE_WORDS = ("false", "f", "0", "no", "n")
 
+# Patterns for some of the texts that are sure to be readable: small amounts, days up to the 28th.
+SURE_AMOUNT = r"\d{1,9}+(?:\.\d{1,9}+)?+"
+SURE_TIME = (
+    r"[1-9]\d\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])"
+    r"(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?+"
+)
+
 _DIGITS = r"(?:\d++\.?\d*+|\.\d++)"
 _NUMBER = literal(rf"^[+-]?{_DIGITS}(?:[eE][+-]?0*\d{{1,4}})?\z")
 # Zero with any exponent, or an exponent so negative that a cast would take minutes.

@@ -53,8 +53,16 @@ def members_per_task(
     Rows that are dealt out by that task number can join any number of such lookups, on the task and
     the key, without being shuffled again. No task gets more members than it has rows.
     """
-    named = rows.groupBy(key).agg(F.collect_set(task).alias(task))
-    copies = table.join(named, key).withColumn(task, F.explode(task))
+    # One bit per task. Collected sets would have Spark sort all the rows by their key.
+    named = rows.groupBy(key, F.expr(f"{task} & ~63").alias("_first")).agg(
+        F.expr(f"bit_or(shiftleft(1L, {task} & 63)) AS _bits")
+    )
+    copies = (
+        table.join(named, key)
+        .withColumn("_place", F.expr(f"explode(sequence(0, {min(task_count, 64) - 1}))"))
+        .where("getbit(_bits, _place) = 1")
+        .select(*table.columns, F.expr("_first + _place").alias(task))
+    )
     return copies.repartitionById(task_count, task).hint("shuffle_hash")
 
 

@@ -44,6 +44,12 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Ordering) -> Da
     return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
 
 
+def first_per_gathered_group(rows: DataFrame, keys: Sequence[str], order: Ordering) -> DataFrame:
+    """:func:`first_per_group` for rows that need no shuffle, and so no reduction before one."""
+    follows = F.lag(F.lit(True)).over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_follows", follows).where("_follows IS NULL").drop("_follows")
+
+
 def top(rows: DataFrame, order: Ordering, limit: int) -> DataFrame:
     """The first ``limit`` rows by ``order``, with their ``position`` in front."""
     position = F.row_number().over(Window.orderBy(*order)).alias("position")

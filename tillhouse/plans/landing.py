@@ -11,6 +11,9 @@ from tillhouse.operators.numbering import number_within
 from tillhouse.operators.selection import union_all
 from tillhouse.operators.skew import HotKeys, find_hot_keys
 
+# Few lines but copies agree in these cells, so the others need no tidying to find the candidates.
+_ORDER_ITEM = ("order_id", "sku")
+
 
 def land_customers(snapshot: DataFrame) -> DataFrame:
     """Every customer record with tidied cells. Case stays, also in the id."""
@@ -83,7 +86,7 @@ def hot_order_keys(*order_tables: DataFrame) -> HotKeys:
 
 def _number_copies(lines: DataFrame, position: str, hot: HotKeys | None, sift: bool) -> DataFrame:
     if sift:
-        repeated = possible_repeats(lines, ORDER_CELLS)
+        repeated = possible_repeats(lines, _ORDER_ITEM)
         single = repeated.far(lines).withColumn("source_occurrence", F.lit(1))
         return single.unionByName(_number_copies(repeated.near(lines), position, hot, sift=False))
     numbered = number_within(lines, ORDER_CELLS, [position], "source_occurrence", hot)

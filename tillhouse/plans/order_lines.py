@@ -7,7 +7,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.sql import literals
+from tillhouse.functions.parsing import SURE_AMOUNT, SURE_TIME
+from tillhouse.functions.sql import literal, literals
 from tillhouse.model import CHANNELS, FILE, ORDER_CELLS, WEB
 from tillhouse.operators.selection import keep
 from tillhouse.plans.landing import with_order_values
@@ -22,6 +23,11 @@ FAULTS = {
     "invalid_unit_price": "unit_price IS NULL OR unit_price < 0",
     "invalid_order_date": "order_date IS NULL",
 }
+_SURE_VALUES = literal(rf"^-?+(?!0){SURE_AMOUNT};{SURE_AMOUNT};{SURE_TIME}\z")
+# True for most landed lines that have no fault, and for none that has one. It parses no value.
+_SURELY_STAGED = f"""source_occurrence = 1
+    AND NOT ({FAULTS["missing_keys"]} OR {FAULTS["invalid_channel"]})
+    AND concat(quantity, ';', unit_price, ';', order_date) RLIKE {_SURE_VALUES}"""
 
 
 def file_lines(rows: DataFrame) -> DataFrame:
@@ -70,7 +76,8 @@ def judged_lines(landed: DataFrame) -> DataFrame:
 
 def rejected_lines(landed: DataFrame) -> DataFrame:
     """Exactly the landed lines that :func:`stage_orders` leaves out, each with its reason."""
-    judged = judged_lines(landed).select(QUARANTINE.supplied)
+    doubtful = landed.where(f"({_SURELY_STAGED}) IS NOT TRUE")
+    judged = judged_lines(doubtful).select(QUARANTINE.supplied)
     return keep(judged, "reject_reason IS NOT NULL", ["reject_reason"])
 
 

@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import hour_start
-from tillhouse.functions.formats import json_object, json_string, json_text, with_exact_tokens
+from tillhouse.functions.formats import (
+    is_simple_json,
+    json_object,
+    json_string,
+    json_text,
+    simple_json_object,
+    with_exact_tokens,
+)
 from tillhouse.functions.money import line_total, total
 from tillhouse.functions.parsing import read_number, read_time
 from tillhouse.functions.sql import literal
@@ -64,9 +71,11 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     def misshapen(column: str) -> str:
         return f"({column} RLIKE {literal(id_pattern(*ID_SHAPES[column]))}) IS NOT TRUE"
 
+    simple = F.when(F.col("_simple"), simple_json_object("body", ORDER_FIELDS))
     fields = (
-        requests.withColumn("_json", with_exact_tokens("body"))
-        .withColumn("_json", json_object("_json", _BODY_SCHEMA))
+        requests.withColumn("_simple", is_simple_json("body"))
+        .withColumn("_json", F.when(~F.col("_simple"), with_exact_tokens("body")))
+        .withColumn("_json", simple.otherwise(json_object("_json", _BODY_SCHEMA)))
         .select(
             *requests.columns,
             F.isnull("_json").alias("_malformed"),

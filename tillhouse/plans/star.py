@@ -13,7 +13,7 @@ from tillhouse.functions.text import title_case
 from tillhouse.model import BUSINESS_EVENT, CHANNELS, WEB
 from tillhouse.operators.fingerprints import unsettled_keys
 from tillhouse.operators.joins import Batch, Sieve, lookup, members_per_task
-from tillhouse.operators.selection import first_per_group, union_all
+from tillhouse.operators.selection import first_per_gathered_group, first_per_group, union_all
 from tillhouse.operators.skew import HotKeys
 
 # Among the lines of one business event the least by these terms wins: web first, then the earliest.
@@ -86,7 +86,8 @@ def resolve_events_by_month(
     small ones share one. The members are sent to the tasks that need them. ``lines`` are read
     several times and should be stored ones.
     """
-    dated = lines.withColumn("_month", F.expr("year(order_date) * 100 + month(order_date)"))
+    # Never null, or the join below would compute it a second time to find that out.
+    dated = lines.withColumn("_month", F.expr("coalesce(unix_date(trunc(order_date, 'MM')), 0)"))
     sizes = dated.groupBy("_month").agg(F.expr("count(*) AS _size"))
     months = Batch.hold(
         sizes.selectExpr("*", "sum(_size) OVER (ORDER BY _month) - _size AS _start"),
@@ -102,7 +103,8 @@ def resolve_events_by_month(
     placed = dated.join(F.broadcast(months.rows), "_month").select(
         *lines.columns, (place / (total // tasks + 1)).cast("int").alias("_task")
     )
-    chosen = one_per_event(_thinned(placed, hot).repartitionById(tasks, "_task"), ["_task"])
+    dealt = _thinned(placed, hot).repartitionById(tasks, "_task")
+    chosen = first_per_gathered_group(dealt, [*BUSINESS_EVENT, "_task"], [*map(F.expr, PRECEDENCE)])
     for key, members in (("customer_id", customers), ("sku", products)):
         chosen = chosen.join(members_per_task(placed, members, key, "_task", tasks), ["_task", key])
     return priced(chosen.drop("_task"))

@@ -16,7 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.runtime import files
 
 # Parquet with delta encodings, which suit ids, positions and times, under a stronger compression.
-COMPACT_PARQUET = {"compression": "zstd", "parquet.writer.version": "v2"}
+COMPACT_PARQUET = {
+    "compression": "zstd",
+    "parquet.writer.version": "v2",
+    # A dictionary that outgrows the processor's cache is slow both to fill and to read.
+    "parquet.dictionary.page.size": str(128 * 1024),
+    # A row group is never split among tasks, and one of this size already has 500,000 lines.
+    "parquet.block.size": str(8 * 1024 * 1024),
+}
 
 _run_folders: dict[tuple[str, str | None], str] = {}
 _run_folders_lock = threading.Lock()

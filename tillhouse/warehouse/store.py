@@ -32,6 +32,8 @@ from tillhouse.warehouse.layout import Table, plain_types
 
 # Each partial write adds a folder. Beyond this many, the smaller half is rewritten as one.
 MAX_FOLDERS_PER_TABLE = 24
+# From this many rows on, each key of a table is checked by tasks of its own.
+SEPARATE_CHECK_ROWS = 1_000_000
 # Task t numbers its new rows t, t + stride, t + 2 * stride, ... No stage has this many tasks.
 _KEY_STRIDE = 2**22
 _VERSION = "table_version"
@@ -259,7 +261,8 @@ class Draft(State):
         ]
         whole = [check for check in checks if {check.table, check.parent} & self._replaced]
         partial = [part for check in checks if check not in whole for part in self._suspects(check)]
-        if broken := broken_keys(whole, self.read, partial, _KEY_STRIDE):
+        large = [name for name in self.tables if self.row_count(name) >= SEPARATE_CHECK_ROWS]
+        if broken := broken_keys(whole, self.read, partial, _KEY_STRIDE, large):
             name = next(iter(broken)).table
             violations = {str(check): n for check, n in broken.items() if check.table == name}
             raise ConstraintViolation(name, violations)
